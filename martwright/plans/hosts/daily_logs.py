@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.plans.hosts.readings import derive_metrics
 from martwright.plans.hosts.records import RULE, format_record, parse_records
 from martwright.sources import filesystem
+from martwright.sources.datasets import empty_table
 from martwright.sources.deliveries import delivery_days
 from martwright.sources.store import TableStore
 
@@ -69,6 +70,8 @@ class DailyLogs:
         return parse_records(records.select(F.coalesce("full_name", "host").alias("host"), "log_name", "record"))
 
     def _read_records(self) -> DataFrame:
+        if not filesystem.any_match(self._spark, f"{self._logs}/host=*"):
+            return empty_table(self._spark, "host string, log_name string, record string")
         # Splitting at the rule that starts a record keeps files splittable; empty lines occur within records.
         reader = self._spark.read.schema("value string, host string, log_name string")
         pieces = reader.text(self._logs, lineSep=f"\n{RULE} ")

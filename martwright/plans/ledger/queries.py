@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +13,14 @@ from martwright.operators.frames import union_all
 from martwright.operators.sampling import sample_rows
 from martwright.plans.ledger import audits, batch, pricing
 from martwright.plans.ledger.bootstrap import bootstrap_ledger
+from martwright.plans.ledger.extracts import RUN_TIME, shop_requests, shop_table, shop_tables
 from martwright.plans.ledger.load_window import next_window
 from martwright.plans.ledger.requests import distinct_of_kind, request_violations
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Ledger
 from martwright.session import in_parallel
-from martwright.sources.datasets import load_table
 from martwright.sources.store import TableStore
 from martwright.sources.workspace import fresh_folder, fresh_name
 
-# The time at which these queries take themselves to run. It is fixed so that their results repeat.
-RUN_TIME = datetime(2025, 4, 18)
-
-
-def shop_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """The dataset's extract of a ledger table."""
-    return load_table(spark, data_dir, f"shop_{spec.name}")
-
-
-def shop_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[str, DataFrame]:
-    return {spec.name: shop_table(spark, data_dir, spec) for spec in specs}
-
-
-def shop_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "shop_requests")
-
 
 def _new_ledger(spark: SparkSession, data_dir: str, *opening: TableSpec) -> Ledger:
     store = TableStore(spark, fresh_folder(spark, "ledger"))

@@ -10,37 +10,37 @@ from martwright.sources.datasets import load_table
 from martwright.sources.workspace import fresh_folder
 
 
-def subscriber_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: load_table(spark, data_dir, f"subscriber_{feed}") for feed in ATTRIBUTES}
 
 
 def customer_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feeds as CSV, merge them into labelled 30-column profiles, and read the CSV export back."""
     folder = fresh_folder(spark, "profiles")
-    export.land_feeds(subscriber_feeds(spark, data_dir), f"{folder}/feeds")
+    export.land_feeds(_feeds(spark, data_dir), f"{folder}/feeds")
     return export.export_profiles(spark, f"{folder}/feeds", f"{folder}/export")
 
 
 def profile_join_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers whom the merge of the three feeds would drop or multiply."""
-    return reports.join_gaps(subscriber_feeds(spark, data_dir))
+    return reports.join_gaps(_feeds(spark, data_dir))
 
 
 def profile_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the values of all 27 attributes are distributed."""
-    return reports.value_shares(subscriber_feeds(spark, data_dir))
+    return reports.value_shares(_feeds(spark, data_dir))
 
 
 def profile_audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience sizes by region, age band, data use and travel habit, with all subtotals."""
-    return reports.audience_cube(subscriber_feeds(spark, data_dir))
+    return reports.audience_cube(_feeds(spark, data_dir))
 
 
 def profile_segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three learned segments of similar subscribers."""
-    return models.learn_segments(models.subscribers(subscriber_feeds(spark, data_dir)))
+    return models.learn_segments(models.subscribers(_feeds(spark, data_dir)))
 
 
 def profile_income_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's income category as learned from usage and lifestyle, next to the stated one."""
-    return models.predict_income(models.subscribers(subscriber_feeds(spark, data_dir)))
+    return models.predict_income(models.subscribers(_feeds(spark, data_dir)))

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.keys import number_rows
 from martwright.operators.ranking import latest_per_key
 from martwright.sources.json_lines import TEXT, is_blank, parse_lines
 
@@ -63,6 +65,13 @@ REVIEW = Feed(
 )
 
 
+def read_delivery(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """The JSON-lines files of one delivery as a table of lines, numbered by file name and then position."""
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = number_rows(read_lines(spark, path).withColumn("position", position), ["position"], "line_id")
+    return numbered.select("line_id", F.lit(day).alias("delivered_on"), TEXT)
+
+
 def objects(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are one JSON object, complete or not."""
     return parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(*_UNREADABLE)).drop("reason", TEXT)

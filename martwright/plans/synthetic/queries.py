@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators import synthesis
 from martwright.operators.constraints import TableSpec
+from martwright.operators.keys import highest_key
 from martwright.operators.sampling import Pool
-from martwright.plans.ledger.queries import RUN_TIME, shop_table, shop_tables
+from martwright.plans.ledger.extracts import RUN_TIME, shop_requests, shop_table, shop_tables
 from martwright.plans.ledger.tables import CUSTOMERS, ORDERS, PRODUCTS
 from martwright.plans.synthetic import shop
 from martwright.plans.synthetic.subscribers import make_feed
@@ -82,6 +83,13 @@ def synth_orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("order_id", "line_no", *ORDERS.columns[1:], *lines.columns[2:])
 
 
+def synth_update_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repricing request for every product and a patch for as many customers, continuing the request queue."""
+    customers, products = shop_tables(spark, data_dir, CUSTOMERS, PRODUCTS).values()
+    last_id = highest_key(shop_requests(spark, data_dir), "request_id")
+    return shop.make_updates(customers, products, products.count(), RUN_TIME, last_id)
+
+
 def order_product_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One to five different products for every stored order, drawn from the whole product table."""
     pool = Pool.of(shop_table(spark, data_dir, PRODUCTS).select("product_id"), "product_id")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import local_time
 from martwright.functions.draws import DEFAULT_SEED, Draw
 from martwright.functions.money import DISCOUNT, PRICE
+from martwright.operators.frames import union_all
 from martwright.operators.keys import highest_key
-from martwright.operators.sampling import Pool
+from martwright.operators.sampling import Pool, sample_rows
 from martwright.operators.synthesis import choice, dates, dependent, integers, reals, synthesize, template, time_between
 from martwright.plans.ledger.load_window import next_window
 from martwright.plans.ledger.pricing import with_totals
 from martwright.plans.ledger.tables import CUSTOMERS, ORDERS, PRODUCTS
+from martwright.plans.ledger.updates import HIGHEST_FACTOR, LOWEST_FACTOR
 from martwright.session import in_parallel
 from martwright.sources.store import TableStore
 
@@ -162,3 +164,29 @@ def make_orders(
         lines = transaction.replace(NEW_LINES, lines)
         placed = buyers.draw_one(headers, Draw(seed, ("order_id",), "customer_id"))
         transaction.replace(NEW_ORDERS, ORDERS.conform(with_totals(placed, lines)))
+
+
+def make_updates(
+    customers: DataFrame,
+    products: DataFrame,
+    size: int,
+    requested_at: datetime,
+    after: int = 0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Requests to patch ``size`` different customers and reprice as many products, with ids after ``after``."""
+
+    def targets(rows: DataFrame, key: str, kind: str, ids_after: int) -> tuple[DataFrame, Draw]:
+        draw = Draw(seed, (key,), kind)
+        drawn = sample_rows(rows.select(key), size, draw)
+        return drawn.select((F.col("draw") + ids_after).alias("request_id"), F.lit(kind).alias("kind"), key), draw
+
+    patches, draw = targets(customers, "customer_id", "patch", after)
+    new_values = (F.when(F.col("field_name") == name, make(draw.fork(name))) for name, make in CONTACT_FIELDS.items())
+    patches = patches.withColumn("field_name", draw.fork("field").choice(list(CONTACT_FIELDS)))
+    patches = patches.withColumn("new_value", F.coalesce(*new_values))
+
+    reprices, draw = targets(products, "product_id", "reprice", after + size)
+    factor = reals(float(LOWEST_FACTOR), float(HIGHEST_FACTOR))(draw.fork("factor"))
+    reprices = reprices.withColumn("factor", factor.cast("decimal(6,4)"))
+    return union_all([patches, reprices]).withColumn("requested_at", local_time(requested_at))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.constraints import TableSpec
-from martwright.plans.ledger.queries import RUN_TIME, shop_requests, shop_table, shop_tables
+from martwright.plans.ledger.extracts import RUN_TIME, shop_requests, shop_table, shop_tables
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from martwright.plans.ledger.updates import valid_reprices
 from martwright.plans.warehouse import (

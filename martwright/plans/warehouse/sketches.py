@@ -49,7 +49,8 @@ def best_sellers(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
     )
-    merged = groups.agg(
+    # Without a grouping key, a task that has no rows would emit an empty buffer, which Spark cannot serialize.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", slots).alias("sketch"), F.sum("lines").alias("total_lines")
     )
     top = merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))), "total_lines")

@@ -22,10 +22,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, name) for name in names]
-
-
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -28,6 +28,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -69,3 +69,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         actual = [(name, kind.removesuffix("_ntz")) for name, kind in frame.dtypes]
         assert actual == expected, f"{actual} is not {expected}"
         assert_rows(frame, relation.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
