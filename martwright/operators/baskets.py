@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.ranking import latest_per_key, top_per_group
-from martwright.operators.timeline import PART, Timeline
+from martwright.operators.timeline import PART, Timeline, crowded_keys
 from martwright.session import BASKET_ITEMS
 from martwright.sources.workspace import materialize
 
@@ -51,10 +51,9 @@ class Baskets:
         """The baskets in rows with a non-null basket and item. An item repeated in a basket counts once."""
         limit = BASKET_ITEMS.value(rows.sparkSession)
         members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > limit)
-        if sizes.isEmpty():
+        sizes = crowded_keys(members, "basket", limit)
+        if sizes is None:
             return cls(members, members, None, limit)
-        sizes = materialize(sizes)
         large = materialize(members.join(sizes, "basket"))
         return cls(members, members.join(sizes, "basket", "left_anti"), large, limit)
 

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VIOLATIONS = "violations"
-
-_VIOLATIONS_TYPE = "array<struct<column_name: string, rule: string>>"
+VIOLATIONS_TYPE = "array<struct<column_name: string, rule: string>>"
 
 
 @dataclass(frozen=True)
@@ -66,12 +65,12 @@ class Check:
 
 def with_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Add what each row breaks to its ``violations``, an array of (column_name, rule)."""
-    outcomes = (
-        F.when(check.broken, F.struct(F.lit(check.column).alias("column_name"), F.lit(check.rule).alias("rule")))
-        for check in checks
-    )
-    found = F.array_compact(F.array(*outcomes).cast(_VIOLATIONS_TYPE))
-    return rows.withColumn(VIOLATIONS, F.concat(VIOLATIONS, found) if VIOLATIONS in rows.columns else found)
+    nothing = F.array().cast(VIOLATIONS_TYPE)
+    found = [F.col(VIOLATIONS) if VIOLATIONS in rows.columns else nothing]
+    for check in checks:
+        violation = F.array(F.struct(F.lit(check.column), F.lit(check.rule))).cast(VIOLATIONS_TYPE)
+        found.append(F.when(check.broken, violation).otherwise(nothing))
+    return rows.withColumn(VIOLATIONS, F.concat(*found))
 
 
 def passing(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:

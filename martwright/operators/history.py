@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.operators.keys import highest_key, number_rows
-from martwright.operators.timeline import Timeline, crowded_keys
+from martwright.operators.timeline import PART, Timeline
 from martwright.session import PROBED_VERSIONS
 from martwright.sources.workspace import materialize
 
@@ -115,43 +115,40 @@ def versions_from_changes(
     return versions.select(*originals.columns, end, F.col(end).isNull().alias(versioning.current))
 
 
+def _span_levels(spans: DataFrame, fan_out: int) -> list[DataFrame]:
+    """Spans cut into parts of ``fan_out``, then the spans of those parts cut likewise, until no key is cut.
+
+    Whatever matches no span of a level belongs to part 0 of the level below. First parts are therefore left
+    out of the next level, and with them every key that has few spans.
+    """
+    timeline = Timeline.of(spans, "_key", ["_start"], fan_out)
+    if not timeline.is_split:
+        return [timeline.rows]
+    later_parts = timeline.rows.where(F.col(PART) > 0).groupBy("_key", F.col(PART).alias("_found"))
+    coarser = later_parts.agg(F.min("_start").alias("_start"), F.max_by("_end", "_start").alias("_end"))
+    return [timeline.rows, *_span_levels(materialize(coarser), fan_out)]
+
+
 def lookup_versions(
     facts: DataFrame, versions: DataFrame, versioning: Versioning, time: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``columns`` of the version valid at each fact's ``time``; null where there is none.
 
-    A join compares a fact with every version of its key, which is quadratic for a key with many of both.
-    The facts of keys with more than ``spark.martwright.probedVersions`` versions are therefore sorted in
-    among those versions instead. ``versions`` is read more than once, so pass a stored table.
+    A plain join compares a fact with every version of its key, which is quadratic for a key with many of
+    both. Where a key has more than ``spark.martwright.probedVersions``, its facts first find the right part
+    of its history, as in a search tree. That also spreads them over the tasks of the last join. Without such
+    a key there is only that one join. ``versions`` is read more than once, so pass a stored table.
     """
-    key = versioning.key
-    version, moment = F.col("_version"), F.col(time)
-    wanted = dict.fromkeys([versioning.start, versioning.end, *columns])
-    packed = versions.select(F.col(key).alias("_key"), F.struct(*wanted).alias("_version"))
-    ends = version[versioning.end]
-    is_valid = (version[versioning.start] <= moment) & (ends.isNull() | (moment < ends))
-
-    def unpack(rows: DataFrame) -> DataFrame:
-        return rows.select(*facts.columns, *(version[name].alias(name) for name in columns))
-
-    def probe(some_facts: DataFrame, some_versions: DataFrame) -> DataFrame:
-        return unpack(some_facts.join(some_versions, (F.col(key) == F.col("_key")) & is_valid, "left"))
-
-    crowded = crowded_keys(packed, "_key", PROBED_VERSIONS.value(facts.sparkSession))
-    if crowded is None:
-        return probe(facts, packed)
-
-    is_crowded = F.col(key) == F.col("_key")
-    # Versions take the tie-breaker -1, so a fact at a version's very start comes after it.
-    fact_events = facts.join(crowded, is_crowded, "left_semi").withColumns(
-        {"_at": moment, "_tie": F.monotonically_increasing_id()}
-    )
-    version_events = packed.join(crowded, "_key", "left_semi").select(
-        F.col("_key").alias(key), version, version[versioning.start].alias("_at"), F.lit(-1).alias("_tie")
-    )
-    events = materialize(fact_events.unionByName(version_events, allowMissingColumns=True))
-    merged = Timeline.of(events, key, ["_at", "_tie"]).with_previous(_latest=version).to_frame()
-    matched = merged.where(version.isNull()).withColumn("_version", F.col("_latest"))
-    return probe(facts.join(crowded, is_crowded, "left_anti"), packed.join(crowded, "_key", "left_anti")).unionByName(
-        unpack(matched.withColumn("_version", F.when(is_valid, version)))
-    )
+    # A version that ends where it starts holds no fact, and would tie with the next in the order of starts.
+    lasting = versions.where(~F.col(versioning.start).eqNullSafe(F.col(versioning.end)))
+    spans = lasting.select(versioning.key, versioning.start, versioning.end, F.struct(*columns))
+    levels = _span_levels(spans.toDF("_key", "_start", "_end", "_found"), PROBED_VERSIONS.value(facts.sparkSession))
+
+    moment, end = F.col(time), F.col("_end")
+    is_candidate = (F.col(versioning.key) == F.col("_key")) & (F.coalesce("_within", F.lit(0)) == F.col(PART))
+    is_valid = (F.col("_start") <= moment) & (end.isNull() | (moment < end))
+    rows = facts.withColumn("_found", F.lit(0))
+    for level in reversed(levels):
+        probing = rows.withColumnRenamed("_found", "_within")
+        rows = probing.join(level, is_candidate & is_valid, "left").select(*facts.columns, "_found")
+    return rows.select(*facts.columns, "_found.*")

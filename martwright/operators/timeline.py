@@ -21,8 +21,8 @@ PART = "_part"
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, or None if there is no such key."""
-    crowded = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    """The keys that have more than ``limit`` rows, with their ``size``; None if there is no such key."""
+    crowded = rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > limit)
     return None if crowded.isEmpty() else materialize(crowded)
 
 

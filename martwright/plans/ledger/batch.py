@@ -9,7 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import Check, TableSpec, accepted, rejected, with_checks, with_defaults
+from martwright.operators.constraints import (
+    VIOLATIONS_TYPE,
+    Check,
+    TableSpec,
+    accepted,
+    rejected,
+    with_checks,
+    with_defaults,
+)
 from martwright.operators.frames import union_all
 from martwright.plans.ledger import requests as queue
 from martwright.plans.ledger import updates
@@ -25,10 +33,7 @@ REQUEST_LOG = "request_log"
 # Per batch and repriced product, the price and cost that it ended with and the number of requests applied.
 PRICE_LOG = "price_log"
 
-_REQUEST_LOG_SCHEMA = (
-    "request_id bigint, kind string, row_id bigint, "
-    "violations array<struct<column_name: string, rule: string>>, row_json string"
-)
+_REQUEST_LOG_SCHEMA = f"request_id bigint, kind string, row_id bigint, violations {VIOLATIONS_TYPE}, row_json string"
 _PRICE_LOG_SCHEMA = "product_id bigint, price decimal(10,2), cost decimal(10,2), applied bigint"
 
 

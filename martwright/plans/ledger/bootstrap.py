@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import TableSpec, accepted, check_fields, rejected, with_defaults
+from martwright.operators.constraints import TableSpec, check_fields, rejected, with_defaults
 from martwright.operators.frames import union_all
 from martwright.operators.keys import highest_key
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Ledger, defaults
@@ -18,7 +18,6 @@ from martwright.session import in_parallel
 from martwright.sources import catalog
 from martwright.sources.datasets import empty_table, literal_table
 from martwright.sources.store import Snapshot, Transaction
-from martwright.sources.workspace import cached
 
 _PARENTS_FIRST = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
@@ -50,9 +49,9 @@ def _load(ledger: Ledger, transaction: Transaction, spec: TableSpec, extract: Da
 
     parents = {parent.name: ledger.read(parent, transaction) for parent in TABLES if parent.name in spec.parents}
     unseen = extract.join(ledger.read(spec, transaction), spec.key, "left_anti")
-    with cached(check_fields(unseen, spec.fields, parents)) as checked:
-        ledger.insert(transaction, spec, accepted(checked))
-        transaction.replace(rejects_table(spec), rejected(checked, spec.key))
+    rejects = transaction.replace(rejects_table(spec), rejected(check_fields(unseen, spec.fields, parents), spec.key))
+    # Rejects are normally few, so leaving them out is far cheaper than joining the parents a second time.
+    ledger.insert(transaction, spec, unseen.join(rejects, spec.key, "left_anti"))
 
 
 def _load_report(ledger: Ledger, state: Snapshot, spec: TableSpec) -> DataFrame:

@@ -75,8 +75,8 @@ def _nearest_mode(modes: Sequence[Mode]) -> Column:
     """The index of the mode that agrees with most of a row's ``values``; the highest if tied."""
 
     def agreement(mode: Mode) -> Column:
-        agrees = F.zip_with("values", F.lit(list(mode)).cast("array<string>"), lambda value, usual: value == usual)
-        return F.size(F.filter(agrees, lambda same: same)).alias("agreement")
+        agrees = (F.col("values")[index].eqNullSafe(usual).cast("int") for index, usual in enumerate(mode))
+        return sum(agrees).alias("agreement")
 
     scores = (F.struct(agreement(mode), F.lit(index).alias("index")) for index, mode in enumerate(modes))
     return F.array_max(F.array(*scores))["index"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.keys import number_rows
 from martwright.operators.ranking import latest_per_key
-from martwright.sources.json_lines import TEXT, is_blank, parse_lines
+from martwright.sources.json_lines import TEXT, is_blank, parse_lines, read_lines
 
 LINES_SCHEMA = "line_id bigint, delivered_on date, json_text string"
 

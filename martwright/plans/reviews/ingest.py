@@ -8,13 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.operators.frames import union_all
 from martwright.plans.reviews.feeds import BUSINESS, REVIEW, Feed, set_aside, usable
 from martwright.session import in_parallel, session_settings
 from martwright.sources import catalog
-from martwright.sources.json_lines import STRICT_OPTIONS, TEXT, is_blank, parse_lines, read_lines
+from martwright.sources.json_lines import (
+    ALL_FIELDS_SETTINGS,
+    STRICT_OPTIONS,
+    TEXT,
+    infer_schema,
+    is_blank,
+    parse_lines,
+    read_lines,
+)
 from martwright.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -38,19 +45,10 @@ def load_declared(spark: SparkSession, feed: Feed, source: str, target: str, nam
         return catalog.replace_external_table(usable(parsed), f"{namespace}.{name}", f"{target}/{name}")
 
 
-def read_all_fields(spark: SparkSession, path: str) -> DataFrame:
+def _read_all_fields(spark: SparkSession, path: str) -> DataFrame:
     """One row per line that is not blank, with every field of the files, nested ones as nested values."""
     lines = parse_lines(read_lines(spark, path).where(~is_blank(F.col(TEXT))), {})
-    # Spark infers the types. The names come from the well-formed lines alone, because inference also reads
-    # arrays and lines with trailing text, and leaves out fields that only ever hold an empty object.
-    found = lines.where("is_object").select(F.explode(F.json_object_keys(TEXT))).distinct()
-    inferred, names = in_parallel(
-        spark,
-        lambda: spark.read.options(lineSep="\n", mode="DROPMALFORMED", **STRICT_OPTIONS).json(path).schema,
-        lambda: sorted(name for (name,) in found.collect()),
-    )
-    types = {field.name: field.dataType for field in inferred}
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    schema = infer_schema(lines.where("is_object"))
     text, is_object = F.col(TEXT), F.col("is_object")
     return lines.select(
         F.inline(F.array(F.from_json(F.when(is_object, text), schema, STRICT_OPTIONS))),
@@ -76,7 +74,7 @@ def _load_report(feed: str, table: DataFrame) -> DataFrame:
 
 
 def _ingest_feed(spark: SparkSession, raw: str, processed: str, namespace: str, feed: str) -> DataFrame:
-    rows = read_all_fields(spark, f"{raw}/{feed}")
+    rows = _read_all_fields(spark, f"{raw}/{feed}")
     folder, name = f"{processed}/{feed}", f"{namespace}.raw_{feed}"
     rows.write.parquet(folder, mode="overwrite")
     # Filling the table from the folder parses the JSON once and gives both the same rows.
@@ -100,8 +98,7 @@ def ingest_raw_feeds(
     ``<processed_folder>/<feed>``. Its schema and five sample rows go to the log.
     """
     catalog.create_namespace(spark, namespace, f"{processed_folder}/{namespace}.db")
-    # JSON names that differ only in case are different fields.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+    with session_settings(spark, ALL_FIELDS_SETTINGS):
         ingest = partial(_ingest_feed, spark, raw_folder, processed_folder, namespace)
         reports = in_parallel(spark, *(partial(ingest, feed) for feed in feeds))
         return materialize(union_all(reports))

@@ -53,7 +53,7 @@ def debiased_ratings(review_lines: DataFrame, iterations: int = 10, damping: flo
 
 
 def predict_stars(texts: DataFrame, hashed_words: int = 2**18) -> DataFrame:
-    """Add ``predicted_stars`` to rows of ``text``, learned from those with ``stars`` and not ``is_held_out``.
+    """Replace ``text`` by ``predicted_stars``, learned from the rows with ``stars`` and not ``is_held_out``.
 
     The model is a ridge regression on each word's share of the text. Words are hashed, so its size is fixed
     and scoring needs no shuffle.
@@ -61,16 +61,19 @@ def predict_stars(texts: DataFrame, hashed_words: int = 2**18) -> DataFrame:
     words = texts.withColumn("_words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=hashed_words).transform(words)
     shares = Normalizer(inputCol="_counts", outputCol="_shares", p=1.0).transform(counts)
-    training = shares.where(~F.col("is_held_out") & F.col("stars").isNotNull())
+    kept = texts.drop("text").columns
+    # Fitting and scoring make four passes, none of which should read the texts again.
+    encoded = materialize(shares.select(*kept, "_shares"))
+    training = encoded.where(~F.col("is_held_out") & F.col("stars").isNotNull())
     if training.isEmpty():
-        return texts.withColumn("predicted_stars", F.lit((LOWEST_STARS + HIGHEST_STARS) / 2))
+        return encoded.select(*kept, F.lit((LOWEST_STARS + HIGHEST_STARS) / 2).alias("predicted_stars"))
 
     regression = LinearRegression(
         featuresCol="_shares", labelCol="stars", regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=20
     )
-    scored = regression.fit(training.select("_shares", "stars")).transform(shares)
+    scored = regression.fit(training.select("_shares", "stars")).transform(encoded)
     in_range = F.least(F.greatest("prediction", F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
-    return scored.select(*texts.columns, in_range.alias("predicted_stars"))
+    return scored.select(*kept, in_range.alias("predicted_stars"))
 
 
 def score_review_texts(review_lines: DataFrame) -> DataFrame:
@@ -81,4 +84,4 @@ def score_review_texts(review_lines: DataFrame) -> DataFrame:
         .where(F.col("text").isNotNull())
         .select("line_id", "text", _valid_stars().alias("stars"), is_latest.alias("is_held_out"))
     )
-    return predict_stars(texts).drop("text")
+    return predict_stars(texts)

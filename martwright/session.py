@@ -19,10 +19,12 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark splits a hot key of a join by default, but not if that costs a shuffle. Its default size for "hot"
+# also suits wide rows; the rows joined here are narrow, so the same bytes mean many times the work.
 _SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }
 
 
@@ -35,13 +37,13 @@ class Threshold:
 
     def value(self, spark: SparkSession) -> int:
         size = int(spark.conf.get(self.setting, str(self.default)))
-        if size < 1:
-            raise ValueError(f"{self.setting} must be at least 1, not {size}")
+        if size < 2:
+            raise ValueError(f"{self.setting} must be at least 2, not {size}")
         return size
 
 
 GROUP_ROWS = Threshold("spark.martwright.groupRows", 250_000)
-PROBED_VERSIONS = Threshold("spark.martwright.probedVersions", 512)
+PROBED_VERSIONS = Threshold("spark.martwright.probedVersions", 128)
 BASKET_ITEMS = Threshold("spark.martwright.basketItems", 256)
 
 
@@ -52,13 +54,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_STARTUP_SETTINGS, **_SKEW_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    split_skewed_joins(spark)
+    return spark
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Have a session that was built elsewhere split hot join keys, even where that costs a shuffle."""
+    """Have a session split hot join keys readily. Settings that the user has made stay as they are."""
     for name, value in _SKEW_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 @contextmanager

@@ -78,7 +78,8 @@ def point_table_at(
         raise ValueError(f"{name} exists and is not an external table")
 
     if existing == "EXTERNAL":
-        same_columns = spark.table(table).schema.simpleString() == schema.simpleString()
+        columns = [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(table)]
+        same_columns = columns == [(field.name, field.dataType.simpleString(), False) for field in schema]
         if len(folders) == 1 and same_columns and not partition_by:
             spark.sql(f"ALTER TABLE {table} SET {_location(spark, folders[0])}")
             spark.catalog.refreshTable(table)

@@ -6,16 +6,29 @@ quotes, turns a top-level array into several rows, and reports a mistyped field
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FractionalType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from martwright.functions.dates import strict_utc_time
 
 TEXT = "json_text"
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In JSON, names that differ only in case are different fields, and an object may repeat a name.
+ALL_FIELDS_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -79,3 +92,26 @@ def parse_lines(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
         found.isNotNull().alias("is_object"),
         *(_typed(found[name], data_type).alias(name) for name, data_type in declared.items()),
     )
+
+
+def _storable(data_type: DataType) -> DataType:
+    """Fractions become doubles. Mixed kinds, nulls and empty objects have no Parquet type and stay text."""
+    if isinstance(data_type, StructType) and data_type.fields:
+        return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, FractionalType):
+        return DoubleType()
+    return StringType() if isinstance(data_type, (StructType, VariantType, NullType)) else data_type
+
+
+def infer_schema(objects: DataFrame) -> StructType:
+    """The schema that holds every field of lines that are JSON objects, with names in code-point order.
+
+    Run it, and whatever uses the schema, under ``ALL_FIELDS_SETTINGS``.
+    """
+    (merged,) = objects.agg(F.schema_of_variant_agg(F.parse_json(TEXT))).first()
+    # Spark writes a struct as OBJECT here. A name in backticks may hold that word too, and stays as it is.
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
+    schema = _storable(DataType.fromDDL(ddl))
+    return schema if isinstance(schema, StructType) else StructType()

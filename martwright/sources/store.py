@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.ranking import latest_per_key
@@ -64,9 +65,11 @@ class Snapshot:
         table = self._tables[name]
         if not table.key or len(table.writes) == 1:
             return self._scan(name, table.writes).drop(_WRITE_ID)
-        base, changes = self._scan(name, table.writes[:1]), self._scan(name, table.writes[1:])
-        kept = base.join(changes.select(*table.key), table.key, "left_anti")
-        return kept.unionByName(latest_per_key(changes, table.key, [_WRITE_ID])).select(*table.struct.names)
+        # Only the keys of the later writes are aggregated. While those are few, no row is shuffled.
+        position = F.substring_index(_WRITE_ID, "-", 1).cast("int")
+        changed = self._scan(name, table.writes[1:]).groupBy(*table.key).agg(F.max(position).alias("_latest"))
+        rows = self._scan(name, table.writes).join(changed, table.key, "left")
+        return rows.where(position == F.coalesce("_latest", F.lit(0))).select(*table.struct.names)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table now. Its other folders are earlier states or failed writes."""

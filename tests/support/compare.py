@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -73,3 +74,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_shares(values: Iterable[Any], expected: Mapping[Any, float] | Iterable[Any]) -> None:
+    """Only the expected values occur, each within five standard deviations of its weight's share."""
+    counts, weights = Counter(values), Counter(expected)
+    assert counts.keys() == weights.keys(), f"{counts.keys() ^ weights.keys()} are on one side only"
+    for value, weight in weights.items():
+        share = weight / weights.total()
+        mean = counts.total() * share
+        assert abs(counts[value] - mean) <= 5 * math.sqrt(mean * (1 - share)), f"{value} occurs {counts[value]} times"
