@@ -51,7 +51,7 @@ class Baskets:
         """The baskets in rows with a non-null basket and item. An item repeated in a basket counts once."""
         limit = BASKET_ITEMS.value(rows.sparkSession)
         members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-        sizes = crowded_keys(members, "basket", limit)
+        sizes, _ = crowded_keys(members, "basket", limit)
         if sizes is None:
             return cls(members, members, None, limit)
         large = materialize(members.join(sizes, "basket"))

@@ -29,12 +29,12 @@ def _opened_parts(events: DataFrame, starts: DataFrame, key: str, order: Sequenc
     timeline = Timeline.of(events, key, order)
     event = F.struct(*order, *(name for name in events.columns if name not in (key, *order)))
     parts = timeline.rows.groupBy(key, PART).agg(F.sort_array(F.collect_list(event)).alias("_events"))
-    if not timeline.is_split:
+    if timeline.last_part == 0:
         return parts.join(starts, key)
 
     parts = materialize(parts, partition_by=[PART])
     openings = [starts.withColumn(PART, F.lit(0))]
-    for part in range(parts.agg(F.max(PART)).first()[0]):
+    for part in range(timeline.last_part):
         following = parts.where(F.col(PART) == part + 1).select(key, PART)
         opened = parts.where(F.col(PART) == part).join(openings[-1], [key, PART]).drop(PART)
         closing = F.aggregate("_events", F.col(STATE), step).alias(STATE)

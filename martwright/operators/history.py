@@ -122,11 +122,13 @@ def _span_levels(spans: DataFrame, fan_out: int) -> list[DataFrame]:
     out of the next level, and with them every key that has few spans.
     """
     timeline = Timeline.of(spans, "_key", ["_start"], fan_out)
-    if not timeline.is_split:
-        return [timeline.rows]
-    later_parts = timeline.rows.where(F.col(PART) > 0).groupBy("_key", F.col(PART).alias("_found"))
-    coarser = later_parts.agg(F.min("_start").alias("_start"), F.max_by("_end", "_start").alias("_end"))
-    return [timeline.rows, *_span_levels(materialize(coarser), fan_out)]
+    levels, last_part = [timeline.rows], timeline.last_part
+    while last_part > 0:
+        later_parts = levels[-1].where(F.col(PART) > 0).groupBy("_key", F.col(PART).alias("_found"))
+        coarser = later_parts.agg(F.min("_start").alias("_start"), F.max_by("_end", "_start").alias("_end"))
+        levels.append(materialize(coarser.withColumn(PART, F.expr(f"_found div {fan_out}"))))
+        last_part //= fan_out
+    return levels
 
 
 def lookup_versions(

@@ -20,34 +20,35 @@ from martwright.sources.workspace import materialize
 PART = "_part"
 
 
-def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, with their ``size``; None if there is no such key."""
-    crowded = rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > limit)
-    return None if crowded.isEmpty() else materialize(crowded)
+def crowded_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame | None, int]:
+    """The keys with more than ``limit`` rows and their ``size``, None if there are none; and the largest size."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    return materialize(sizes.where(F.col("size") > limit)) if largest > limit else None, largest
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a non-null ``key``, an ``order`` without ties within a key, and a part numbered from 0."""
+    """Rows with a non-null ``key``, an ``order`` without ties within a key, and a part from 0 to ``last_part``."""
 
     rows: DataFrame
     key: str
     order: tuple[str, ...]
-    is_split: bool
+    last_part: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], part_rows: int | None = None) -> Timeline:
         """Cut crowded keys into parts. ``rows`` is read more than once, so it should be cheap to compute."""
         limit = part_rows or GROUP_ROWS.value(rows.sparkSession)
-        crowded = crowded_keys(rows, key, limit)
+        crowded, largest = crowded_keys(rows, key, limit)
         whole = rows.withColumn(PART, F.lit(0).cast("bigint"))
         if crowded is None:
-            return cls(whole, key, tuple(order), is_split=False)
+            return cls(whole, key, tuple(order), last_part=0)
         numbered = number_rows(rows.join(crowded, key, "left_semi"), [key, *order], "_number")
         firsts = materialize(numbered.groupBy(key).agg(F.min("_number").alias("_first")))
         parts = numbered.join(firsts, key).withColumn(PART, F.expr(f"(_number - _first) div {limit}"))
         rows = whole.join(crowded, key, "left_anti").unionByName(parts.drop("_number", "_first"))
-        return cls(rows, key, tuple(order), is_split=True)
+        return cls(rows, key, tuple(order), last_part=(largest - 1) // limit)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Filter the rows or add columns to them."""
@@ -76,7 +77,7 @@ class Timeline:
 
         part = [self.key, PART]
         within = {name: last_before(value, part, self.order) for name, value in values.items()}
-        if not self.is_split:
+        if self.last_part == 0:
             return replace(self, rows=self.rows.withColumns(within))
 
         position = F.struct(*self.order)

@@ -16,6 +16,7 @@ from martwright.sources import filesystem
 from martwright.sources.datasets import empty_table
 from martwright.sources.deliveries import delivery_days
 from martwright.sources.store import TableStore
+from martwright.sources.workspace import materialize
 
 _SAMPLES = "samples"
 _UNWRITTEN_DAYS = "unwritten_days"
@@ -66,7 +67,7 @@ class DailyLogs:
         """One row per record, with its ``host`` and ``log_name``."""
         hosts = self._journal.read(_SAMPLES).select("host").distinct().where(~F.col("host").rlike(_PLAIN_HOST))
         names = hosts.select(_host_folder(F.col("host")).alias("host"), F.col("host").alias("full_name"))
-        records = self._read_records().join(names, "host", "left")
+        records = self._read_records().join(materialize(names), "host", "left")
         return parse_records(records.select(F.coalesce("full_name", "host").alias("host"), "log_name", "record"))
 
     def _read_records(self) -> DataFrame:

@@ -19,11 +19,11 @@ from martwright.plans.ledger.requests import distinct_of_kind, request_violation
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Ledger
 from martwright.session import in_parallel
 from martwright.sources.store import TableStore
-from martwright.sources.workspace import fresh_folder, fresh_name
+from martwright.sources.workspace import fresh_name
 
 
 def _new_ledger(spark: SparkSession, data_dir: str, *opening: TableSpec) -> Ledger:
-    store = TableStore(spark, fresh_folder(spark, "ledger"))
+    store = TableStore.fresh(spark, "ledger")
     return Ledger(store, fresh_name("ledger"), shop_tables(spark, data_dir, *opening))
 
 

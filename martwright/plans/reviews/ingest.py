@@ -62,7 +62,7 @@ def describe_schema(rows: DataFrame) -> list[tuple[str, str, bool]]:
 
 
 def _load_report(feed: str, table: DataFrame) -> DataFrame:
-    names = [name for name in table.columns if name != MALFORMED]
+    names = sorted(name for name in table.columns if name != MALFORMED)
     business_id = F.col("business_id") if "business_id" in names else F.lit(None)
     return table.agg(
         F.lit(feed).alias("feed"),

@@ -30,9 +30,11 @@ _RUN_LOG_SCHEMA = (
 
 
 def _ingest(transaction: Transaction, feed: Feed, lines: DataFrame, keep_stored: bool) -> DataFrame:
-    """Write the object lines to ``<feed>_raw`` and the faulty ones to ``<feed>_rejects``; return the first."""
+    """Write the object lines to ``<feed>_raw`` and the unusable ones to ``<feed>_rejects``; return the first."""
     write = transaction.append if keep_stored else transaction.replace
-    with cached(feed.parse(lines)) as parsed:
+    # A review without an id still counts towards its business's rating.
+    required = [name for name in feed.required if name != "review_id"]
+    with cached(feed.parse(lines, required=required)) as parsed:
         raw = write(f"{feed.name}_raw", objects(parsed))
         write(f"{feed.name}_rejects", set_aside(parsed))
     return raw

@@ -41,10 +41,6 @@ def _reviews(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return reviews(_lines(spark, data_dir, REVIEW), *fields)
 
 
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, "reviews"))
-
-
 def _typed_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = fresh_folder(spark, "reviews")
     write_lines(_lines(spark, data_dir, feed), f"{folder}/raw")
@@ -71,19 +67,20 @@ def review_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart: the mean rating and review count of every listed business that has reviews."""
-    return mart.build_mart(*_both_feeds(spark, data_dir).values(), _new_store(spark), fresh_name("reviews"))
+    business_lines, review_lines = _both_feeds(spark, data_dir).values()
+    return mart.build_mart(business_lines, review_lines, TableStore.fresh(spark, "reviews"), fresh_name("reviews"))
 
 
 def review_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mart up delivery by delivery; one row per run, with the size of each table after it."""
     business_lines, review_lines = _both_feeds(spark, data_dir).values()
-    raw_folder = fresh_folder(spark, "landing")
-    return mart.run_deliveries(business_lines, review_lines, raw_folder, _new_store(spark), fresh_name("reviews"))
+    raw_folder, store = fresh_folder(spark, "landing"), TableStore.fresh(spark, "reviews")
+    return mart.run_deliveries(business_lines, review_lines, raw_folder, store, fresh_name("reviews"))
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every review, after upserting each delivery in turn."""
-    return latest_reviews.upsert_deliveries(_lines(spark, data_dir, REVIEW), _new_store(spark))
+    return latest_reviews.upsert_deliveries(_lines(spark, data_dir, REVIEW), TableStore.fresh(spark, "reviews"))
 
 
 def feed_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +118,7 @@ def business_offset_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored business dimension after merging each snapshot in turn: one version per move."""
-    return business_history.merge_each_delivery(_lines(spark, data_dir, BUSINESS), _new_store(spark))
+    return business_history.merge_each_delivery(_lines(spark, data_dir, BUSINESS), TableStore.fresh(spark, "reviews"))
 
 
 def business_history_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the flat orders, and return its published fact: one row per order row."""
-    store = TableStore(spark, fresh_folder(spark, "star"))
+    store = TableStore.fresh(spark, "star")
     return loads.refresh_star(_orders(spark, data_dir), store, fresh_name("star"))
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after loading extract by extract, with stable dimension ids and corrected orders upserted."""
-    return loads.load_extracts(_orders(spark, data_dir), TableStore(spark, fresh_folder(spark, "star")))
+    return loads.load_extracts(_orders(spark, data_dir), TableStore.fresh(spark, "star"))
 
 
 def star_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,6 @@ def _size_and_last_id(spark: SparkSession, data_dir: str, spec: TableSpec) -> tu
     return size, last_id or 0
 
 
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, "synthetic"))
-
-
 def synth_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """An invented demographics feed as large as the stored one, read back from CSV."""
     return _feed(spark, data_dir, "demographics")
@@ -54,7 +50,7 @@ def synth_lifestyle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synth_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many invented flat orders as there are stored ones, read back from the table that they replace."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "synthetic")
     with store.transaction() as transaction:
         size = load_table(spark, data_dir, "flat_orders").count()
         transaction.replace("flat_orders", shop.make_flat_orders(spark, size))
@@ -76,7 +72,7 @@ def synth_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def synth_orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many invented orders as there are stored ones, over stored customers and products; a row per line."""
     customers, products, orders = shop_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS).values()
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "synthetic")
     shop.make_orders(customers, products, orders, orders.count(), RUN_TIME, store)
     lines = store.read(shop.NEW_LINES)
     joined = lines.join(store.read(shop.NEW_ORDERS), "order_id")

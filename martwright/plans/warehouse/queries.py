@@ -22,7 +22,7 @@ from martwright.plans.warehouse import (
 )
 from martwright.plans.warehouse.load import load_warehouse
 from martwright.sources.store import TableStore
-from martwright.sources.workspace import fresh_folder, fresh_name
+from martwright.sources.workspace import fresh_name
 
 # Recommendations learn from the purchases before this time, which leaves the later ones to measure them by.
 TRAINING_CUTOFF = datetime(2025, 1, 1)
@@ -32,20 +32,16 @@ def _tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataF
     return list(shop_tables(spark, data_dir, *specs).values())
 
 
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, "warehouse"))
-
-
 def warehouse_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from the ledger, and return its fact: sales, cost and profit per order line."""
-    ledger = shop_tables(spark, data_dir, *TABLES)
-    return load_warehouse(ledger, shop_requests(spark, data_dir), _new_store(spark), fresh_name("warehouse"))
+    ledger, requests = shop_tables(spark, data_dir, *TABLES), shop_requests(spark, data_dir)
+    return load_warehouse(ledger, requests, TableStore.fresh(spark, "warehouse"), fresh_name("warehouse"))
 
 
 def warehouse_late_change_restatement(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """The profit fact after it was loaded without requests and restated as they arrived."""
     products, orders, lines = _tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS)
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "warehouse")
     restatement.load_initial_fact(products, orders, lines, store)
     restatement.restate_in_increments(products, shop_requests(spark, data_dir), store, increments)
     return restatement.profit_fact(store)
@@ -132,7 +128,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per category and month, quarter and year, from stored monthly sketches."""
     monthly = sketches.monthly_buyer_sketches(*_tables(spark, data_dir, PRODUCTS, ORDERS, ORDER_ITEMS))
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "warehouse")
     with store.transaction() as transaction:
         transaction.replace(sketches.MONTHLY_BUYERS, monthly)
     return sketches.distinct_buyers(store.read(sketches.MONTHLY_BUYERS))

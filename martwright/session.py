@@ -43,7 +43,7 @@ class Threshold:
 
 
 GROUP_ROWS = Threshold("spark.martwright.groupRows", 250_000)
-PROBED_VERSIONS = Threshold("spark.martwright.probedVersions", 128)
+PROBED_VERSIONS = Threshold("spark.martwright.probedVersions", 64)
 BASKET_ITEMS = Threshold("spark.martwright.basketItems", 256)
 
 
@@ -59,6 +59,11 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def split_skewed_joins(spark: SparkSession) -> None:
     """Have a session split hot join keys readily. Settings that the user has made stay as they are."""
     for name, value in _SKEW_SETTINGS.items():

@@ -106,7 +106,7 @@ def _storable(data_type: DataType) -> DataType:
 
 
 def infer_schema(objects: DataFrame) -> StructType:
-    """The schema that holds every field of lines that are JSON objects, with names in code-point order.
+    """The schema that holds every field of lines that are JSON objects, found in one pass.
 
     Run it, and whatever uses the schema, under ``ALL_FIELDS_SETTINGS``.
     """

@@ -9,7 +9,7 @@ nothing, which is what makes restarts safe. A store has one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
+import time
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.ranking import latest_per_key
 from martwright.sources import catalog, filesystem
 from martwright.sources.datasets import as_struct, empty_table
-from martwright.sources.workspace import scratch_scope
+from martwright.sources.workspace import fresh_folder, scratch_scope
 
 # A table that has gathered this many folders is rewritten as one by its next change.
 MAX_FOLDERS = 32
@@ -34,7 +34,7 @@ _WRITE_ID = "write_id"
 @dataclass(frozen=True)
 class _Table:
     schema: dict[str, Any]
-    writes: list[str]
+    writes: list[int]
     partition_by: list[str]
     # Set for upserted tables: a row hides the rows with its key in earlier writes.
     key: list[str]
@@ -66,10 +66,9 @@ class Snapshot:
         if not table.key or len(table.writes) == 1:
             return self._scan(name, table.writes).drop(_WRITE_ID)
         # Only the keys of the later writes are aggregated. While those are few, no row is shuffled.
-        position = F.substring_index(_WRITE_ID, "-", 1).cast("int")
-        changed = self._scan(name, table.writes[1:]).groupBy(*table.key).agg(F.max(position).alias("_latest"))
+        changed = self._scan(name, table.writes[1:]).groupBy(*table.key).agg(F.max(_WRITE_ID).alias("_latest"))
         rows = self._scan(name, table.writes).join(changed, table.key, "left")
-        return rows.where(position == F.coalesce("_latest", F.lit(0))).select(*table.struct.names)
+        return rows.where(F.col(_WRITE_ID) == F.coalesce("_latest", _WRITE_ID)).select(*table.struct.names)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table now. Its other folders are earlier states or failed writes."""
@@ -84,15 +83,15 @@ class Snapshot:
                 raise ValueError(f"compact {name} first: the catalog cannot apply its upserts")
             folders = self.folders(name)
             if not folders:
-                folders = [self._path(name, "none")]
+                folders = [self._path(name, 0)]
                 filesystem.make_folder(self.spark, folders[0])
             catalog.point_table_at(self.spark, f"{namespace}.{name}", table.struct, folders, table.partition_by)
 
-    def _path(self, name: str, write: str) -> str:
+    def _path(self, name: str, write: int) -> str:
         return f"{self._folder}/{name}/{_WRITE_ID}={write}"
 
-    def _scan(self, name: str, writes: Sequence[str]) -> DataFrame:
-        schema = self._tables[name].struct.add(_WRITE_ID, "string")
+    def _scan(self, name: str, writes: Sequence[int]) -> DataFrame:
+        schema = self._tables[name].struct.add(_WRITE_ID, "long")
         if not writes:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self._folder}/{name}")
@@ -151,9 +150,10 @@ class Transaction(Snapshot):
         return self._write(name, rows, self._tables[name].writes, partition_by, key)
 
     def _write(
-        self, name: str, rows: DataFrame, earlier: list[str], partition_by: Sequence[str], key: Sequence[str]
+        self, name: str, rows: DataFrame, earlier: list[int], partition_by: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
-        write = f"{len(earlier):04d}-{uuid.uuid4().hex[:12]}"
+        # Ids must rise within a table. Taking them from the clock also steps past the folders of failed writes.
+        write = max([time.time_ns() // 1000, *earlier]) + 1
         rows.write.partitionBy(*partition_by).parquet(self._path(name, write))
         self._tables[name] = _Table(rows.schema.jsonValue(), [*earlier, write], list(partition_by), list(key))
         return self._scan(name, [write]).drop(_WRITE_ID)
@@ -170,6 +170,11 @@ class TableStore:
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str) -> TableStore:
+        """A new, empty store in the shared folder."""
+        return cls(spark, fresh_folder(spark, label))
+
     def snapshot(self) -> Snapshot:
         """The latest committed state."""
         return Snapshot(self, self._load(self._commit_count()))

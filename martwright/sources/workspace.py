@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import is_local
 from martwright.sources.filesystem import ScratchFolder
 
 _open_scratch: ContextVar[ScratchFolder | None] = ContextVar("open_scratch", default=None)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()

@@ -17,10 +17,6 @@ def _stream(spark: SparkSession, data_dir: str, table: str, schema: str) -> Data
     return read_arrivals(spark, table_path(data_dir, table), schema)
 
 
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, "stream"))
-
-
 def stream_metric_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per command output, appended exactly once to the partition of its day."""
     folder = fresh_folder(spark, "stream")
@@ -31,21 +27,21 @@ def stream_metric_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_hourly_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, mean and maximum of each host's CPU readings per hour."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "stream")
     hosts.maintain_hourly_cpu(_stream(spark, data_dir, "host_texts", hosts.TEXTS_SCHEMA), store).awaitTermination()
     return hosts.hourly_cpu(store)
 
 
 def stream_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating and review count of every business that a review names."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "stream")
     reviews.maintain_ratings(_stream(spark, data_dir, "review_json", LINES_SCHEMA), store).awaitTermination()
     return reviews.business_ratings(store)
 
 
 def stream_business_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned business dimension, merged from snapshots as they land."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "stream")
     lines = _stream(spark, data_dir, "business_json", LINES_SCHEMA)
     reviews.maintain_business_history(lines, store).awaitTermination()
     return store.read(business_history.DIMENSION, or_empty=business_history.SCHEMA)
@@ -53,7 +49,7 @@ def stream_business_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest requested value of every customer contact field, however late patches arrive."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "stream")
     requests = _stream(spark, data_dir, "shop_requests", ledger.REQUESTS_SCHEMA)
     ledger.maintain_latest_values(requests, load_table(spark, data_dir, "shop_customers"), store).awaitTermination()
     return ledger.latest_values(store)
@@ -61,7 +57,7 @@ def stream_customer_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested order with the number and total of its lines, in whichever order they arrive."""
-    store = _new_store(spark)
+    store = TableStore.fresh(spark, "stream")
     requests = _stream(spark, data_dir, "shop_requests", ledger.REQUESTS_SCHEMA)
     ledger.maintain_orders(requests, load_table(spark, data_dir, "shop_products"), store).awaitTermination()
     return ledger.assembled_orders(store)
