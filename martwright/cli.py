@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from martwright.plans.reviews import ingest, latest_reviews, mart
 from martwright.plans.reviews.feeds import LINES_SCHEMA, read_delivery
 from martwright.plans.star import loads
 from martwright.plans.synthetic import shop
+from martwright.plans.synthetic.requests import BatchSize, make_batch
 from martwright.plans.synthetic.subscribers import FEEDS, make_feed
 from martwright.plans.warehouse import load, restatement
 from martwright.registry import QUERIES
@@ -29,6 +31,7 @@ from martwright.session import build_session
 from martwright.sources import filesystem
 from martwright.sources.database import Database
 from martwright.sources.store import TableStore
+from martwright.sources.workspace import materialize
 from martwright.streaming import hosts as host_streams
 from martwright.streaming import ledger as ledger_streams
 from martwright.streaming import reviews as review_streams
@@ -144,6 +147,23 @@ def apply_batch(
     batch.apply_batch(Ledger(TableStore(spark, ledger), namespace), spark.read.parquet(requests), load_time or _now())
 
 
+@command
+def grow_ledger(
+    spark: SparkSession,
+    ledger: str,
+    namespace: str = "sales",
+    customers: int = 5,
+    products: int = 3,
+    orders: int = 20,
+    updates: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> None:
+    """Invent a batch and apply it to a ledger. Orders need stored customers, products and three quiet days."""
+    target, now = Ledger(TableStore(spark, ledger), namespace), _now()
+    requests = make_batch(target, BatchSize(customers, products, orders, updates), now, seed)
+    batch.apply_batch(target, materialize(requests), now)
+
+
 @command
 def write_back_totals(spark: SparkSession, ledger: str, namespace: str = "sales") -> None:
     """Work out every order total of a ledger again from its lines."""
@@ -199,15 +219,15 @@ def stream(
     every: str | None = None,
 ) -> None:
     """Process the Parquet files that arrive in SOURCE: EVERY so often ("5 minutes"), or those there now."""
+    arrivals, store = partial(read_arrivals, spark, source), TableStore(spark, target)
     if job == "daily-readings":
-        started = host_streams.append_daily_readings(read_arrivals(spark, source, TEXTS_SCHEMA), target, every)
+        started = host_streams.append_daily_readings(arrivals(TEXTS_SCHEMA), target, every)
+    elif job == "hourly-cpu":
+        started = host_streams.maintain_hourly_cpu(arrivals(TEXTS_SCHEMA), store, every)
+    elif job == "ratings":
+        started = review_streams.maintain_ratings(arrivals(LINES_SCHEMA), store, every)
     else:
-        maintain, schema = {
-            "hourly-cpu": (host_streams.maintain_hourly_cpu, TEXTS_SCHEMA),
-            "ratings": (review_streams.maintain_ratings, LINES_SCHEMA),
-            "business-history": (review_streams.maintain_business_history, LINES_SCHEMA),
-        }[job]
-        started = maintain(read_arrivals(spark, source, schema), TableStore(spark, target), every)
+        started = review_streams.maintain_business_history(arrivals(LINES_SCHEMA, files_per_batch=None), store, every)
     started.awaitTermination()
 
 

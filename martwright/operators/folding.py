@@ -66,8 +66,8 @@ def running_states(events: DataFrame, starts: DataFrame, key: str, order: Sequen
         key, STATE, F.transform(offsets, lambda offset: F.slice("_events", offset, _BLOCK)).alias("_block")
     )
 
-    openings = _all_states(F.col("_block"), F.col(STATE), lambda state, block: F.aggregate(block, state, step))
-    before_each = F.slice(openings, 1, F.size("_block"))
+    all_but_last = F.slice("_block", 1, F.size("_block") - 1)
+    before_each = _all_states(all_but_last, F.col(STATE), lambda state, block: F.aggregate(block, state, step))
     blocks = parts.select(key, F.inline(F.arrays_zip("_block", before_each)).alias("_block", STATE))
 
     after_each = F.slice(_all_states(F.col("_block"), F.col(STATE), step), 2, _BLOCK)

@@ -50,7 +50,7 @@ class DailyLogs:
         self._journal = TableStore(spark, f"{folder}/journal")
 
     def append(self, texts: DataFrame) -> None:
-        """Log every sample among the host texts that is not logged yet."""
+        """Log every sample that is not logged yet. An output that comes after its record is not added to it."""
         filesystem.make_folder(self._spark, self._logs)
         self._finish_stopped_run()
         day = F.col("captured_at").cast("date")

@@ -130,6 +130,6 @@ def quarantine_faulty_lines(business_lines: DataFrame, review_lines: DataFrame,
         {BUSINESS.name: set_aside(BUSINESS.parse(business_lines)), REVIEW.name: set_aside(REVIEW.parse(review_lines))}
     )
     layout = ["feed", "delivered_on"]
-    writer = faulty.hint("rebalance", *layout).write.option("partitionOverwriteMode", "dynamic")
+    writer = faulty.hint("rebalance", *layout).write.option("partitionOverwriteMode", "DYNAMIC")
     writer.parquet(folder, mode="overwrite", partitionBy=layout)
     return faulty.sparkSession.read.schema(faulty.schema).parquet(folder).select(*faulty.columns)

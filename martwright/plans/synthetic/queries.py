@@ -14,6 +14,7 @@ from martwright.operators.sampling import Pool
 from martwright.plans.ledger.extracts import RUN_TIME, shop_requests, shop_table, shop_tables
 from martwright.plans.ledger.tables import CUSTOMERS, ORDERS, PRODUCTS
 from martwright.plans.synthetic import shop
+from martwright.plans.synthetic.requests import make_updates
 from martwright.plans.synthetic.subscribers import make_feed
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.datasets import load_table
@@ -73,7 +74,7 @@ def synth_orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many invented orders as there are stored ones, over stored customers and products; a row per line."""
     customers, products, orders = shop_tables(spark, data_dir, CUSTOMERS, PRODUCTS, ORDERS).values()
     store = TableStore.fresh(spark, "synthetic")
-    shop.make_orders(customers, products, orders, orders.count(), RUN_TIME, store)
+    shop.write_orders(*shop.make_orders(customers, products, orders, orders.count(), RUN_TIME), store)
     lines = store.read(shop.NEW_LINES)
     joined = lines.join(store.read(shop.NEW_ORDERS), "order_id")
     return joined.select("order_id", "line_no", *ORDERS.columns[1:], *lines.columns[2:])
@@ -83,7 +84,7 @@ def synth_update_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repricing request for every product and a patch for as many customers, continuing the request queue."""
     customers, products = shop_tables(spark, data_dir, CUSTOMERS, PRODUCTS).values()
     last_id = highest_key(shop_requests(spark, data_dir), "request_id")
-    return shop.make_updates(customers, products, products.count(), RUN_TIME, last_id)
+    return make_updates(customers, products, products.count(), RUN_TIME, last_id)
 
 
 def order_product_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import local_time
 from martwright.functions.draws import DEFAULT_SEED, Draw
 from martwright.functions.money import DISCOUNT, PRICE
-from martwright.operators.frames import union_all
 from martwright.operators.keys import highest_key
-from martwright.operators.sampling import Pool, sample_rows
+from martwright.operators.sampling import Pool
 from martwright.operators.synthesis import choice, dates, dependent, integers, reals, synthesize, template, time_between
 from martwright.plans.ledger.load_window import next_window
 from martwright.plans.ledger.pricing import with_totals
 from martwright.plans.ledger.tables import CUSTOMERS, ORDERS, PRODUCTS
-from martwright.plans.ledger.updates import HIGHEST_FACTOR, LOWEST_FACTOR
 from martwright.session import in_parallel
 from martwright.sources.store import TableStore
 
@@ -133,23 +131,22 @@ def make_orders(
     orders: DataFrame,
     size: int,
     run_time: datetime,
-    store: TableStore,
     seed: int = DEFAULT_SEED,
-) -> None:
-    """Write orders that follow the stored ones, in the next load window, and their priced lines.
+) -> tuple[DataFrame, DataFrame]:
+    """Orders that follow the stored ones, in the next load window and without totals; and their priced lines.
 
-    Both tables are empty if there are no customers or no products, or if the window is too short for an
+    Both are empty if there are no customers or no products, or if the window is too short for an
     order to be completed in it.
     """
-    buyers, pool, window, after = in_parallel(
-        store.spark,
+    buyers, pool, start, after = in_parallel(
+        orders.sparkSession,
         lambda: Pool.of(customers.select("customer_id"), "customer_id"),
         lambda: Pool.of(products.select("product_id", F.col("price").alias("unit_price")), "product_id"),
-        lambda: next_window(orders, run_time).first(),
+        lambda: next_window(orders, run_time).first()["window_start"],
         lambda: highest_key(orders, "order_id"),
     )
-    is_possible = buyers.size and pool.size and run_time - window["window_start"] >= TIME_TO_COMPLETE
-    headers = _make_headers(store.spark, size if is_possible else 0, window["window_start"], run_time, after, seed)
+    is_possible = buyers.size and pool.size and run_time - start >= TIME_TO_COMPLETE
+    headers = _make_headers(orders.sparkSession, size if is_possible else 0, start, run_time, after, seed)
 
     draw = Draw(seed, ("order_id", "line_no"))
     lines = draw_products(headers, pool, "line_no", seed).select(
@@ -160,33 +157,11 @@ def make_orders(
         "unit_price",
         draw.fork("discount").choice(DISCOUNTS).cast(DISCOUNT).alias("discount"),
     )
-    with store.transaction() as transaction:
-        lines = transaction.replace(NEW_LINES, lines)
-        placed = buyers.draw_one(headers, Draw(seed, ("order_id",), "customer_id"))
-        transaction.replace(NEW_ORDERS, ORDERS.conform(with_totals(placed, lines)))
+    return buyers.draw_one(headers, Draw(seed, ("order_id",), "customer_id")), lines
 
 
-def make_updates(
-    customers: DataFrame,
-    products: DataFrame,
-    size: int,
-    requested_at: datetime,
-    after: int = 0,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Requests to patch ``size`` different customers and reprice as many products, with ids after ``after``."""
-
-    def targets(rows: DataFrame, key: str, kind: str, ids_after: int) -> tuple[DataFrame, Draw]:
-        draw = Draw(seed, (key,), kind)
-        drawn = sample_rows(rows.select(key), size, draw)
-        return drawn.select((F.col("draw") + ids_after).alias("request_id"), F.lit(kind).alias("kind"), key), draw
-
-    patches, draw = targets(customers, "customer_id", "patch", after)
-    new_values = (F.when(F.col("field_name") == name, make(draw.fork(name))) for name, make in CONTACT_FIELDS.items())
-    patches = patches.withColumn("field_name", draw.fork("field").choice(list(CONTACT_FIELDS)))
-    patches = patches.withColumn("new_value", F.coalesce(*new_values))
-
-    reprices, draw = targets(products, "product_id", "reprice", after + size)
-    factor = reals(float(LOWEST_FACTOR), float(HIGHEST_FACTOR))(draw.fork("factor"))
-    reprices = reprices.withColumn("factor", factor.cast("decimal(6,4)"))
-    return union_all([patches, reprices]).withColumn("requested_at", local_time(requested_at))
+def write_orders(orders: DataFrame, lines: DataFrame, store: TableStore) -> None:
+    """Replace the two tables of invented orders, with their totals, and lines."""
+    with store.transaction() as transaction:
+        written = transaction.replace(NEW_LINES, lines)
+        transaction.replace(NEW_ORDERS, ORDERS.conform(with_totals(orders, written)))

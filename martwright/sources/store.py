@@ -25,19 +25,22 @@ from martwright.sources import catalog, filesystem
 from martwright.sources.datasets import as_struct, empty_table
 from martwright.sources.workspace import fresh_folder, scratch_scope
 
-# A table that has gathered this many folders is rewritten as one by its next change.
-MAX_FOLDERS = 32
+# Every so many appends or upserts are merged into one folder, every so many of those again, and so on. After
+# n changes a table has about log n times this many folders, and no row has been rewritten more than log n times.
+MERGE_EVERY = 8
 
 _WRITE_ID = "write_id"
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Table:
     schema: dict[str, Any]
     writes: list[int]
     partition_by: list[str]
     # Set for upserted tables: a row hides the rows with its key in earlier writes.
     key: list[str]
+    # The appends and upserts since the table was last written whole.
+    changes: int = 0
 
     @property
     def struct(self) -> StructType:
@@ -62,13 +65,7 @@ class Snapshot:
             if or_empty is None:
                 raise LookupError(f"{self._folder} holds no table {name}")
             return empty_table(self.spark, or_empty)
-        table = self._tables[name]
-        if not table.key or len(table.writes) == 1:
-            return self._scan(name, table.writes).drop(_WRITE_ID)
-        # Only the keys of the later writes are aggregated. While those are few, no row is shuffled.
-        changed = self._scan(name, table.writes[1:]).groupBy(*table.key).agg(F.max(_WRITE_ID).alias("_latest"))
-        rows = self._scan(name, table.writes).join(changed, table.key, "left")
-        return rows.where(F.col(_WRITE_ID) == F.coalesce("_latest", _WRITE_ID)).select(*table.struct.names)
+        return self._visible_rows(name, self._tables[name].writes)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table now. Its other folders are earlier states or failed writes."""
@@ -90,6 +87,14 @@ class Snapshot:
     def _path(self, name: str, write: int) -> str:
         return f"{self._folder}/{name}/{_WRITE_ID}={write}"
 
+    def _visible_rows(self, name: str, writes: Sequence[int]) -> DataFrame:
+        table, rows = self._tables[name], self._scan(name, writes)
+        if table.key and len(writes) > 1:
+            # Only the keys of the later writes are aggregated. While those are few, no row is shuffled.
+            changed = self._scan(name, writes[1:]).groupBy(*table.key).agg(F.max(_WRITE_ID).alias("_latest"))
+            rows = rows.join(changed, table.key, "left").where(F.col(_WRITE_ID) == F.coalesce("_latest", _WRITE_ID))
+        return rows.select(*table.struct.names)
+
     def _scan(self, name: str, writes: Sequence[int]) -> DataFrame:
         schema = self._tables[name].struct.add(_WRITE_ID, "long")
         if not writes:
@@ -108,7 +113,9 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, returns the rows as written."""
-        return self._write(name, rows, [], partition_by, key=())
+        write = self._write(name, rows, partition_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [write], list(partition_by), key=[])
+        return self._visible_rows(name, [write])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows without touching the stored ones."""
@@ -118,45 +125,59 @@ class Transaction(Snapshot):
         """Add rows, one per non-null key, in place of stored rows with those keys. Only they are written."""
         return self._add(name, rows, (), key)
 
-    def accumulate(self, name: str, rows: DataFrame, key: Sequence[str], *combine: Column) -> DataFrame:
+    def accumulate(
+        self, name: str, rows: DataFrame, key: Sequence[str], *combine: Column, rising: str | None = None
+    ) -> DataFrame:
         """Upsert the aggregates ``combine`` over ``rows`` and the stored rows that share a key with them.
 
         ``rows`` has the table's columns and may repeat a key. The aggregates give the other columns back.
+        Naming a key column that is mostly ``rising`` over time lets Parquet statistics skip the older files.
         """
         if name in self:
             stored = self._scan(name, self._tables[name].writes)
+            if rising:
+                (lowest,) = rows.agg(F.min(rising).cast("string")).first()
+                stored = stored.where(F.col(rising) >= F.lit(lowest).cast(rows.schema[rising].dataType))
             touched = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
             rows = rows.unionByName(latest_per_key(touched, key, [_WRITE_ID]).drop(_WRITE_ID))
         return self.upsert(name, rows.groupBy(*key).agg(*combine), key)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder."""
-        table = self._tables[name]
-        rows = self.read(name).hint("rebalance", *table.partition_by)
-        self._write(name, rows, [], table.partition_by, table.key)
+        self._merge_last(name, len(self._tables[name].writes))
+        self._tables[name].changes = 0
 
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], key: Sequence[str]) -> DataFrame:
         if name not in self:
-            return self._write(name, rows, [], partition_by, key)
+            return self.replace(name, rows, partition_by)
         table = self._tables[name]
         stored_types = {field.name: field.dataType.simpleString() for field in table.struct}
         if dict(rows.dtypes) != stored_types or list(partition_by) != table.partition_by:
             raise ValueError(f"the new rows do not have the columns and partitions of {name}")
         if len(table.writes) > 1 and list(key) != table.key:
             raise ValueError(f"compact {name} before changing it by another key")
-        if len(table.writes) >= MAX_FOLDERS:
-            self.compact(name)
-        rows = rows.select(*table.struct.names)
-        return self._write(name, rows, self._tables[name].writes, partition_by, key)
 
-    def _write(
-        self, name: str, rows: DataFrame, earlier: list[int], partition_by: Sequence[str], key: Sequence[str]
-    ) -> DataFrame:
+        write = self._write(name, rows.select(*table.struct.names), partition_by)
+        table.writes.append(write)
+        table.key = list(key)
+        table.changes += 1
+        merged = MERGE_EVERY
+        while table.changes % merged == 0:
+            self._merge_last(name, MERGE_EVERY)
+            merged *= MERGE_EVERY
+        return self._visible_rows(name, [write])
+
+    def _merge_last(self, name: str, count: int) -> None:
+        table = self._tables[name]
+        rows = self._visible_rows(name, table.writes[-count:]).hint("rebalance", *table.partition_by)
+        table.writes[-count:] = [self._write(name, rows, table.partition_by)]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
         # Ids must rise within a table. Taking them from the clock also steps past the folders of failed writes.
+        earlier = self._tables[name].writes if name in self else []
         write = max([time.time_ns() // 1000, *earlier]) + 1
         rows.write.partitionBy(*partition_by).parquet(self._path(name, write))
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*earlier, write], list(partition_by), list(key))
-        return self._scan(name, [write]).drop(_WRITE_ID)
+        return write
 
     def _as_json(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}

@@ -73,6 +73,7 @@ def _add_to_hours(transaction: Transaction, batch: DataFrame) -> None:
         F.sum("readings").alias("readings"),
         F.sum("cpu_sum").alias("cpu_sum"),
         F.max("max_cpu_pct").alias("max_cpu_pct"),
+        rising="hour_start",
     )
 
 

@@ -79,6 +79,7 @@ def _assemble(products: DataFrame, transaction: Transaction, batch: DataFrame) -
         *(F.max(name).alias(name) for name in _HEADER),
         F.sum("line_count").alias("line_count"),
         F.sum("lines_amount").cast(EXACT_SUM).alias("lines_amount"),
+        rising="request_id",
     )
 
 

@@ -18,9 +18,17 @@ from martwright.sources.workspace import materialize, scratch_scope
 
 LAST_BATCH = "last_batch_id"
 
+# A backlog is worked off in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 10_000
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first. A single file is a stream of one."""
+
+def read_arrivals(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, oldest first. A single file is a stream of one.
+
+    With ``files_per_batch`` None, a batch takes all that has arrived and so never cuts through a delivery.
+    """
     split_skewed_joins(spark)
     if filesystem.is_file(spark, path):
         # A file source takes folders and patterns only; this pattern matches just the file.

@@ -42,7 +42,7 @@ def stream_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_business_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned business dimension, merged from snapshots as they land."""
     store = TableStore.fresh(spark, "stream")
-    lines = _stream(spark, data_dir, "business_json", LINES_SCHEMA)
+    lines = read_arrivals(spark, table_path(data_dir, "business_json"), LINES_SCHEMA, files_per_batch=None)
     reviews.maintain_business_history(lines, store).awaitTermination()
     return store.read(business_history.DIMENSION, or_empty=business_history.SCHEMA)
 

@@ -75,6 +75,16 @@ def test_a_ledger_is_created_and_then_changed(spark, run, namespace):
     assert spark.table(f"{namespace}.orders").where("total_amount IS NOT NULL").count() > opening
 
 
+def test_a_ledger_grows_from_nothing_without_a_rejected_request(spark, run, tmp_path, namespace):
+    for _ in range(2):
+        run("grow-ledger --ledger {tmp} --namespace {namespace} --customers 4 --orders 9 --updates 2")
+    sizes = [spark.table(f"{namespace}.{name}").count() for name in ("customers", "products", "orders")]
+    assert sizes == [8, 6, 9]
+    assert spark.table(f"{namespace}.order_items").select("order_id").distinct().count() == 9
+    log = TableStore(spark, str(tmp_path)).read("request_log")
+    assert log.where("violations IS NOT NULL").isEmpty() and log.where("kind IN ('patch', 'reprice')").count() == 4
+
+
 @pytest.mark.parametrize(
     ("line", "table"),
     [

@@ -15,11 +15,13 @@ from martwright.functions.draws import Draw
 from martwright.operators import constraints, folding
 from martwright.operators.baskets import Baskets
 from martwright.operators.components import connected_components
+from martwright.operators.dimensions import new_members, swap_for_id
 from martwright.operators.history import Versioning, lookup_versions, merge_snapshots
 from martwright.operators.keys import number_rows
 from martwright.operators.ranking import top_per_group
 from martwright.operators.sampling import Pool, sample_rows
 from martwright.operators.timeline import PART, Timeline
+from martwright.session import session_settings
 from martwright.sources.datasets import empty_table
 from martwright.sources.workspace import materialize
 from tests.support.compare import assert_rows, physical_plan, rows_of
@@ -45,6 +47,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in physical_plan(best)
 
 
+def test_a_hot_value_is_split_over_tasks_when_it_meets_its_dimension(strained):
+    name = F.when(F.col("id") % 3 > 0, (F.col("id") % 500).cast("string"))
+    rows = strained.range(30_000, numPartitions=6).withColumn("name", name)
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    with session_settings(strained, tiny_partitions):
+        keyed = swap_for_id(rows, new_members(rows, "name", "name_id", "id"), "name", "name_id")
+        assert sum(row.name_id == 1 for row in keyed.collect()) == 10_000
+    assert "skew=true" in physical_plan(keyed)
+
+
 def test_a_timeline_carries_values_over_the_cuts_of_a_hot_key(strained):
     rows = [("hot", time, time if time in (3, 40, 41) else None) for time in range(70)] + [("cold", 5, 9)]
     timeline = Timeline.of(frame(strained, "key string, time int, value int", rows), "key", ["time"])

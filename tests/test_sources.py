@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.session import in_parallel
@@ -102,16 +103,16 @@ def test_the_latest_of_many_commits_is_found(store):
             transaction.progress["count"] = number + 1
 
 
-def test_upserts_hold_across_compactions(spark, store):
+def test_upserts_hold_while_their_folders_are_merged(spark, store):
     expected = {}
-    with mock.patch.object(store_module, "MAX_FOLDERS", 3):
+    with mock.patch.object(store_module, "MERGE_EVERY", 2):
         for step in range(6):
             changes = {step: f"v{step}", step // 2: None if step == 4 else f"v{step}"}
             expected.update(changes)
             with store.transaction() as transaction:
                 transaction.upsert("table", frame(spark, PAIRS, list(changes.items())), ["id"])
             assert_rows(store.read("table"), expected.items())
-            assert len(store.snapshot().folders("table")) <= 3
+            assert len(store.snapshot().folders("table")) == 1 + step.bit_count()
 
 
 def test_rows_of_another_shape_are_refused(spark, store):
@@ -174,6 +175,21 @@ def test_a_database_extract_has_every_row_once(spark, ids):
     assert_rows(extracted, rows)
 
 
+def test_a_database_load_that_inserted_rows_twice_is_done_again(spark):
+    rows, write, attempts = frame(spark, PAIRS, [(1, "a")]), DataFrameWriter.jdbc, []
+
+    def write_with_a_repeated_task(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not attempts:
+            write(writer, url, table, "append", properties)
+        attempts.append(table)
+
+    with session_database(spark) as database, mock.patch.object(DataFrameWriter, "jdbc", write_with_a_repeated_task):
+        database.replace_table(rows, "things")
+        assert_rows(database.scan_table(spark, "things", "id"), [(1, "a")])
+    assert len(attempts) == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     kept = workspace.materialize(spark.range(1))
     with workspace.scratch_scope(spark):

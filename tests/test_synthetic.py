@@ -118,7 +118,7 @@ def test_orders_use_stored_rows_and_add_up(spark, medium_dir):
 def test_orders_need_a_window_of_two_days(spark, small_dir, store, latest, count):
     customers, products = shop_tables(spark, small_dir, CUSTOMERS, PRODUCTS).values()
     orders = frame(spark, ORDERS.schema, [{"order_id": 1, "order_date": latest}])
-    shop.make_orders(customers, products, orders, 10, RUN_TIME, store)
+    shop.write_orders(*shop.make_orders(customers, products, orders, 10, RUN_TIME), store)
     assert store.read(shop.NEW_ORDERS).count() == count
 
 
