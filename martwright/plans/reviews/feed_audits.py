@@ -64,16 +64,16 @@ def schema_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     level = _outlines(feeds).select("feed", F.lit(None).cast("string").alias("field_path"), "outline")
     levels = []
     while True:
-        fields = _with_entries(level).select("feed", "field_path", F.inline("entries"))
+        # A plain ``inline`` would make Spark filter for non-empty entries first, and parse again to do so.
+        fields = _with_entries(level).select("feed", "field_path", F.inline_outer("entries")).dropna(subset="key")
         value = F.col("value")
-        found = materialize(
-            fields.select(
-                "feed",
-                F.concat_ws(".", "field_path", "key").alias("field_path"),
-                _data_type(value).alias("data_type"),
-                F.when(value.startswith("{"), value).alias("outline"),
-            ).distinct()
+        described = fields.select(
+            "feed",
+            F.concat_ws(".", "field_path", "key").alias("field_path"),
+            _data_type(value).alias("data_type"),
+            F.when(value.startswith("{"), value).alias("outline"),
         )
+        found = materialize(described.distinct())
         types = found.groupBy("feed", "field_path").agg(_common_type("data_type").alias("data_type"))
         levels.append(types)
         nested = found.where(F.col("outline").isNotNull())

@@ -40,12 +40,13 @@ def upsert_delivery(review_lines: DataFrame, store: TableStore, day: date) -> No
                 F.col("delivered_on").alias("last_delivered_on"),
                 F.lit(1).alias("times_seen"),
             )
-            recency = F.struct("last_delivered_on", "line_id")
+            values = ("business_id", "stars", "reviewed_at", "line_id")
+            latest = F.max_by(F.struct(*values), F.struct("last_delivered_on", "line_id"))
             transaction.accumulate(
                 TABLE,
                 sightings,
                 ["review_id"],
-                *(F.max_by(name, recency).alias(name) for name in ("business_id", "stars", "reviewed_at", "line_id")),
+                *(latest[name].alias(name) for name in values),
                 F.min("first_delivered_on").alias("first_delivered_on"),
                 F.max("last_delivered_on").alias("last_delivered_on"),
                 F.sum("times_seen").alias("times_seen"),

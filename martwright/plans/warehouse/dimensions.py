@@ -55,9 +55,15 @@ def customer_versions(customers: DataFrame, requests: DataFrame) -> DataFrame:
     return versions_from_changes(originals, changes, CUSTOMER, REQUEST_ORDER)
 
 
+def first_product_versions(products: DataFrame) -> DataFrame:
+    """The one open version of each stored product, before any request."""
+    validity = {PRODUCT.end: F.lit(None).cast("timestamp_ntz"), PRODUCT.current: F.lit(True)}
+    return products.select(*_PRODUCT_COLUMNS, first_start().alias(PRODUCT.start)).withColumns(validity)
+
+
 def product_versions(products: DataFrame, reprices: DataFrame) -> DataFrame:
     """The versions that valid repricing requests make of the stored products, without surrogate keys."""
-    originals = products.select(*_PRODUCT_COLUMNS, first_start().alias(PRODUCT.start))
+    originals = first_product_versions(products).drop(PRODUCT.end, PRODUCT.current)
     return versions_from_changes(originals, price_steps(products, reprices), PRODUCT, REQUEST_ORDER)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.plans.ledger.updates import valid_reprices
-from martwright.plans.warehouse.dimensions import product_versions
+from martwright.plans.warehouse.dimensions import first_product_versions, product_versions
 from martwright.plans.warehouse.facts import sold_lines, with_profit
 from martwright.session import in_parallel
 from martwright.sources.store import TableStore
@@ -22,7 +22,6 @@ REPRICES = "loaded_reprices"
 LAST_REQUEST = "last_request_id"
 
 _LINE_COLUMNS = ("order_item_id", "product_id", "order_date", "quantity", "sales_amount")
-_REPRICES_SCHEMA = "request_id bigint, requested_at timestamp_ntz, product_id bigint, factor decimal(6,4)"
 
 
 def _valued(sold: DataFrame, versions: DataFrame) -> DataFrame:
@@ -34,8 +33,7 @@ def load_initial_fact(products: DataFrame, orders: DataFrame, lines: DataFrame,
     """Store the product history and the fact as they are without any request, unless that is done."""
     with store.transaction() as transaction:
         if FACT not in transaction:
-            transaction.create(REPRICES, _REPRICES_SCHEMA)
-            versions = transaction.replace(VERSIONS, product_versions(products, transaction.read(REPRICES)))
+            versions = transaction.replace(VERSIONS, first_product_versions(products))
             transaction.upsert(FACT, _valued(sold_lines(orders, lines), versions), ["order_item_id"])
 
 

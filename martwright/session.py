@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that loops over deliveries compiles more classes per pass than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Spark splits a hot key of a join by default, but not if that costs a shuffle. Its default size for "hot"
@@ -92,7 +94,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, the others finish first and then its error is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each action gets its own wrapper, as threads that share one would share Spark's local properties too.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
     return [future.result() for future in running]
