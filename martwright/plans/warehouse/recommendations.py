@@ -67,20 +67,23 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     (ranked, extents), stored_owned = in_parallel(
         purchases.sparkSession, lambda: _rank_products(purchases), lambda: materialize(owned)
     )
-    tastes = stored_owned.join(extents, "ranking")
-    reach = F.least("last", F.col("first") + F.col("owned") + (count - 1))
+    from_shop = _SHOP_WEIGHT / extents.where(F.col("ranking") == _WHOLE_SHOP).select("all_buyers").scalar()
+    from_shelf = F.when(F.col("ranking") == _WHOLE_SHOP, 0).otherwise(F.col("owned") / F.col("all_buyers"))
+    reaches = stored_owned.join(extents, "ranking").select(
+        "customer_id",
+        "first",
+        F.least("last", F.col("first") + F.col("owned") + (count - 1)).alias("last"),
+        (from_shelf + from_shop).alias("weight"),
+    )
     candidates = (
-        _each_position(tastes.select("customer_id", "first", reach.alias("last")))
+        _each_position(reaches)
         .join(ranked, "position", "left")
-        .select("customer_id", "product_id", "shelf", "buyers")
+        .select("customer_id", "product_id", (F.col("buyers") * F.col("weight")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .distinct()
     )
-    from_shelf = tastes.select(
-        "customer_id", F.col("ranking").alias("shelf"), (F.col("owned") / F.col("all_buyers")).alias("from_shelf")
-    )
-    from_shop = _SHOP_WEIGHT / extents.where(F.col("ranking") == _WHOLE_SHOP).select("all_buyers").scalar()
-    score = F.col("buyers") * (F.coalesce("from_shelf", F.lit(0)) + from_shop)
-    scored = candidates.join(from_shelf, ["customer_id", "shelf"], "left").withColumn("score", score)
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id")
+    # A product comes twice at most, and with its full score from its shelf. Cutting to twice the count
+    # first leaves few rows to merge.
+    best_first = [F.desc("score"), "product_id"]
+    shortlist = top_per_group(candidates, ["customer_id"], best_first, 2 * count)
+    merged = shortlist.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return top_per_group(merged, ["customer_id"], best_first, count).select("customer_id", "place", "product_id")

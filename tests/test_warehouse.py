@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from martwright.plans.warehouse import load, queries, restatement, sketches
+from martwright.plans.warehouse.recommendations import recommend
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
 from tests.support.frames import frame, request_queue, stopping_at_commit
 
@@ -127,6 +129,25 @@ def test_recommendations_are_complete_for_customers_who_own_nearly_everything(sp
     assert any(len(products) < 10 for products in recommended(spark, awkward_dir).values())
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(spark):
+    draw = random.Random(5)
+    owned = {customer: set(draw.sample(range(80), draw.randint(1, 30))) for customer in range(40)}
+    owned |= {40: set(range(2500)), 41: set(range(2494)), 42: set(range(1200))}
+    buyers = Counter(product for products in owned.values() for product in products)
+    shelf_buyers = Counter(product % 4 for product in buyers.elements())
+
+    def best_ten(products):
+        shelves = Counter(product % 4 for product in products)
+        weights = [shelves[shelf] / shelf_buyers[shelf] + 3 / buyers.total() for shelf in range(4)]
+        return sorted(buyers.keys() - products, key=lambda each: (-buyers[each] * weights[each % 4], each))[:10]
+
+    rows = [(customer, product, product % 4) for customer, products in owned.items() for product in products]
+    assert_rows(
+        recommend(frame(spark, "customer_id bigint, product_id bigint, shelf bigint", rows)),
+        [(customer, *placed) for customer in owned for placed in enumerate(best_ten(owned[customer]), start=1)],
+    )
+
+
 def test_recommendations_beat_popularity_on_later_purchases(spark, medium_dir):
     known, later, lists = purchases(medium_dir, "<"), purchases(medium_dir, ">="), recommended(spark, medium_dir)
     buyers = Counter(product for owned in known.values() for product in owned)
