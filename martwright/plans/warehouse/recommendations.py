@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
+from martwright.functions.money import or_zero
 from martwright.operators.keys import number_rows
 from martwright.operators.ranking import top_per_group
 from martwright.session import in_parallel
@@ -42,11 +43,32 @@ def _rank_products(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     popularity = purchases.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers"))
     ranked = number_rows(_in_both_rankings(popularity), ["ranking", F.desc("buyers"), "product_id"], "position")
     extents = ranked.groupBy("ranking").agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("buyers").alias("all_buyers")
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.sum("buyers").alias("all_buyers"),
+        F.max("buyers").alias("most_buyers"),
     )
     return ranked, materialize(extents)
 
 
+def _reaches(owned: DataFrame, ranked: DataFrame, extents: DataFrame, count: int) -> DataFrame:
+    """Per customer and ranking, the positions worth scoring, the ``weight`` of a buyer and the score to reach.
+
+    A stretch that the end of its ranking does not cut short holds ``count`` unowned products, all at least
+    as good as its last place. The best such score is the ``bar`` for all of that customer's candidates.
+    """
+    from_shop = _SHOP_WEIGHT / extents.where(F.col("ranking") == _WHOLE_SHOP).select("all_buyers").scalar()
+    from_shelf = F.when(F.col("ranking") == _WHOLE_SHOP, 0).otherwise(F.col("owned") / F.col("all_buyers"))
+    stretches = materialize(
+        owned.join(extents, "ranking")
+        .withColumns({"weight": from_shelf + from_shop, "position": F.col("first") + F.col("owned") + (count - 1)})
+        .join(ranked.select("ranking", "position", "buyers"), ["ranking", "position"], "left")
+        .select("customer_id", "first", F.least("last", "position").alias("last"), "weight", "buyers", "most_buyers")
+    )
+    bars = stretches.groupBy("customer_id").agg(F.max(or_zero("buyers") * F.col("weight")).alias("bar"))
+    return stretches.join(materialize(bars), "customer_id").where("most_buyers * weight >= bar")
+
+
 def _each_position(ranges: DataFrame) -> DataFrame:
     """One row per ``position`` from ``first`` to ``last``. A long range is spread over tasks in pieces."""
     piece_starts = F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW).cast("bigint"))
@@ -67,18 +89,12 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     (ranked, extents), stored_owned = in_parallel(
         purchases.sparkSession, lambda: _rank_products(purchases), lambda: materialize(owned)
     )
-    from_shop = _SHOP_WEIGHT / extents.where(F.col("ranking") == _WHOLE_SHOP).select("all_buyers").scalar()
-    from_shelf = F.when(F.col("ranking") == _WHOLE_SHOP, 0).otherwise(F.col("owned") / F.col("all_buyers"))
-    reaches = stored_owned.join(extents, "ranking").select(
-        "customer_id",
-        "first",
-        F.least("last", F.col("first") + F.col("owned") + (count - 1)).alias("last"),
-        (from_shelf + from_shop).alias("weight"),
-    )
+    score = F.col("buyers") * F.col("weight")
     candidates = (
-        _each_position(reaches)
-        .join(ranked, "position", "left")
-        .select("customer_id", "product_id", (F.col("buyers") * F.col("weight")).alias("score"))
+        _each_position(_reaches(stored_owned, ranked, extents, count))
+        .join(ranked, "position")
+        .where(score >= F.col("bar"))
+        .select("customer_id", "product_id", score.alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     # A product comes twice at most, and with its full score from its shelf. Cutting to twice the count
