@@ -41,6 +41,15 @@ def _records(samples: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Partition rows so that each log gets one file per run, and only a busy host's log gets several.
+
+    The number of ranges is fixed because the cost lies in opening files, which adaptive coalescing ignores.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, "host", "captured_at")
+
+
 class DailyLogs:
     """The logs under one folder."""
 
@@ -58,10 +67,10 @@ class DailyLogs:
             days = delivery_days(texts.withColumn("day", day), "day")
             samples = derive_metrics(texts).withColumn("day", day)
             logged = journal.read(_SAMPLES, or_empty=samples.schema).where(F.col("day").isin(*days))
-            samples = samples.join(logged, ["host", "captured_at"], "left_anti")
+            samples = samples.join(logged, ["host", "captured_at"], "left_anti").hint("rebalance", "day")
             samples = journal.append(_SAMPLES, samples, partition_by=["day"])
             journal.progress[_UNWRITTEN_DAYS] = [each.isoformat() for each in days]
-        self._write(_records(samples))
+        self._write(_records(_in_ranges(samples)))
 
     def read(self) -> DataFrame:
         """One row per record, with its ``host`` and ``log_name``."""
@@ -80,11 +89,7 @@ class DailyLogs:
         return pieces.select("host", "log_name", F.concat(first_lines, F.lit("\n")).alias("record"))
 
     def _write(self, records: DataFrame) -> None:
-        # Ranges give each log one file per run, in time order, and spread a busy host over several. Their
-        # number is fixed because the cost lies in opening files, which adaptive coalescing does not see.
-        order = ["host", "log_name", "captured_at"]
-        ranges = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        in_order = records.repartitionByRange(ranges, *order).sortWithinPartitions(*order).drop("captured_at")
+        in_order = records.sortWithinPartitions("host", "log_name", "captured_at").select("host", "log_name", "record")
         in_order.write.partitionBy("host", "log_name").mode("append").text(self._logs, lineSep="\n")
         with self._journal.transaction() as journal:
             journal.progress[_UNWRITTEN_DAYS] = []
@@ -98,4 +103,4 @@ class DailyLogs:
             written = self._read_records().where(F.col("log_name").isin(*map(_log_name, days)))
             missing = due.exceptAll(written).withColumn("text", F.col("record"))
             timed = parse_records(missing).withColumnsRenamed({"text": "record", "logged_at": "captured_at"})
-            self._write(timed.select("host", "log_name", "record", "captured_at"))
+            self._write(_in_ranges(timed))

@@ -66,7 +66,7 @@ def _reaches(owned: DataFrame, ranked: DataFrame, extents: DataFrame, count: int
         .select("customer_id", "first", F.least("last", "position").alias("last"), "weight", "buyers", "most_buyers")
     )
     bars = stretches.groupBy("customer_id").agg(F.max(or_zero("buyers") * F.col("weight")).alias("bar"))
-    return stretches.join(materialize(bars), "customer_id").where("most_buyers * weight >= bar")
+    return stretches.join(materialize(bars), "customer_id").where("most_buyers * weight >= bar").drop("buyers")
 
 
 def _each_position(ranges: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def infer_schema(objects: DataFrame) -> StructType:
 
     Run it, and whatever uses the schema, under ``ALL_FIELDS_SETTINGS``.
     """
-    (merged,) = objects.agg(F.schema_of_variant_agg(F.parse_json(TEXT))).first()
+    (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(TEXT))).first()
     # Spark writes a struct as OBJECT here. A name in backticks may hold that word too, and stays as it is.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
     schema = _storable(DataType.fromDDL(ddl))
