@@ -1,7 +1,7 @@
 """Items that share baskets, computed exactly without listing the pairs of a very large basket.
 
 A basket of n items holds n² pairs. Up to ``spark.martwright.basketItems`` items that is a bounded amount of
-work per row. Larger baskets count in full too, but each operator here reaches them by another route.
+work per row. Larger baskets count in full too, but are reached by another route.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.ranking import latest_per_key, top_per_group
+from martwright.operators.ranking import top_per_group
 from martwright.operators.timeline import PART, Timeline, crowded_keys
 from martwright.session import BASKET_ITEMS
 from martwright.sources.workspace import materialize
@@ -57,6 +57,10 @@ class Baskets:
         large = materialize(members.join(sizes, "basket"))
         return cls(members, members.join(sizes, "basket", "left_anti"), large, limit)
 
+    def small_pairs(self) -> DataFrame:
+        """One row ``a < b`` for every two items of every small basket."""
+        return _pairs_in_lists(_item_lists(self.small, "basket"))
+
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """The pairs ``a < b`` that share at least ``min_shared`` baskets, with that number as ``shared``.
 
@@ -64,7 +68,7 @@ class Baskets:
         ``min_shared - 1`` largest large baskets. A frequent pair still meets in its smallest shared basket,
         so it is found, and the baskets set aside are then only probed for the pairs found.
         """
-        meetings = _pairs_in_lists(_item_lists(self.small, "basket"))
+        meetings = self.small_pairs()
         if self.large is None:
             counted = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
             return counted.where(F.col("shared") >= min_shared)
@@ -82,99 +86,3 @@ class Baskets:
         missed = missed_by("a", "b").unionByName(missed_by("b", "a")).distinct()
         counted = candidates.unionByName(missed.select("a", "b", F.lit(1).alias("shared")))
         return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
-
-    def centrality(self, items: DataFrame, iterations: int, damping: float) -> DataFrame:
-        """The ``neighbours`` and PageRank ``score`` of every ``item`` in ``items``, which has all members.
-
-        Two items are linked with the number of baskets that they share as the weight. An item without
-        neighbours spreads its score over all items. A large basket acts as a hub: it sums what its items
-        send per link, and each gets that sum less its own part.
-        """
-        pairs = _pairs_in_lists(_item_lists(self.small, "basket")).groupBy("a", "b").agg(F.count("*").alias("weight"))
-        links = materialize(pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other"), "weight"))
-        degrees = links.select("item", F.col("weight").alias("strength"))
-        if self.large is not None:
-            degrees = degrees.unionByName(self.large.select("item", (F.col("size") - 1).alias("strength")))
-        linked = materialize(degrees.groupBy("item").agg(F.sum("strength").alias("strength")))
-
-        total = max(items.count(), 1)
-        isolated = total - linked.count()
-        # Isolated items all have the same score, which is also what every item gets besides its links.
-        base = 1 / total
-        scores = linked.withColumn("score", F.lit(base))
-        for _ in range(iterations):
-            base = (1 - damping + damping * isolated * base) / total
-            received = self._spread(links, scores.select("item", (F.col("score") / F.col("strength")).alias("share")))
-            scores = materialize(
-                received.groupBy("item").agg(
-                    F.sum("weight").alias("strength"), (base + damping * F.sum("amount")).alias("score")
-                )
-            )
-        return (
-            items.join(self._neighbour_counts(links), "item", "left")
-            .join(scores, "item", "left")
-            .select("item", "neighbours", "score")
-            .fillna({"neighbours": 0, "score": base})
-        )
-
-    def _spread(self, links: DataFrame, shares: DataFrame) -> DataFrame:
-        """The ``amount`` that items receive over links of some ``weight``, given what each sends per unit."""
-        received = links.join(shares, "item").select(
-            F.col("other").alias("item"), "weight", (F.col("weight") * F.col("share")).alias("amount")
-        )
-        if self.large is None:
-            return received
-        sent = self.large.join(shares, "item")
-        hubs = materialize(sent.groupBy("basket").agg(F.sum("share").alias("total")))
-        return received.unionByName(
-            sent.join(hubs, "basket").select(
-                "item", (F.col("size") - 1).alias("weight"), (F.col("total") - F.col("share")).alias("amount")
-            )
-        )
-
-    def _neighbour_counts(self, links: DataFrame) -> DataFrame:
-        """How many different items share a basket with each item.
-
-        An item's largest basket, its anchor, is counted by size alone. What its other large baskets add is
-        worked out once for all items that are in the same large baskets. Links add what is still missing.
-        """
-        if self.large is None:
-            return links.groupBy("item").agg(F.count("*").alias("neighbours"))
-
-        fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "basket")).alias(salt) for salt in "abc"))
-        profiles = materialize(
-            self.large.groupBy("item").agg(
-                fingerprint.alias("profile"),
-                F.max_by("basket", F.struct("size", "basket")).alias("anchor"),
-                F.max("size").alias("anchor_size"),
-            )
-        )
-        in_anchor = self.large.select(F.col("basket").alias("anchor"), F.col("item").alias("other"))
-
-        tiles = F.ceil(F.col("size") / self.limit)
-        other_baskets = (
-            latest_per_key(profiles, ["profile"], ["item"])
-            .join(self.large, "item")
-            .where("basket <> anchor")
-            .select("profile", "anchor", "basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-        )
-        tiled = self.large.select("basket", F.pmod(F.xxhash64("item"), tiles), "item").toDF("basket", "tile", "other")
-        beyond_anchor = materialize(
-            other_baskets.join(tiled, ["basket", "tile"])
-            .select("profile", "anchor", "other")
-            .distinct()
-            .join(in_anchor, ["anchor", "other"], "left_anti")
-        )
-        beyond_counts = materialize(beyond_anchor.groupBy("profile").count())
-
-        through_large = profiles.join(beyond_counts, "profile", "left").select(
-            "item", (F.col("anchor_size") - 1 + F.coalesce("count", F.lit(0))).alias("neighbours")
-        )
-        through_small_only = (
-            links.join(profiles, "item", "left")
-            .join(in_anchor, ["anchor", "other"], "left_anti")
-            .join(beyond_anchor, ["profile", "other"], "left_anti")
-            .select("item", F.lit(1).alias("neighbours"))
-        )
-        found = through_large.unionByName(through_small_only)
-        return found.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))

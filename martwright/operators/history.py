@@ -27,6 +27,7 @@ class Versioning:
 
 
 def current_versions(dimension: DataFrame, versioning: Versioning) -> DataFrame:
+    """The one open version of each key."""
     return dimension.where(F.col(versioning.current))
 
 

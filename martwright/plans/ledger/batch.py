@@ -28,9 +28,7 @@ from martwright.sources.datasets import empty_table
 from martwright.sources.store import Snapshot, Transaction
 from martwright.sources.workspace import materialize
 
-# Every request dealt with: the id of the row that it inserted, or why it was rejected and what it held.
 REQUEST_LOG = "request_log"
-# Per batch and repriced product, the price and cost that it ended with and the number of requests applied.
 PRICE_LOG = "price_log"
 
 _REQUEST_LOG_SCHEMA = f"request_id bigint, kind string, row_id bigint, violations {VIOLATIONS_TYPE}, row_json string"
@@ -38,10 +36,12 @@ _PRICE_LOG_SCHEMA = "product_id bigint, price decimal(10,2), cost decimal(10,2),
 
 
 def request_log(state: Snapshot) -> DataFrame:
+    """Every request dealt with: the id of the row that it inserted, or why it was rejected and what it held."""
     return state.read(REQUEST_LOG, or_empty=_REQUEST_LOG_SCHEMA)
 
 
 def price_log(state: Snapshot) -> DataFrame:
+    """Per batch and repriced product, the price and cost that it ended with and the requests applied."""
     return state.read(PRICE_LOG, or_empty=_PRICE_LOG_SCHEMA)
 
 

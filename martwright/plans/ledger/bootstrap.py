@@ -35,6 +35,7 @@ def literal_rows(
 
 
 def rejects_table(spec: TableSpec) -> str:
+    """The name under which the store keeps the rows that a table rejected."""
     return f"rejected_{spec.name}"
 
 

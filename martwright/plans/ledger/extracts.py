@@ -14,6 +14,7 @@ RUN_TIME = datetime(2025, 4, 18)
 
 
 def shop_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The extract of one ledger table, unchecked."""
     return load_table(spark, data_dir, f"shop_{spec.name}")
 
 
@@ -23,4 +24,5 @@ def shop_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[s
 
 
 def shop_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request queue. None of it is applied to the extracts yet."""
     return load_table(spark, data_dir, "shop_requests")

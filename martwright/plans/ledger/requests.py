@@ -33,6 +33,7 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 
 def distinct_of_kind(requests: DataFrame, kind: str) -> DataFrame:
+    """The requests of one kind with their own columns, each once."""
     return of_kind(requests, kind).distinct()
 
 
@@ -42,23 +43,28 @@ def patched_value(field_name: str) -> Column:
 
 
 def patch_length_checks() -> list[Check]:
+    """A patch is held to the length limit of the column that it changes."""
     limits = {name: CUSTOMERS.field(name).max_length for name in PATCHABLE_FIELDS}
     return [Check(name, "length", F.length(patched_value(name)) > limit) for name, limit in limits.items() if limit]
 
 
 def check_customers(new_customers: DataFrame) -> DataFrame:
+    """Add the ``violations`` of customer requests."""
     return check_fields(new_customers, CUSTOMERS.fields, {})
 
 
 def check_products(new_products: DataFrame) -> DataFrame:
+    """Add the ``violations`` of product requests."""
     return check_fields(new_products, PRODUCTS.fields, {})
 
 
 def check_orders(new_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the ``violations`` of order requests, whose customer must be stored unless it is null."""
     return check_fields(new_orders, ORDERS.fields, {CUSTOMERS.name: customers})
 
 
 def check_lines(new_lines: DataFrame, order_requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``violations`` of line requests. ``order_requests`` has unique request ids as its first column."""
     fields = [Field("order_request_id", "bigint", parent=ORDERS.name), *ORDER_ITEMS.fields]
     checked = check_fields(new_lines, fields, {ORDERS.name: order_requests, PRODUCTS.name: products})
     # The price is copied from the product, so a line without a product would have none.
@@ -66,11 +72,13 @@ def check_lines(new_lines: DataFrame, order_requests: DataFrame, products: DataF
 
 
 def check_patches(patches: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the ``violations`` of patches: an unknown customer, or a value that is too long."""
     checked = check_fields(patches, [ORDERS.field("customer_id")], {CUSTOMERS.name: customers})
     return with_checks(checked, patch_length_checks())
 
 
 def check_reprices(reprices: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``violations`` of repricing requests: an unknown product."""
     return check_fields(reprices, [ORDER_ITEMS.field("product_id")], {PRODUCTS.name: products})
 
 

@@ -75,6 +75,7 @@ TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
 def line_defaults() -> dict[str, Column]:
+    """The defaults of an order line, which need no load time."""
     return {"discount": F.lit(0).cast(DISCOUNT)}
 
 

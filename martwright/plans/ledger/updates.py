@@ -29,6 +29,7 @@ def patch_checks() -> list[Check]:
 
 
 def reprice_checks() -> list[Check]:
+    """What makes a repricing request inapplicable, besides breaking a constraint."""
     factor = F.col("factor")
     return [
         Check("product_id", "not_null", F.col("product_id").isNull()),
@@ -91,4 +92,5 @@ def final_prices(products: DataFrame, reprices: DataFrame) -> DataFrame:
 
 
 def apply_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Give the repriced products their final price and cost."""
     return _overlay(products, prices, "product_id", ["price", "cost"])

@@ -41,4 +41,5 @@ SEGMENTS = ("Premium", "Mass Market", "Value Seekers")
 
 
 def feed_schema(feed: str) -> str:
+    """A feed's columns. Declaring them keeps a value such as ``00501`` from being read as a number."""
     return ", ".join([f"{KEY} bigint", *(f"{name} string" for name in ATTRIBUTES[feed])])

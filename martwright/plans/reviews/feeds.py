@@ -104,4 +104,5 @@ def snapshots(listed: DataFrame) -> DataFrame:
 
 
 def latest_listings(listed: DataFrame) -> DataFrame:
+    """One listing per business: the last of its latest delivery."""
     return latest_per_key(listed, ["business_id"], ["delivered_on", "line_id"])

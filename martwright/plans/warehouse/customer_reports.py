@@ -87,7 +87,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group the accounts that are linked, directly or in a chain, by a shared email or phone.
 
     Each shared contact is represented by its lowest account, however many share it. Only an account that
-    shares both its contacts joins two representatives, so the graph to contract is far smaller than the table.
+    shares both its contacts joins two representatives, so the graph is far smaller than the table.
     """
     contacts = _contacts(customers)
     shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("leader"), F.count("*").alias("accounts"))

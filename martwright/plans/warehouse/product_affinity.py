@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.baskets import Baskets
+from martwright.operators.centrality import centrality
 from martwright.sources.workspace import materialize
 
 
@@ -37,5 +38,5 @@ def bought_together(lines: DataFrame, min_shared: int = 3) -> DataFrame:
 def copurchase_rank(products: DataFrame, lines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product's number of neighbours and its PageRank in the network of products ordered together."""
     baskets = _baskets(lines.join(products, "product_id", "left_semi"))
-    ranked = baskets.centrality(products.select(F.col("product_id").alias("item")), iterations, damping)
+    ranked = centrality(baskets, products.select(F.col("product_id").alias("item")), iterations, damping)
     return ranked.withColumnRenamed("item", "product_id")

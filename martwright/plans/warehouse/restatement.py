@@ -74,6 +74,7 @@ def restate_in_increments(products: DataFrame, requests: DataFrame, store: Table
 
 
 def profit_fact(store: TableStore) -> DataFrame:
+    """The stored fact: each line's sales, cost and profit, and the start of the version that priced it."""
     return store.read(FACT).select(
         "order_item_id", "product_effective_date", "sales_amount", "cost_amount", "profit_amount"
     )

@@ -15,6 +15,7 @@ _TRAILING_DAYS = 7
 
 
 def amount_or_zero(amount: Column | str) -> Column:
+    """A summed amount, which is 0 if there was nothing to sum."""
     return F.coalesce(amount, F.lit(0).cast(REPORT_AMOUNT))
 
 

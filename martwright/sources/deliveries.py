@@ -20,10 +20,12 @@ def delivery_days(rows: DataFrame, column: str = "delivered_on") -> list[date]:
 
 
 def finished_days(state: Snapshot, step: str) -> list[date]:
+    """The days that a step has loaded, in order."""
     return [date.fromisoformat(day) for day in state.progress.get(step, [])]
 
 
 def require_in_order(state: Snapshot, step: str, day: date) -> None:
+    """Fail if a step has loaded a later day."""
     latest = max(finished_days(state, step), default=day)
     if day < latest:
         raise OutOfOrderError(f"the delivery of {day} is older than that of {latest}, which is loaded")
@@ -38,5 +40,6 @@ def unfinished_days(state: Snapshot, step: str, days: Iterable[date]) -> list[da
 
 
 def mark_finished(transaction: Transaction, step: str, *days: date) -> None:
+    """Record days as loaded by a step, along with the transaction's writes."""
     finished = {*finished_days(transaction, step), *days}
     transaction.progress[step] = [day.isoformat() for day in sorted(finished)]

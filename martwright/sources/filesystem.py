@@ -29,6 +29,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
@@ -40,6 +41,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:

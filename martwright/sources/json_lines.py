@@ -44,6 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_blank(text: Column) -> Column:
+    """Whether a line is empty or holds only spaces and tabs."""
     return text.rlike(r"\A[ \t]*\z")
 
 

@@ -83,5 +83,6 @@ def maintain_hourly_cpu(texts: DataFrame, store: TableStore, every: str | None =
 
 
 def hourly_cpu(store: TableStore) -> DataFrame:
+    """The number, mean and maximum of the readings per host and hour so far."""
     mean = (F.col("cpu_sum") / F.col("readings")).alias("avg_cpu_pct")
     return store.read(_HOURS, or_empty=_HOURS_SCHEMA).select("host", "hour_start", "readings", mean, "max_cpu_pct")

@@ -55,6 +55,7 @@ def maintain_latest_values(
 
 
 def latest_values(store: TableStore) -> DataFrame:
+    """The table that :func:`maintain_latest_values` keeps."""
     return store.read(_LATEST_VALUES, or_empty=_LATEST_VALUES_SCHEMA)
 
 
@@ -92,6 +93,7 @@ def maintain_orders(
 
 
 def assembled_orders(store: TableStore) -> DataFrame:
+    """The orders whose header has arrived, with the number and total of their lines so far."""
     orders = store.read(_ORDERS, or_empty=_ORDERS_SCHEMA).where("has_header")
     return orders.select(
         "request_id",

@@ -27,6 +27,7 @@ def maintain_ratings(review_lines: DataFrame, store: TableStore, every: str | No
 
 
 def business_ratings(store: TableStore) -> DataFrame:
+    """The mean rating and review count of each business so far."""
     totals = store.read(TOTALS, or_empty=TOTALS_SCHEMA)
     return totals.select("business_id", avg_rating(), "review_count", "last_delivered_on")
 

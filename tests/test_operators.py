@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.draws import Draw
 from martwright.operators import constraints, folding
 from martwright.operators.baskets import Baskets
+from martwright.operators.centrality import centrality
 from martwright.operators.components import connected_components
 from martwright.operators.dimensions import new_members, swap_for_id
 from martwright.operators.history import Versioning, lookup_versions, merge_snapshots
@@ -204,7 +205,7 @@ def test_centrality_counts_large_baskets_in_full(strained, baskets):
         scores = {item: 0.15 / len(items) + 0.85 * received[item] for item in items}
 
     everything = frame(strained, "item int", [(item,) for item in items])
-    ranked = as_baskets(strained, baskets).centrality(everything, iterations=2, damping=0.85)
+    ranked = centrality(as_baskets(strained, baskets), everything, iterations=2, damping=0.85)
     assert_rows(ranked, [(item, len(weights[item]), scores[item]) for item in items])
 
 
@@ -213,7 +214,7 @@ def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
     huge = items.select(F.explode(F.lit([0, 1])).alias("basket"), "item")
     baskets = Baskets.of(huge.union(frame(spark, "basket bigint, item bigint", [(2, 5), (2, 6)])), "basket", "item")
     assert_rows(baskets.frequent_pairs(3), [(5, 6, 3)])
-    assert_rows(baskets.centrality(items, 1, 0.85).groupBy("neighbours").count(), [(99_999, 100_000)])
+    assert_rows(centrality(baskets, items, 1, 0.85).groupBy("neighbours").count(), [(99_999, 100_000)])
 
 
 @pytest.mark.parametrize(("rows", "size"), [(50, 0), (50, 3), (2, 3), (30_000, 20_001)])
