@@ -25,7 +25,7 @@ from martwright.plans.star import loads
 from martwright.plans.synthetic import shop
 from martwright.plans.synthetic.requests import BatchSize, make_batch
 from martwright.plans.synthetic.subscribers import FEEDS, make_feed
-from martwright.plans.warehouse import load, restatement
+from martwright.plans.warehouse import load, restatement, sync
 from martwright.registry import QUERIES
 from martwright.session import build_session
 from martwright.sources import filesystem
@@ -177,6 +177,16 @@ def load_warehouse(spark: SparkSession, ledger: str, target: str, namespace: str
     load.load_warehouse(tables, shop_requests(spark, ledger), TableStore(spark, target), namespace)
 
 
+@command
+def sync_warehouse(
+    spark: SparkSession, ledger: str, target: str, namespace: str = "warehouse", load_time: datetime | None = None
+) -> None:
+    """Bring a loaded warehouse in step with LEDGER, the folder that apply-batch writes to."""
+    state = TableStore(spark, ledger).snapshot()
+    tables = {spec.name: state.read(spec.name) for spec in TABLES}
+    sync.sync_warehouse(tables, TableStore(spark, target), namespace, load_time or _now())
+
+
 @command
 def restate_profit(spark: SparkSession, ledger: str, target: str) -> None:
     """Bring the profit fact up to date with the request queue of the dataset folder LEDGER."""

@@ -45,26 +45,34 @@ def calendar(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_rows(customers: DataFrame) -> DataFrame:
+    """The columns that the warehouse keeps of each customer, with the start of the first version."""
+    return customers.select(*_CUSTOMER_COLUMNS, first_start().alias(CUSTOMER.start))
+
+
+def product_rows(products: DataFrame) -> DataFrame:
+    """The columns that the warehouse keeps of each product, with the start of the first version."""
+    return products.select(*_PRODUCT_COLUMNS, first_start().alias(PRODUCT.start))
+
+
 def customer_versions(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """The versions that patches of email and city make of the stored customers, without surrogate keys."""
     patches = valid_patches(requests).where(F.col("field_name").isin(*CUSTOMER.tracked))
     changes = patches.select(
         "customer_id", *REQUEST_ORDER, *(patched_value(name).alias(name) for name in CUSTOMER.tracked)
     )
-    originals = customers.select(*_CUSTOMER_COLUMNS, first_start().alias(CUSTOMER.start))
-    return versions_from_changes(originals, changes, CUSTOMER, REQUEST_ORDER)
+    return versions_from_changes(customer_rows(customers), changes, CUSTOMER, REQUEST_ORDER)
 
 
 def first_product_versions(products: DataFrame) -> DataFrame:
     """The one open version of each stored product, before any request."""
     validity = {PRODUCT.end: F.lit(None).cast("timestamp_ntz"), PRODUCT.current: F.lit(True)}
-    return products.select(*_PRODUCT_COLUMNS, first_start().alias(PRODUCT.start)).withColumns(validity)
+    return product_rows(products).withColumns(validity)
 
 
 def product_versions(products: DataFrame, reprices: DataFrame) -> DataFrame:
     """The versions that valid repricing requests make of the stored products, without surrogate keys."""
-    originals = first_product_versions(products).drop(PRODUCT.end, PRODUCT.current)
-    return versions_from_changes(originals, price_steps(products, reprices), PRODUCT, REQUEST_ORDER)
+    return versions_from_changes(product_rows(products), price_steps(products, reprices), PRODUCT, REQUEST_ORDER)
 
 
 def _keyed(versions: DataFrame, versioning: Versioning) -> DataFrame:

@@ -47,7 +47,7 @@ def sales_fact(
 
     Customers are looked up per order, not per line. Calendar ids count days, so they need no join.
     """
-    first_day = F.lit(dim_date.agg(F.min("date")).first()[0]).cast("date")
+    first_day = F.lit(dim_date.where("date_id = 1").agg(F.min("date")).first()[0]).cast("date")
     date_key = (F.datediff(F.col("order_date").cast("date"), first_day) + 1).cast("bigint")
     keyed_orders = lookup_versions(
         orders.select("order_id", "customer_id", "order_date"), dim_customer, CUSTOMER, "order_date", ["customer_key"]

@@ -16,6 +16,7 @@ from martwright.sources.store import Snapshot, TableStore
 
 FACT = "fact_sales"
 FACT_PARTITION = "order_month"
+WAREHOUSE_TABLES = ("dim_date", "dim_customer", "dim_product", FACT)
 
 # Each key column of the fact, with the dimension and the column that it points at.
 _FACT_KEYS = {
@@ -29,11 +30,11 @@ class DanglingKeyError(ValueError):
     """A fact row points at a dimension row that does not exist."""
 
 
-def check_fact_keys(state: Snapshot) -> None:
-    """Fail unless every non-null key of the fact is in its dimension."""
+def check_fact_keys(fact: DataFrame, state: Snapshot) -> None:
+    """Fail unless every non-null key of these fact rows is in its stored dimension."""
 
     def check(key: str, table: str, column: str) -> None:
-        used = state.read(FACT).select(F.col(key).alias(column)).dropna().distinct()
+        used = fact.select(F.col(key).alias(column)).dropna().distinct()
         dangling = used.join(state.read(table), column, "left_anti").agg(F.min(column)).first()[0]
         if dangling is not None:
             raise DanglingKeyError(f"{FACT}.{key} holds {dangling}, which {table} lacks")
@@ -41,29 +42,33 @@ def check_fact_keys(state: Snapshot) -> None:
     in_parallel(state.spark, *(partial(check, key, *target) for key, target in _FACT_KEYS.items()))
 
 
+def laid_out_by_date(fact: DataFrame) -> DataFrame:
+    """Fact rows arranged for one partition per month, sorted by day within it. A busy month is split."""
+    return (
+        fact.select(*FACT_COLUMNS, month_start(F.col("order_date")).alias(FACT_PARTITION))
+        .hint("rebalance", FACT_PARTITION)
+        .sortWithinPartitions(FACT_PARTITION, "date_key")
+    )
+
+
 def load_warehouse(
     ledger: Mapping[str, DataFrame], requests: DataFrame, store: TableStore, namespace: str
 ) -> DataFrame:
     """Replace the calendar, both versioned dimensions and the fact at once, and return the published fact.
 
-    ``ledger`` holds the four ledger tables by name, as they were before ``requests``. The fact has one
-    partition per month and is sorted by day within it. Nothing is published unless its keys check out.
+    ``ledger`` holds the four ledger tables by name, as they were before ``requests``. The namespace and the
+    tables are created if absent. Nothing is published unless the fact's keys check out.
     """
     orders = ledger["orders"]
     with store.transaction() as transaction:
+        transaction.progress.clear()
         stored = in_parallel(
             store.spark,
             lambda: transaction.replace("dim_date", dimensions.calendar(orders)),
             lambda: transaction.replace("dim_customer", dimensions.customer_dimension(ledger["customers"], requests)),
             lambda: transaction.replace("dim_product", dimensions.product_dimension(ledger["products"], requests)),
         )
-        fact = sales_fact(orders, ledger["order_items"], *stored)
-        by_date = (
-            fact.select(*FACT_COLUMNS, month_start(F.col("order_date")).alias(FACT_PARTITION))
-            .hint("rebalance", FACT_PARTITION)
-            .sortWithinPartitions(FACT_PARTITION, "date_key")
-        )
-        transaction.replace(FACT, by_date, partition_by=[FACT_PARTITION])
-        check_fact_keys(transaction)
-    transaction.register(namespace, *(table for table, _ in _FACT_KEYS.values()), FACT)
+        fact = laid_out_by_date(sales_fact(orders, ledger["order_items"], *stored))
+        check_fact_keys(transaction.replace(FACT, fact, partition_by=[FACT_PARTITION]), transaction)
+    transaction.register(namespace, *WAREHOUSE_TABLES)
     return store.spark.table(f"{namespace}.{FACT}").select(*FACT_COLUMNS)

@@ -78,7 +78,8 @@ class Snapshot:
             table = self._tables[name]
             if table.key and len(table.writes) > 1:
                 raise ValueError(f"compact {name} first: the catalog cannot apply its upserts")
-            folders = self.folders(name)
+            # A partitioned write of no rows leaves no file, and a view could not tell that folder's columns.
+            folders = [each for each in self.folders(name) if filesystem.any_match(self.spark, f"{each}/[^_.]*")]
             if not folders:
                 folders = [self._path(name, 0)]
                 filesystem.make_folder(self.spark, folders[0])

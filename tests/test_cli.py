@@ -66,7 +66,7 @@ def test_the_mart_is_built_from_json_files(spark, run, tmp_path, namespace):
     assert_rows(spark.table(f"{namespace}.business_ratings"), [("a", 1, 4.0, 1)])
 
 
-def test_a_ledger_is_created_and_then_changed(spark, run, namespace):
+def test_a_ledger_is_created_and_changed_and_the_warehouse_follows(spark, run, namespace):
     ledger = " --ledger {tmp} --namespace {namespace}"
     run("bootstrap-ledger --extracts {data} --warehouse-namespace {namespace}_dwh" + ledger)
     opening = spark.table(f"{namespace}.orders").count()
@@ -74,6 +74,12 @@ def test_a_ledger_is_created_and_then_changed(spark, run, namespace):
     run("write-back-totals" + ledger)
     assert spark.table(f"{namespace}.orders").where("total_amount IS NOT NULL").count() > opening
 
+    warehouse = " --target {tmp}/warehouse --namespace {namespace}_dwh"
+    run("load-warehouse --ledger {data}" + warehouse)
+    run("sync-warehouse --ledger {tmp}" + warehouse)
+    lines = spark.table(f"{namespace}.order_items").where("order_id IS NOT NULL")
+    assert lines.join(spark.table(f"{namespace}_dwh.fact_sales"), "order_item_id", "left_anti").isEmpty()
+
 
 def test_a_ledger_grows_from_nothing_without_a_rejected_request(spark, run, tmp_path, namespace):
     for _ in range(2):
@@ -88,7 +94,6 @@ def test_a_ledger_grows_from_nothing_without_a_rejected_request(spark, run, tmp_
 @pytest.mark.parametrize(
     ("line", "table"),
     [
-        ("load-warehouse --ledger {data} --namespace {namespace}", "fact_sales"),
         ("restate-profit --ledger {data}", "profit_fact"),
         ("stream --job ratings --source {data}/review_json.parquet", "rating_totals"),
         ("stream-requests --job orders --source {data}/shop_requests.parquet --ledger {data}", "order_sums"),

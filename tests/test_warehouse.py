@@ -9,8 +9,9 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from martwright.plans.warehouse import load, queries, restatement, sketches
+from martwright.plans.ledger.extracts import shop_tables
+from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from martwright.plans.warehouse import load, queries, restatement, sketches, sync
 from martwright.plans.warehouse.recommendations import recommend
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
 from tests.support.frames import frame, request_queue, stopping_at_commit
@@ -55,7 +56,43 @@ def test_the_load_values_lines_at_order_time_and_can_be_rerun(spark, ledger, sto
 
     with pytest.raises(load.DanglingKeyError, match="product_key holds 2"), store.transaction() as transaction:
         transaction.replace("dim_product", transaction.read("dim_product").where("product_key = 1"))
-        load.check_fact_keys(transaction)
+        load.check_fact_keys(fact, transaction)
+
+
+def test_a_sync_adds_versions_days_and_lines_and_leaves_what_is_stored(spark, ledger, store, namespace):
+    earlier = {**ledger, "orders": ledger["orders"].where("order_id > 1")}
+    load.load_warehouse(earlier, request_queue(spark), store, namespace)
+
+    april = datetime(2025, 4, 1)
+    line = {"product_id": 1, "quantity": 1, "unit_price": PRICE}
+    added = {
+        CUSTOMERS: [{"customer_id": 2, "customer_name": "Bo", "created_at": MARCH}],
+        ORDERS: [{"order_id": 4, "customer_id": 2, "order_date": april}],
+        ORDER_ITEMS: [{"order_item_id": 31, "order_id": 1, **line}, {"order_item_id": 32, "order_id": 4, **line}],
+    }
+    live = {spec.name: ledger[spec.name].union(frame(spark, spec.schema, rows)) for spec, rows in added.items()}
+    live["products"] = PRODUCTS.conform(ledger["products"].withColumn("cost", F.lit(7)))
+    with stopping_at_commit():
+        sync.sync_warehouse(live, store, namespace, april)
+    for as_of in (april, datetime(2025, 4, 2)):
+        sync.sync_warehouse(live, store, namespace, as_of)
+
+    dim_date, dim_customer, dim_product, fact = (spark.table(f"{namespace}.{name}") for name in load.WAREHOUSE_TABLES)
+    assert_rows(
+        fact.select("sales_key", "order_item_id", "customer_key", "product_key", "date_key", "cost_amount"),
+        [(1, 20, 1, 1, 1, 12), (2, 30, 1, 1, 29, 12), (3, 31, None, 1, -30, 6), (4, 32, 2, 2, 60, 7)],
+    )
+    assert_rows(dim_date.select("date_id"), [(number,) for number in range(-30, 61)])
+    assert_rows(dim_customer.select("customer_key", "effective_date"), [(1, FEBRUARY), (2, MARCH)])
+    assert_rows(dim_product.select("product_key", "expiry_date"), [(1, april), (2, None)])
+
+
+def test_syncing_an_empty_warehouse_gives_what_a_full_load_gives(spark, awkward_dir, empty_dir, store, namespace):
+    ledger, no_requests = shop_tables(spark, awkward_dir, *TABLES), request_queue(spark)
+    load.load_warehouse(shop_tables(spark, empty_dir, *TABLES), no_requests, store, namespace)
+    sync.sync_warehouse(ledger, store, namespace, MARCH)
+    synced = rows_of(spark.table(f"{namespace}.{load.FACT}").drop(load.FACT_PARTITION))
+    assert synced and rows_of(load.load_warehouse(ledger, no_requests, store, namespace)) == synced
 
 
 def test_a_late_factor_goes_between_stored_versions_and_applies_once(spark, ledger, store):
