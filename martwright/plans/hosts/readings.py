@@ -13,8 +13,9 @@ from martwright.functions.text import capture, field, first_line_with, first_lin
 
 COMMANDS = ("top", "free", "df")
 
-# The idle share on top's CPU line, as in "87.5 id", "87.5% id" and "ni,100.0 id".
-_IDLE = r"(\d*\.?\d+)%? id"
+# The idle share on top's CPU line, as in "87.5 id", "87.5% id" and "ni,100.0 id". The pattern never
+# backtracks into digits, so a garbled line costs no more than its length.
+_IDLE = r"(?<!\d)(\d++(?:\.\d++)?|\.\d++)%? id"
 
 
 def cpu_pct(top: Column) -> Column:

@@ -8,6 +8,8 @@ import pytest
 
 from martwright.plans.hosts import duckdb_sql, queries, reports
 from martwright.plans.hosts.daily_logs import DailyLogs
+from martwright.plans.hosts.readings import derive_metrics
+from martwright.plans.hosts.records import parse_logs
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
 from tests.support.frames import frame, stopping_at_commit
 
@@ -60,6 +62,14 @@ def test_a_restart_logs_each_sample_once_even_within_one_second(spark, tmp_path,
     assert "".join(log_files(tmp_path)) == RECORD * 2 + EMPTY_RECORD * 2
 
 
+def test_very_long_outputs_and_logs_are_read_to_their_end(spark):
+    noise = "9" * 200_000
+    outputs = [(0, "top", f"{noise}\nCpu(s): {noise} us, 75.0 id\n"), (0, "log", RECORD * 20_000)]
+    assert_rows(derive_metrics(texts(spark, outputs)).select("cpu_pct"), [(25.0,)])
+    records = parse_logs(texts(spark, outputs))
+    assert_rows(records.groupBy("logged_at", "mem_pct").count(), [(START, 37.7216, 20_000)])
+
+
 def test_a_pause_is_a_gap_only_beyond_twenty_minutes(spark):
     gaps = reports.sampling_gaps(texts(spark, [(minutes, "df", None) for minutes in (0, 20, 20, 40.001)]))
     assert_rows(gaps, [("web", START + timedelta(minutes=20), START + timedelta(minutes=40.001), 1200)])
