@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import spread_by, union_all
 from martwright.operators.ranking import top_per_group
 from martwright.operators.timeline import PART, Timeline, crowded_keys
 from martwright.session import BASKET_ITEMS
@@ -33,10 +34,36 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
     later = lists.where(F.col(PART) > 0).select(
         "basket", F.explode(F.sequence(F.lit(0), F.col(PART) - 1)).alias(PART), F.col("items").alias("later_items")
     )
-    across = lists.join(later, ["basket", PART]).select(F.explode("items").alias("a"), "later_items")
+    tiles = spread_by(lists.join(later, ["basket", PART]), F.col("items")[0], F.col("later_items")[0])
+    across = tiles.select(F.explode("items").alias("a"), "later_items")
     return _pairs_in_lists(lists).unionByName(across.select("a", F.explode("later_items").alias("b")))
 
 
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _with_baskets_set_aside(found: DataFrame, aside: DataFrame, remaining: DataFrame, min_shared: int) -> DataFrame:
+    """The frequent pairs, counting also the few baskets that each of their items has set aside.
+
+    A basket that both have set aside is shared. One that only one has is looked up among the other's rest.
+    """
+    lists = materialize(aside.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
+    of_a, of_b = F.coalesce("of_a", F.array()), F.coalesce("of_b", F.array())
+    hopeful = materialize(
+        found.join(lists.toDF("a", "of_a"), "a", "left")
+        .join(lists.toDF("b", "of_b"), "b", "left")
+        .where(F.col("shared") + F.size(F.array_union(of_a, of_b)) >= min_shared)
+    )
+    counts = [hopeful.select("a", "b", (F.col("shared") + F.size(F.array_intersect(of_a, of_b))).alias("shared"))]
+    for baskets, other in ((F.array_except(of_a, of_b), "b"), (F.array_except(of_b, of_a), "a")):
+        probes = hopeful.withColumn("basket", F.explode(baskets))
+        hits = probes.join(remaining.withColumnRenamed("item", other), ["basket", other], "left_semi")
+        counts.append(hits.select("a", "b", F.lit(1).alias("shared")))
+    totals = union_all(counts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return totals.where(F.col("shared") >= min_shared)
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Distinct (basket, item) rows, split by basket size. ``large`` adds the ``size`` and may be None."""
@@ -68,21 +95,9 @@ class Baskets:
         ``min_shared - 1`` largest large baskets. A frequent pair still meets in its smallest shared basket,
         so it is found, and the baskets set aside are then only probed for the pairs found.
         """
-        meetings = self.small_pairs()
         if self.large is None:
-            counted = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
-            return counted.where(F.col("shared") >= min_shared)
-
+            return _counted(self.small_pairs()).where(F.col("shared") >= min_shared)
         aside = materialize(top_per_group(self.large, ["item"], [F.desc("size"), "basket"], min_shared - 1))
         remaining = materialize(self.large.join(aside, ["basket", "item"], "left_anti").drop("size"))
-        meetings = meetings.unionByName(_pairs_in_tiles(remaining, self.limit))
-        candidates = materialize(meetings.groupBy("a", "b").agg(F.count("*").alias("shared")))
-
-        def missed_by(one: str, other: str) -> DataFrame:
-            probes = candidates.join(aside.select("basket", F.col("item").alias(one)), one)
-            hits = probes.join(self.large.withColumnRenamed("item", other), ["basket", other], "left_semi")
-            return hits.select("a", "b", "basket")
-
-        missed = missed_by("a", "b").unionByName(missed_by("b", "a")).distinct()
-        counted = candidates.unionByName(missed.select("a", "b", F.lit(1).alias("shared")))
-        return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+        found = _counted(self.small_pairs().unionByName(_pairs_in_tiles(remaining, self.limit)))
+        return _with_baskets_set_aside(found, aside, remaining, min_shared)

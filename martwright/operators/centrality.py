@@ -5,13 +5,15 @@ Only small baskets are turned into links. A large basket counts in full without
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.baskets import Baskets
-from martwright.operators.ranking import latest_per_key
+from martwright.operators.frames import spread_by
 from martwright.sources.workspace import materialize
 
+_FINGERPRINT = ["print_1", "print_2", "print_3"]
+
 
 def _links(baskets: Baskets) -> DataFrame:
     """The ``weight`` from each ``item`` to each ``other`` that small baskets give, in both directions."""
@@ -58,32 +60,49 @@ def _page_rank(
     return items.join(scores, "item", "left").select("item", F.coalesce("score", F.lit(base)).alias("score"))
 
 
-def _profiles(large: DataFrame) -> DataFrame:
-    """Per item, its largest basket, the ``anchor``, and a 192-bit fingerprint of its set of large baskets."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "basket")).alias(salt) for salt in "abc"))
-    return large.groupBy("item").agg(
-        fingerprint.alias("profile"),
-        F.max_by("basket", F.struct("size", "basket")).alias("anchor"),
-        F.max("size").alias("anchor_size"),
-    )
+def _word(item: str) -> Column:
+    """Sets of integer items are kept as bitmaps: an item is one bit of the 64-bit word with this number."""
+    return F.shiftright(F.col(item).cast("bigint"), 6).alias("word")
+
+
+def _bit(item: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({item} & 63))")
 
 
-def _outside_anchor(rows: DataFrame, large: DataFrame) -> DataFrame:
-    return rows.join(large.select("basket", "item").toDF("anchor", "other"), ["anchor", "other"], "left_anti")
+def _profiles(large: DataFrame) -> DataFrame:
+    """Per item, its largest basket, the ``anchor``, and the lowest item in just the same large baskets.
+
+    The sets of baskets are compared by a 192-bit fingerprint, so that none has to be collected.
+    """
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(salt), "basket")).alias(salt) for salt in _FINGERPRINT]
+    items = materialize(
+        large.groupBy("item").agg(
+            *fingerprint, F.max_by("basket", F.struct("size", "basket")).alias("anchor"), F.max("size").alias("size")
+        )
+    )
+    lowest = materialize(items.groupBy(*_FINGERPRINT).agg(F.min("item").alias("profile")))
+    return materialize(items.join(lowest, _FINGERPRINT).drop(*_FINGERPRINT))
 
 
 def _beyond_anchor(profiles: DataFrame, large: DataFrame, tile: int) -> DataFrame:
-    """Per profile, each ``other`` item that its large baskets hold and its anchor does not, joined in tiles."""
+    """Per profile, the bitmap of items that its large baskets hold and its anchor does not, joined in tiles."""
+    bitmaps = materialize(large.groupBy("basket", "size", _word("item")).agg(F.bit_or(_bit("item")).alias("bits")))
     tiles = F.ceil(F.col("size") / tile)
     other_baskets = (
-        latest_per_key(profiles, ["profile"], ["item"])
+        profiles.where("item = profile")
+        .drop("size")
         .join(large, "item")
         .where("basket <> anchor")
         .select("profile", "anchor", "basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
     )
-    tiled = large.select("basket", F.pmod(F.xxhash64("item"), tiles), "item").toDF("basket", "tile", "other")
-    reached = other_baskets.join(tiled, ["basket", "tile"]).select("profile", "anchor", "other").distinct()
-    return _outside_anchor(reached, large)
+    return (
+        spread_by(other_baskets, "profile")
+        .join(bitmaps.withColumn("tile", F.pmod(F.xxhash64("word"), tiles)), ["basket", "tile"])
+        .groupBy("profile", "anchor", "word")
+        .agg(F.bit_or("bits").alias("reached"))
+        .join(bitmaps.withColumnRenamed("basket", "anchor"), ["anchor", "word"], "left")
+        .select("profile", "word", F.expr("reached & ~coalesce(bits, 0)").alias("bits"))
+    )
 
 
 def _neighbour_counts(links: DataFrame, baskets: Baskets) -> DataFrame:
@@ -96,21 +115,25 @@ def _neighbour_counts(links: DataFrame, baskets: Baskets) -> DataFrame:
     if large is None:
         return links.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    profiles = materialize(_profiles(large))
+    profiles = _profiles(large)
     beyond = materialize(_beyond_anchor(profiles, large, baskets.limit))
-    through_large = profiles.join(materialize(beyond.groupBy("profile").count()), "profile", "left").select(
-        "item", (F.col("anchor_size") - 1 + F.coalesce("count", F.lit(0))).alias("neighbours")
+    beyond_counts = materialize(beyond.groupBy("profile").agg(F.sum(F.bit_count("bits")).alias("beyond")))
+    through_large = profiles.join(beyond_counts, "profile", "left").select(
+        "item", (F.col("size") - 1 + F.coalesce("beyond", F.lit(0))).alias("neighbours")
     )
     through_links_only = (
-        _outside_anchor(links.join(profiles, "item", "left"), large)
-        .join(beyond, ["profile", "other"], "left_anti")
+        links.join(profiles, "item", "left")
+        .join(large.select("basket", "item").toDF("anchor", "other"), ["anchor", "other"], "left_anti")
+        .withColumn("word", _word("other"))
+        .join(beyond, ["profile", "word"], "left")
+        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit("other")) == 0)
         .select("item", F.lit(1).alias("neighbours"))
     )
     return through_large.unionByName(through_links_only).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def centrality(baskets: Baskets, items: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The number of ``neighbours`` and the PageRank ``score`` of every ``item`` in ``items``.
+    """The number of ``neighbours`` and the PageRank ``score`` of every integer ``item`` in ``items``.
 
     ``items`` includes all that are in a basket. One without neighbours spreads its score over them all.
     """

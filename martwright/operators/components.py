@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.sources.workspace import materialize
 
+_JOINS_PER_PLAN = 8
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stays."""
@@ -34,6 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         moves.append(move)
 
-    for move in reversed(moves):
+    for done, move in enumerate(reversed(moves), start=1):
         labels = _relabel(move, "component", labels)
+        if done % _JOINS_PER_PLAN == 0:
+            labels = materialize(labels)
     return labels

@@ -5,9 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda united, frame: united.unionByName(frame, allowMissingColumns=True), frames)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles have before adaptive execution merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows that are about to multiply over all tasks. Adaptive execution would go by their size now."""
+    return rows.repartition(shuffle_partitions(rows), *keys)

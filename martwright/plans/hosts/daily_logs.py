@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import shuffle_partitions
 from martwright.plans.hosts.readings import derive_metrics
 from martwright.plans.hosts.records import RULE, format_record, parse_records
 from martwright.sources import filesystem
@@ -46,8 +47,7 @@ def _in_ranges(rows: DataFrame) -> DataFrame:
 
     The number of ranges is fixed because the cost lies in opening files, which adaptive coalescing ignores.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(ranges, "host", "captured_at")
+    return rows.repartitionByRange(shuffle_partitions(rows), "host", "captured_at")
 
 
 class DailyLogs:

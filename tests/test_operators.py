@@ -31,6 +31,7 @@ from tests.support.frames import frame
 VERSIONING = Versioning("id", "key", ("value",), "start", "end", "is_open")
 DIMENSION = "key bigint, id int, value string, start int, end int, is_open boolean"
 SNAPSHOTS = "id int, start int, value string"
+ITEMS = [-(2**63), -65, -64, -1, 2**63 - 1, *range(0, 210, 7)]
 
 
 def test_numbers_follow_the_order_across_ranges(strained):
@@ -172,12 +173,13 @@ def test_components_of_a_chain_and_a_star(spark):
 @pytest.fixture(scope="module")
 def baskets():
     draw = random.Random(3)
-    return [draw.sample(range(30), size) for size in (28, 20, 20, 12, 9, 5, *[1, 2, 3, 4] * 8)] + [[30], [31, 32]]
+    sizes = (28, 20, 20, 12, 9, 5, *[1, 2, 3, 4] * 8)
+    return [draw.sample(ITEMS[:30], size) for size in sizes] + [ITEMS[30:31], ITEMS[31:33]]
 
 
 def as_baskets(spark, baskets):
     rows = [(number, item) for number, items in enumerate(baskets) for item in (*items, items[0], None)]
-    return Baskets.of(frame(spark, "basket int, item int", rows), "basket", "item")
+    return Baskets.of(frame(spark, "basket int, item bigint", rows), "basket", "item")
 
 
 def shared_baskets(baskets):
@@ -191,22 +193,21 @@ def test_frequent_pairs_count_large_baskets_in_full(strained, baskets, min_share
 
 
 def test_centrality_counts_large_baskets_in_full(strained, baskets):
-    items = range(35)
-    weights = {item: {} for item in items}
+    weights = {item: {} for item in ITEMS}
     for (a, b), count in shared_baskets(baskets).items():
         weights[a][b] = weights[b][a] = count
-    scores = dict.fromkeys(items, 1 / len(items))
+    scores = dict.fromkeys(ITEMS, 1 / len(ITEMS))
     for _ in range(2):
-        received = dict.fromkeys(items, 0.0)
-        for item in items:
-            targets = weights[item] or dict.fromkeys(items, 1)
+        received = dict.fromkeys(ITEMS, 0.0)
+        for item in ITEMS:
+            targets = weights[item] or dict.fromkeys(ITEMS, 1)
             for other, weight in targets.items():
                 received[other] += scores[item] * weight / sum(targets.values())
-        scores = {item: 0.15 / len(items) + 0.85 * received[item] for item in items}
+        scores = {item: 0.15 / len(ITEMS) + 0.85 * received[item] for item in ITEMS}
 
-    everything = frame(strained, "item int", [(item,) for item in items])
+    everything = frame(strained, "item bigint", [(item,) for item in ITEMS])
     ranked = centrality(as_baskets(strained, baskets), everything, iterations=2, damping=0.85)
-    assert_rows(ranked, [(item, len(weights[item]), scores[item]) for item in items])
+    assert_rows(ranked, [(item, len(weights[item]), scores[item]) for item in ITEMS])
 
 
 def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
