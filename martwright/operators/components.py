@@ -16,13 +16,16 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """Label the nodes of a two-column edge list: (node, component), the component being one of its nodes.
 
     In each pass every node moves to whichever of itself and its neighbours has the lowest hash, and the
     edges follow. A constant share of the nodes is expected to vanish per pass, whatever the graph's shape,
     so a chain of n nodes takes about log n passes over ever fewer edges. Nodes that have only edges to
     themselves get no row.
+
+    The first ``ordered_passes`` passes go by the nodes' own order instead of their hashes. That closes a star
+    around its lowest node in one pass, but does little for a chain.
     """
     edges = materialize(edges.toDF("a", "b").where("a <> b").distinct())
     labels = edges.toDF("node", "component").limit(0)
@@ -30,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = F.array("a", "b")
         offers = edges.select(F.explode(ends).alias("node"), "a", "b").select("node", F.explode(ends).alias("to"))
-        priority = F.xxhash64(F.lit(len(moves)), "to")
+        priority = F.col("to") if len(moves) < ordered_passes else F.xxhash64(F.lit(len(moves)), "to")
         move = materialize(offers.groupBy("node").agg(F.min_by("to", priority).alias("component")))
         moved = _relabel(_relabel(edges, "a", move), "b", move).where("a <> b")
         edges = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -40,23 +40,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a UTF-8 file."""
+def read_small_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_small_file(spark: SparkSession, path: str, text: str) -> None:
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a UTF-8 file."""
+    return read_small_bytes(spark, path).decode()
+
+
+def create_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a file that readers see either whole or not at all. Fails if it exists."""
     file_system, final = _resolve(spark, path)
     draft = final.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):
