@@ -93,7 +93,7 @@ def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]] = T
     norm = F.sqrt(F.max(F.when(template.isNull(), product)))
     names = F.lit([name for name, _ in templates])
     return products.groupBy("passage_id").agg(
-        names[-best["place"]].alias("license"), F.round(best["product"] / norm, 6).alias("similarity")
+        F.get(names, -best["place"]).alias("license"), F.round(best["product"] / norm, 6).alias("similarity")
     )
 
 
