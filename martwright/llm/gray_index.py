@@ -65,11 +65,12 @@ def group_neighbours(fingerprints: np.ndarray, sizes: np.ndarray, targets: np.nd
     """Group the fingerprints that chains of links join, and return the position of each group's first.
 
     ``fingerprints`` holds runs of ``sizes[n]`` uint64 values. Each one of run n is looked up among the earlier ones of
-    run ``targets[n]``, or nowhere if that is -1. A node whose leaves are all in the searcher's group already is
-    skipped, so a crowd of near copies is linked without its pairs being listed.
+    run ``targets[n]``, or nowhere if that is -1. Near neighbours in the order are linked first, and a node whose
+    leaves are all in the searcher's group is skipped. So a crowd of near copies is linked without listing its pairs.
     """
     levels = build_levels(fingerprints, sizes)
-    groups = np.arange(len(fingerprints))
+    near_next = np.flatnonzero(np.bitwise_count(fingerprints[:-1] ^ fingerprints[1:]) <= distance)
+    groups = _unite(np.arange(len(fingerprints)), near_next, near_next + 1)
     sole = _sole_groups(levels, groups)
     searching = targets >= 0
     queries = expand_ranges(boundaries(sizes)[:-1][searching], sizes[searching])
