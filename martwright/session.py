@@ -67,7 +67,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Have a session split hot join keys readily. Settings that the user has made stay as they are."""
+    """Have a session split hot join keys readily. Settings that the user has made stay as they are.
+
+    :func:`build_session` does this. No job does, so call it once on a session that you make yourself.
+    """
     for name, value in _SKEW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -89,6 +92,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but with these settings, which the caller's other work therefore never sees."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster.
 

@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.session import split_skewed_joins
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a dataset, and set the session up for joins on its hot keys."""
-    split_skewed_joins(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

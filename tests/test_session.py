@@ -5,7 +5,10 @@ from threading import Barrier
 
 import pytest
 
-from martwright.session import GROUP_ROWS, in_parallel, session_settings, split_skewed_joins
+from martwright.session import GROUP_ROWS, in_parallel, own_session, session_settings, split_skewed_joins
+from martwright.sources.datasets import load_table
+from martwright.sources.workspace import materialize
+from tests.support.plans import CHECKED, checking_plans
 
 
 def test_parallel_actions_inherit_local_properties_but_do_not_share_them(spark):
@@ -39,3 +42,18 @@ def test_a_threshold_is_checked_and_restored(spark):
     with session_settings(spark, {GROUP_ROWS.setting: "1"}), pytest.raises(ValueError, match="at least 2"):
         GROUP_ROWS.value(spark)
     assert GROUP_ROWS.value(spark) == GROUP_ROWS.default
+
+
+def test_reading_a_table_and_taking_an_own_session_leave_the_settings_alone(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS.setting, "5")
+    before = session.conf.getAll
+    load_table(session, small_dir, "shop_orders")
+    own = own_session(session, {"spark.sql.caseSensitive": "true"})
+    assert session.conf.getAll == before
+    assert (GROUP_ROWS.value(own), own.conf.get("spark.sql.caseSensitive")) == (5, "true")
+
+
+def test_the_plan_check_sees_a_cross_join_inside_a_job(spark):
+    with checking_plans(), session_settings(spark, {CHECKED: "true"}), pytest.raises(AssertionError, match="not scale"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
