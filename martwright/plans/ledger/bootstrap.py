@@ -71,7 +71,7 @@ def bootstrap_ledger(ledger: Ledger, extracts: Mapping[str, DataFrame], warehous
     with the rules that they break. Rows whose id is stored already are skipped, so a rerun adds nothing.
     """
     spark = ledger.store.spark
-    catalog.create_namespace(spark, warehouse_namespace, f"{ledger.store.folder}/{warehouse_namespace}.db")
+    catalog.create_namespace(spark, warehouse_namespace, ledger.store.folder)
     with ledger.transaction() as transaction:
         for level in _PARENTS_FIRST:
             in_parallel(spark, *(partial(_load, ledger, transaction, spec, extracts.get(spec.name)) for spec in level))

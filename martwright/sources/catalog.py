@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.sources import filesystem
-from martwright.sources.datasets import as_struct, empty_table
+from martwright.sources.datasets import as_struct
+from martwright.sources.workspace import fresh_folder
 
 
 def _identifier(name: str) -> str:
@@ -24,9 +25,16 @@ def _location(spark: SparkSession, folder: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
-def create_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> None:
-    """Create a namespace if absent. ``folder`` is where its managed tables go."""
-    location = _location(spark, folder) if folder else ""
+def _home(parent: str, namespace: str) -> str:
+    return f"{parent}/{namespace}.db"
+
+
+def create_namespace(spark: SparkSession, namespace: str, parent: str | None = None) -> None:
+    """Create a namespace if absent, with a folder for its managed tables under ``parent``.
+
+    Dropping a namespace deletes its folder, so that folder is never the one that holds other data.
+    """
+    location = _location(spark, _home(parent, namespace)) if parent else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_table_name(namespace)} {location}")
 
 
@@ -48,9 +56,25 @@ def create_table(
         spark.catalog.recoverPartitions(_table_name(name))
 
 
-def table_or_empty(spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
-    """A catalog table, or an empty typed one if it does not exist. A table that cannot be read fails."""
-    return spark.table(name) if spark.catalog.tableExists(name) else empty_table(spark, schema)
+def replace_managed_table(rows: DataFrame, namespace: str, table: str, parent: str) -> DataFrame:
+    """Overwrite a managed table of a namespace that was created under ``parent``, and read the table.
+
+    A catalog that ended with its application leaves the table's folder behind, and Spark creates no managed table
+    over files. So the table is then created elsewhere and pointed at its old folder before it is overwritten.
+    """
+    spark, name, home = rows.sparkSession, f"{namespace}.{table}", _home(parent, namespace)
+    if filesystem.exists(spark, f"{home}/{table}") and not spark.catalog.tableExists(_table_name(name)):
+        described = dict(spark.sql(f"DESCRIBE NAMESPACE {_table_name(namespace)}").collect())
+        if described["Location"] == filesystem.qualified(spark, home):
+            move = f"ALTER NAMESPACE {_table_name(namespace)} SET "
+            spark.sql(move + _location(spark, fresh_folder(spark, "namespace")))
+            try:
+                create_table(spark, name, rows.schema)
+            finally:
+                spark.sql(move + _location(spark, home))
+            spark.sql(f"ALTER TABLE {_table_name(name)} SET {_location(spark, f'{home}/{table}')}")
+    rows.write.saveAsTable(_table_name(name), format="parquet", mode="overwrite")
+    return spark.table(_table_name(name))
 
 
 def replace_external_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
@@ -61,16 +85,30 @@ def replace_external_table(rows: DataFrame, name: str, folder: str) -> DataFrame
     return spark.table(_table_name(name))
 
 
+def _view_over(spark: SparkSession, schema: StructType, folders: Sequence[str], key: Sequence[str]) -> str:
+    columns = ", ".join(map(_identifier, schema.names))
+    paths = (_identifier(filesystem.qualified(spark, folder)) for folder in folders)
+    scans = [f"SELECT {columns}, {number} AS _folder FROM parquet.{path}" for number, path in enumerate(paths)]
+    query = f"SELECT {columns} FROM ({' UNION ALL '.join(scans)})"
+    if not key:
+        return query
+    keys = ", ".join(map(_identifier, key))
+    changed = f"SELECT {keys}, max(_folder) AS _latest FROM ({' UNION ALL '.join(scans[1:])}) GROUP BY {keys}"
+    return f"{query} LEFT JOIN ({changed}) USING ({keys}) WHERE _folder = coalesce(_latest, 0)"
+
+
 def point_table_at(
     spark: SparkSession,
     name: str,
     schema: StructType,
     folders: Sequence[str],
     partition_by: Sequence[str] = (),
+    key: Sequence[str] = (),
 ) -> None:
     """Make ``name`` read Parquet folders: one as an external table, several as a view over them all.
 
-    Only catalog entries change. A managed table of that name is refused, since dropping it deletes its data.
+    Given a ``key``, the view shows each key's rows from the last folder that has any. Only catalog entries
+    change. A managed table of that name is refused, since dropping it deletes its data.
     """
     table = _table_name(name)
     existing = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
@@ -87,9 +125,7 @@ def point_table_at(
         spark.sql(f"DROP TABLE {table}")
 
     if len(folders) > 1:
-        paths = (_identifier(filesystem.qualified(spark, folder)) for folder in folders)
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in paths)
-        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {scans}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_view_over(spark, schema, folders, key)}")
         return
     if existing == "VIEW":
         spark.sql(f"DROP VIEW {table}")

@@ -23,17 +23,20 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, mode="overwrite", emptyValue="", lineSep="\n", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files with declared column types, or with inferred ones at the cost of a second pass.
 
-    A header that disagrees with the schema, or a value that does not fit its type, fails the read.
+    A header that disagrees with the schema, or a value that does not fit its type, fails the read. If no field
+    holds a line break, turn ``multi_line`` off, so that many tasks share a large file.
     """
     return spark.read.csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=multi_line,
         mode="FAILFAST",
         **_DIALECT,
     )

@@ -34,6 +34,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, hadoop_path = _resolve(spark, path)

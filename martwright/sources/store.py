@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import time
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -59,6 +59,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is an error, unless ``or_empty`` gives its schema."""
         if name not in self:
@@ -67,32 +70,44 @@ class Snapshot:
             return empty_table(self.spark, or_empty)
         return self._visible_rows(name, self._tables[name].writes)
 
+    def read_part(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that a filter keeps. It runs before upserts are resolved, so no upsert may change its columns."""
+        return self._visible_rows(name, self._tables[name].writes, narrow)
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table now. Its other folders are earlier states or failed writes."""
         return [self._path(name, write) for write in self._tables[name].writes]
 
+    def unused_folders(self) -> list[str]:
+        """The earlier states and failed writes of all tables. Expire them once no job or reader is at work."""
+        used = {folder for name in self._tables for folder in self.folders(name)}
+        found = filesystem.matching(self.spark, f"{self._folder}/*/{_WRITE_ID}=[1-9]*")
+        return [folder for folder in found if folder not in used]
+
     def register(self, namespace: str, *names: str) -> None:
-        """Create the namespace if absent and point catalog entries at these tables."""
+        """Create the namespace if absent and point catalog entries at these tables, or at all. No row is read."""
         catalog.create_namespace(self.spark, namespace, self._folder)
-        for name in names:
+        for name in names or self._tables:
             table = self._tables[name]
-            if table.key and len(table.writes) > 1:
-                raise ValueError(f"compact {name} first: the catalog cannot apply its upserts")
             # A partitioned write of no rows leaves no file, and a view could not tell that folder's columns.
             folders = [each for each in self.folders(name) if filesystem.any_match(self.spark, f"{each}/[^_.]*")]
             if not folders:
                 folders = [self._path(name, 0)]
                 filesystem.make_folder(self.spark, folders[0])
-            catalog.point_table_at(self.spark, f"{namespace}.{name}", table.struct, folders, table.partition_by)
+            entry = f"{namespace}.{name}"
+            catalog.point_table_at(self.spark, entry, table.struct, folders, table.partition_by, table.key)
 
     def _path(self, name: str, write: int) -> str:
         return f"{self._folder}/{name}/{_WRITE_ID}={write}"
 
-    def _visible_rows(self, name: str, writes: Sequence[int]) -> DataFrame:
-        table, rows = self._tables[name], self._scan(name, writes)
+    def _visible_rows(
+        self, name: str, writes: Sequence[int], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        table, rows = self._tables[name], narrow(self._scan(name, writes))
         if table.key and len(writes) > 1:
             # Only the keys of the later writes are aggregated. While those are few, no row is shuffled.
-            changed = self._scan(name, writes[1:]).groupBy(*table.key).agg(F.max(_WRITE_ID).alias("_latest"))
+            later = narrow(self._scan(name, writes[1:]))
+            changed = later.groupBy(*table.key).agg(F.max(_WRITE_ID).alias("_latest"))
             rows = rows.join(changed, table.key, "left").where(F.col(_WRITE_ID) == F.coalesce("_latest", _WRITE_ID))
         return rows.select(*table.struct.names)
 
@@ -119,12 +134,12 @@ class Transaction(Snapshot):
         return self._visible_rows(name, [write])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows without touching the stored ones."""
+        """Add rows without touching the stored ones. In a table that is also upserted, their keys must be new."""
         return self._add(name, rows, partition_by, key=())
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows, one per non-null key, in place of stored rows with those keys. Only they are written."""
-        return self._add(name, rows, (), key)
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows in place of all stored rows with their keys, which must not be null. Only they are written."""
+        return self._add(name, rows, partition_by, key)
 
     def accumulate(
         self, name: str, rows: DataFrame, key: Sequence[str], *combine: Column, rising: str | None = None
@@ -146,7 +161,7 @@ class Transaction(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder."""
         self._merge_last(name, len(self._tables[name].writes))
-        self._tables[name].changes = 0
+        self._tables[name].changes, self._tables[name].key = 0, []
 
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], key: Sequence[str]) -> DataFrame:
         if name not in self:
@@ -155,12 +170,12 @@ class Transaction(Snapshot):
         stored_types = {field.name: field.dataType.simpleString() for field in table.struct}
         if dict(rows.dtypes) != stored_types or list(partition_by) != table.partition_by:
             raise ValueError(f"the new rows do not have the columns and partitions of {name}")
-        if len(table.writes) > 1 and list(key) != table.key:
+        if len(table.writes) > 1 and key and table.key and list(key) != table.key:
             raise ValueError(f"compact {name} before changing it by another key")
 
         write = self._write(name, rows.select(*table.struct.names), partition_by)
         table.writes.append(write)
-        table.key = list(key)
+        table.key = list(key) or table.key
         table.changes += 1
         merged = MERGE_EVERY
         while table.changes % merged == 0:
