@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.plans.reviews.feeds import BUSINESS, REVIEW, set_aside
-from martwright.sources.json_lines import TEXT, parse_lines
+from martwright.sources.json_lines import STRICT_OPTIONS, STRING_BODY, TEXT, outline, parse_lines
 from martwright.sources.workspace import materialize
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-# Matches every string of a valid JSON text, and captures its content only if it is a field name.
-_STRING = rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"'
+# Captures field names and the quotes of other strings. What it matches besides does not bear on a line's shape.
+_CONTENT = rf'("{STRING_BODY}"\s*+:)|("){STRING_BODY}(")|[\d\s-]++'
+# In a shape: a field name with the first sign of its value, any other string, or a bracket.
+_TOKEN = rf'"{STRING_BODY}"(?:\s*+:(?:""|[\[{{tfn.eE])?)?|[\[\]{{}}]'
+# The signs that end a field's token. A whole number has left none, so its token ends with the colon.
+_SIGNS = {"string": '"', "struct": "{", "array": "[", "boolean": "tf", "bigint": ":", "double": ".eE"}
 
 
 def _tagged(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("feed"), "*") for name, rows in feeds.items())
 
 
-def _outlines(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The object lines with their string values emptied, after which a value's text tells its type."""
-    lines = parse_lines(_tagged(feeds), {}).where("is_object")
-    return lines.withColumn("outline", F.regexp_replace(TEXT, _STRING, '"$1"'))
+def _objects(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    return parse_lines(_tagged(feeds), {}).where("is_object")
 
 
-def _with_entries(outlines: DataFrame) -> DataFrame:
-    """Add an outline's fields as ``entries`` of key and value. Of a repeated name, the last counts."""
-    parsed = outlines.withColumn("entries", F.map_entries(F.from_json("outline", "map<string,string>")))
+def _with_entries(objects: DataFrame) -> DataFrame:
+    """Add the fields of each line's outline as ``entries`` of key and value. Of a repeated name, the last counts."""
+    fields = F.from_json(outline(F.col(TEXT)), "map<string,string>", STRICT_OPTIONS)
+    parsed = objects.withColumn("entries", F.map_entries(fields))
     entries = F.col("entries")
     names = entries["key"]
 
@@ -59,32 +61,57 @@ def _common_type(data_type: str) -> Column:
     return F.when(lowest.eqNullSafe(highest), lowest).when(all_numbers, "double").otherwise("string")
 
 
-def schema_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Every dotted field path of each feed with the type of its values, descending one level per pass."""
-    level = _outlines(feeds).select("feed", F.lit(None).cast("string").alias("field_path"), "outline")
-    levels = []
-    while True:
-        # A plain ``inline`` would make Spark filter for non-empty entries first, and parse again to do so.
-        fields = _with_entries(level).select("feed", "field_path", F.inline_outer("entries")).dropna(subset="key")
-        value = F.col("value")
-        described = fields.select(
-            "feed",
-            F.concat_ws(".", "field_path", "key").alias("field_path"),
-            _data_type(value).alias("data_type"),
-            F.when(value.startswith("{"), value).alias("outline"),
+def _fields_of(shape: Column) -> Column:
+    """The ``path`` and ``data_type`` of every field outside arrays, from one walk over a shape's tokens.
+
+    The walk keeps a stack of the open objects' names, with a null for an array and for whatever lies in one.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        stack, found, sign = state["stack"], state["found"], token["sign"]
+        name = F.when(F.size(F.array_compact(stack)) == F.size(stack), token["name"])
+        path = F.concat(stack, F.array(name))
+        data_type = F.coalesce(*(F.when(sign.isin(*signs), kind) for kind, signs in _SIGNS.items()))
+        # Of a repeated name, the last value counts.
+        others = F.filter(found, lambda field: F.slice(field["path"], 1, F.size(path)) != path)
+        earlier = F.when(F.array_contains(found["path"], path), others).otherwise(found)
+        field = F.struct(path.alias("path"), data_type.alias("data_type"))
+        return F.struct(
+            F.when(sign.isin("{", "["), F.concat(stack, F.array(F.when(sign == "{", name))))
+            .when(sign.isin("}", "]"), F.slice(stack, 1, F.size(stack) - 1))
+            .otherwise(stack)
+            .alias("stack"),
+            F.when(name.isNotNull(), F.concat(earlier, F.array(field))).otherwise(found).alias("found"),
         )
-        found = materialize(described.distinct())
-        types = found.groupBy("feed", "field_path").agg(_common_type("data_type").alias("data_type"))
-        levels.append(types)
-        nested = found.where(F.col("outline").isNotNull())
-        if nested.isEmpty():
-            break
-        level = nested.join(types.where("data_type = 'struct'"), ["feed", "field_path"], "left_semi")
 
+    def described(token: Column) -> Column:
+        quoted = F.concat(F.lit("["), F.regexp_extract(token, f'\\A"{STRING_BODY}"', 0), F.lit("]"))
+        name = F.get(F.from_json(quoted, "array<string>"), 0)
+        return F.struct(name.alias("name"), F.substring(token, -1, 1).alias("sign"))
+
+    inside = F.substr(shape, F.lit(2), F.length(shape) - 2)
+    tokens = F.transform(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), described)
+    state_type = "struct<stack: array<string>, found: array<struct<path: array<string>, data_type: string>>>"
+    return F.aggregate(tokens, F.struct(F.array(), F.array()).cast(state_type), step)["found"]
+
+
+def schema_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Every dotted field path of each feed with the type of its values.
+
+    Lines are reduced to their shapes, and each different shape is walked once, so depth costs no further pass.
+    """
+    shapes = _objects(feeds).select("feed", F.regexp_replace(TEXT, _CONTENT, "$1$2$3").alias("shape")).distinct()
+    # A plain ``inline`` would make Spark filter for shapes with fields first, and walk them again to do so.
+    fields = shapes.select("feed", F.inline_outer(_fields_of(F.col("shape")))).dropna(subset="path")
+    types = materialize(fields.groupBy("feed", "path").agg(_common_type("data_type").alias("data_type")))
+
+    above = F.transform("path", lambda _, depth: F.slice("path", 1, depth))
+    leaves = types.where("data_type <> 'struct'").select("feed", F.col("path").alias("above"))
+    hidden = types.select("feed", "path", F.explode(above).alias("above")).join(leaves, ["feed", "above"])
     # A name that contains a dot can meet a nested path of another level.
     return (
-        union_all(levels)
-        .groupBy("feed", "field_path")
+        types.join(hidden, ["feed", "path"], "left_anti")
+        .groupBy("feed", F.array_join("path", ".").alias("field_path"))
         .agg(F.coalesce(_common_type("data_type"), F.lit("string")).alias("data_type"))
     )
 
@@ -98,7 +125,7 @@ def schema_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .otherwise(F.coalesce(data_type, F.lit("null")))
     )
     delivery = ["feed", "delivered_on"]
-    fields = _with_entries(_outlines(feeds)).select(*delivery, F.posexplode_outer("entries").alias("index", "entry"))
+    fields = _with_entries(_objects(feeds)).select(*delivery, F.posexplode_outer("entries").alias("index", "entry"))
     # Counting each line at its first field gives the lines per delivery without parsing them again.
     counts = materialize(
         fields.groupBy(*delivery, F.col("entry.key").alias("field_name"), json_kind.alias("json_kind")).agg(

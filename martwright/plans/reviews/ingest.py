@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from martwright.operators.frames import union_all
 from martwright.plans.reviews.feeds import BUSINESS, REVIEW, Feed, set_aside, usable
-from martwright.session import in_parallel, session_settings
+from martwright.session import in_parallel, own_session
 from martwright.sources import catalog
 from martwright.sources.json_lines import (
     ALL_FIELDS_SETTINGS,
@@ -19,8 +22,9 @@ from martwright.sources.json_lines import (
     TEXT,
     infer_schema,
     is_blank,
-    parse_lines,
+    json_text,
     read_lines,
+    with_object,
 )
 from martwright.sources.workspace import cached, materialize
 
@@ -46,14 +50,23 @@ def load_declared(spark: SparkSession, feed: Feed, source: str, target: str, nam
 
 
 def _read_all_fields(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line that is not blank, with every field of the files, nested ones as nested values."""
-    lines = parse_lines(read_lines(spark, path).where(~is_blank(F.col(TEXT))), {})
-    schema = infer_schema(lines.where("is_object"))
-    text, is_object = F.col(TEXT), F.col("is_object")
-    return lines.select(
-        F.inline(F.array(F.from_json(F.when(is_object, text), schema, STRICT_OPTIONS))),
-        F.when(~is_object, text).alias(MALFORMED),
-    )
+    """One row per line that is not blank, with every field of the files, nested ones as nested values.
+
+    A ``business_id`` that only a double could hold stays text, since doubles would merge different ids.
+    """
+    lines = read_lines(spark, path).where(~is_blank(F.col(TEXT)))
+    schema = infer_schema(lines)
+    texts = [
+        field.name
+        for field in schema
+        if field.dataType == StringType() or (field.name, field.dataType) == ("business_id", DoubleType())
+    ]
+    text, found = F.col(TEXT), F.col("found")
+    others = StructType([field for field in schema if field.name not in texts])
+    typed = F.explode(F.array(F.from_json(F.when(found.isNotNull(), text), others, STRICT_OPTIONS)))
+    values = (json_text(found[name]) if name in texts else F.col("typed")[name] for name in schema.names)
+    parsed = with_object(lines, texts, "found").withColumn("typed", typed)
+    return parsed.select(*values, F.when(found.isNull(), text)).toDF(*schema.names, MALFORMED)
 
 
 def describe_schema(rows: DataFrame) -> list[tuple[str, str, bool]]:
@@ -78,8 +91,8 @@ def _ingest_feed(spark: SparkSession, raw: str, processed: str, namespace: str,
     folder, name = f"{processed}/{feed}", f"{namespace}.raw_{feed}"
     rows.write.parquet(folder, mode="overwrite")
     # Filling the table from the folder parses the JSON once and gives both the same rows.
-    spark.read.schema(rows.schema).parquet(folder).write.saveAsTable(name, format="parquet", mode="overwrite")
-    table = spark.table(name)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    table = catalog.replace_managed_table(stored, namespace, f"raw_{feed}", processed)
     log.info("%s has the columns %s", name, describe_schema(table))
     log.info("%s begins with %s", name, table.take(_PREVIEW_ROWS))
     return _load_report(feed, table)
@@ -97,8 +110,11 @@ def ingest_raw_feeds(
     Each feed replaces the managed table ``<namespace>.raw_<feed>`` and the Parquet folder
     ``<processed_folder>/<feed>``. Its schema and five sample rows go to the log.
     """
-    catalog.create_namespace(spark, namespace, f"{processed_folder}/{namespace}.db")
-    with session_settings(spark, ALL_FIELDS_SETTINGS):
-        ingest = partial(_ingest_feed, spark, raw_folder, processed_folder, namespace)
-        reports = in_parallel(spark, *(partial(ingest, feed) for feed in feeds))
-        return materialize(union_all(reports))
+    catalog.create_namespace(spark, namespace, processed_folder)
+    ingest = partial(_ingest_feed, own_session(spark, ALL_FIELDS_SETTINGS), raw_folder, processed_folder, namespace)
+    reports = in_parallel(spark, *(partial(ingest, feed) for feed in feeds))
+    for feed in feeds:
+        # The caller's session may be unable to read names that differ only in case. It then has nothing to refresh.
+        with suppress(AnalysisException):
+            spark.catalog.refreshTable(f"{namespace}.raw_{feed}")
+    return materialize(union_all(reports), reader=spark)

@@ -1,19 +1,25 @@
 """JSON-lines feeds: files of raw lines, and strict parsing of those lines against a declared schema.
 
 Spark's own JSON reader is too lenient to tell good lines from bad. It accepts trailing text and single
-quotes, turns a top-level array into several rows, and reports a mistyped field like a cut-off line.
+quotes, turns a top-level array into several rows, reports a mistyped field like a cut-off line, and rewrites
+numbers that it reads as text.
+
+So a line is parsed as the first element of an array whose second element is a random mark. Only a line that is
+exactly one JSON value leaves the mark in that place: more values push it back, and a line that closes the array
+leaves it outside.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     FractionalType,
     NullType,
@@ -24,12 +30,28 @@ from pyspark.sql.types import (
 )
 
 from martwright.functions.dates import strict_utc_time
+from martwright.sources.workspace import fresh_name
 
 TEXT = "json_text"
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 # In JSON, names that differ only in case are different fields, and an object may repeat a name.
 ALL_FIELDS_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Every string, with its content captured only if it is a field name.
+_STRING = rf'"(?:({STRING_BODY})(?="\s*+:)|{STRING_BODY})"'
+# All from the last match up to the next number, true or false that is a value, and that value.
+_UP_TO_LITERAL = (
+    rf'\G((?:[^"\dtf-]++|"{STRING_BODY}")*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false)(?!\s*+:)"
+)
+_MARK = fresh_name("mark")
+
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Replace a folder with text files that hold one ``json_text`` per line."""
@@ -48,30 +70,51 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A[ \t]*\z")
 
 
-def with_object(lines: DataFrame, fields: StructType, name: str) -> DataFrame:
-    """Add each line as a struct of string or variant ``fields``; null unless the line is one JSON object.
+def outline(text: Column) -> Column:
+    """Valid JSON with its string values emptied, after which a value's text tells its type."""
+    return F.regexp_replace(text, _STRING, '"$1"')
+
+
+def with_object(lines: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    """Add each line as a struct of the named fields, for :func:`json_text`; null unless it is one JSON object.
 
-    Those two types take any JSON value, so every error is one of syntax. The line is parsed inside an
-    envelope, which makes the parser read it to its very end.
+    Every field is read as text, which any JSON value can be, so every error is one of syntax. Numbers, true and
+    false are put in quotes behind the mark first. That keeps their spelling and tells them from strings.
     """
-    envelope = StructType().add("values", ArrayType(fields)).add("closed", "boolean").add("error", "string")
-    text = F.concat(F.lit('{"values":['), F.col(TEXT), F.lit('],"closed":true}'))
-    parsed = F.from_json(text, envelope, {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"})
+    members = ArrayType(StructType([StructField(field, StringType()) for field in (*fields, _MARK)]))
+    line = F.regexp_replace(TEXT, _UP_TO_LITERAL, f'$1"{_MARK}$2"') if fields else F.col(TEXT)
+    parsed = F.from_json(
+        F.concat(F.lit(f'{{"{_MARK}":['), line, F.lit(f',{{"{_MARK}":""}}]}}')),
+        StructType().add(_MARK, members).add("error", "string"),
+        {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"},
+    )
     # Filters are not pushed through a generator. Through a projection they are, and each would parse again.
     lines = lines.withColumn(name, F.explode(F.array(parsed)))
-    found = F.col(name)
-    is_object = found["error"].isNull() & found["closed"] & (F.size(found["values"]) == 1)
-    return lines.withColumn(name, F.when(is_object, F.get(found["values"], 0)))
+    elements = F.col(name)[_MARK]
+    is_object = F.col(name)["error"].isNull() & F.get(elements, 1)[_MARK].isNotNull()
+    return lines.withColumn(name, F.when(is_object, F.get(elements, 0)))
+
+
+def _literal(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+
+
+def json_text(value: Column) -> Column:
+    """A field from :func:`with_object`: a decoded string, or any other value as JSON with its numbers as written."""
+    nested = F.when(value.contains(_MARK), F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1"))
+    return F.coalesce(_literal(value), nested, value)
 
 
-def _typed(value: Column, data_type: str) -> Column:
+def _typed(value: Column, name: str, data_type: str) -> Column:
     if data_type == "string":
-        return value
+        return json_text(value)
     if data_type == "timestamp":
         return strict_utc_time(value)
-    kinds = {"double": "BIGINT|DECIMAL|DOUBLE", "int": "BIGINT", "bigint": "BIGINT", "text": "STRING"}
-    target = "string" if data_type == "text" else data_type
-    return F.when(F.schema_of_variant(value).rlike(f"^({kinds[data_type]})"), value.try_cast(target))
+    if data_type != "text":
+        return _literal(value).try_cast(data_type)
+    emptied = F.from_json(outline(F.col(TEXT)), StructType().add(name, "string"), STRICT_OPTIONS)[name]
+    is_string = F.when(F.substring(value, 1, 1).isin("{", "["), emptied == "").otherwise(~value.startswith(_MARK))
+    return F.when(is_string, value)
 
 
 def parse_lines(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -84,14 +127,11 @@ def parse_lines(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     - ``double``, ``int``, ``bigint``: a JSON number of that kind; a number in quotes is none
     - ``timestamp``: a string that is exactly a real ``yyyy-MM-dd HH:mm:ss``, in UTC
     """
-    fields = StructType()
-    for name, data_type in declared.items():
-        fields.add(name, StringType() if data_type in ("string", "timestamp") else VariantType())
     found = F.col("_object")
-    return with_object(lines, fields, "_object").select(
+    return with_object(lines, list(declared), "_object").select(
         *lines.columns,
         found.isNotNull().alias("is_object"),
-        *(_typed(found[name], data_type).alias(name) for name, data_type in declared.items()),
+        *(_typed(found[name], name, data_type).alias(name) for name, data_type in declared.items()),
     )
 
 
@@ -101,17 +141,22 @@ def _storable(data_type: DataType) -> DataType:
         return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
         return ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, DecimalType) and data_type.scale == 0:
+        return data_type
     if isinstance(data_type, FractionalType):
         return DoubleType()
     return StringType() if isinstance(data_type, (StructType, VariantType, NullType)) else data_type
 
 
-def infer_schema(objects: DataFrame) -> StructType:
-    """The schema that holds every field of lines that are JSON objects, found in one pass.
+def infer_schema(lines: DataFrame) -> StructType:
+    """The schema that holds every field of the lines that are one JSON object, found by parsing each line once.
 
     Run it, and whatever uses the schema, under ``ALL_FIELDS_SETTINGS``.
     """
-    (merged,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json(TEXT))).first()
+    opened = lines.where(F.col(TEXT).rlike(r"\A\s*\{"))
+    parsed = opened.select(F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), TEXT, F.lit(f',"{_MARK}"]'))))))
+    objects = parsed.where(F.try_variant_get("col", "$[1]", "string") == _MARK)
+    (merged,) = objects.agg(F.schema_of_variant_agg(F.variant_get("col", "$[0]", "variant"))).first()
     # Spark writes a struct as OBJECT here. A name in backticks may hold that word too, and stays as it is.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
     schema = _storable(DataType.fromDDL(ddl))

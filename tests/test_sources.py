@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from martwright.session import in_parallel
+from martwright.session import in_parallel, session_settings
 from martwright.sources import catalog, workspace
 from martwright.sources import store as store_module
 from martwright.sources.csv_files import read_csv, write_csv
@@ -48,6 +50,7 @@ def test_only_a_single_strict_json_object_counts(spark, tmp_path):
     # These lines are broken on purpose.
     bad = ["", "null", "3", "[]", '[{"a":"x"}]', '{"a":"x"} tail', '{"a":"x"}}', '{"a":"x"}]', "{},{}", "{}{}"]
     bad += ["{'a':'x'}", '{"a":"x",}', '{"z":NaN}', '{"a":"\\q,"b":1}', '{"z":"\\q"}', '{"a":"x\ty"}', '{"z":01}']
+    bad += ['{"a":"x"}],"z":[1', '{"a":"x"}],"closed":true} junk', '],"values":[{}', "{}]}", "{1:2}", "{true:2}"]
     good = ["{}", ' {"a":"x"}\r', '{"a":\n"x"}', '{"error":1,"values":2}', '{"z":{"k":1,"k":2}}']
     write_lines(frame(spark, "json_text string", [(line,) for line in bad + good]), str(tmp_path / "lines"))
     parsed = parse_lines(read_lines(spark, str(tmp_path / "lines")), {"a": "string"})
@@ -61,12 +64,58 @@ def test_a_mistyped_json_field_leaves_the_others(spark):
         '{"d":"4","i":"3","t":5,"w":5,"s":{"k": [1]}}': ('{"k":[1]}', None, None, None, None),
         '{"d":"NaN","i":3.0,"s":true,"S":"other"}': ("true", None, None, None, None),
         '{"d":1e2,"i":2147483648,"s":"first","s":"last"}': ("last", None, 100.0, None, None),
+        '{"s":"kept","d":{"a":1,"a":2},"t":{"a":1,"a":2}}': ("kept", None, None, None, None),
+        '{"s":1.50,"t":"{not an object}","d":true}': ("1.50", "{not an object}", None, None, None),
+        '{"s":[1e2, -0, false],"t":"true","i":1e2}': ("[1e2,-0,false]", "true", None, None, None),
     }
     lines = frame(spark, "json_text string", [(line,) for line in cases])
     parsed = parse_lines(lines, {"s": "string", "t": "text", "d": "double", "i": "int", "w": "timestamp"})
     assert_rows(parsed, [(line, True, *values) for line, values in cases.items()])
 
 
+def test_mangled_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    class Number(str):
+        """A number as it was written."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def strictly(line):
+        try:
+            found = json.loads(line, parse_int=Number, parse_float=Number, parse_constant=refuse)
+        except ValueError:
+            found = None
+        value = found.get("a") if isinstance(found, dict) else None
+        number, text = float(value) if isinstance(value, Number) else None, value if type(value) is str else None
+        return line, isinstance(found, dict), value if isinstance(value, str) else None, number, text
+
+    rng = random.Random(11)
+    values = ["1.50", "-0", "1E+2", "9" * 1100, '"7"', '"\\"}]"', '"[x"', "true", "null", "[{} ]", '{"a":1,"a":[]}']
+    scraps = [*'{}[]",:\\ \t-+.e07', "}]", "],", '"a":', "NaN", "null", "\\u00e9", "/**/", "\xa0", "\N{BOM}", "\0"]
+
+    def mangled():
+        line = "{" + ", ".join(f'"{rng.choice("ab")}": {rng.choice(values)}' for _ in range(rng.randrange(4))) + "}"
+        for _ in range(rng.randrange(3)):
+            at = rng.choice([0, len(line), rng.randint(0, len(line))])
+            line = line[:at] + rng.choice(["", *scraps]) + line[at + rng.randrange(2) :]
+        return line
+
+    texts = sorted({mangled() for _ in range(20_000)})
+    lines = frame(spark, "json_text string", [(text,) for text in texts])
+    for kind in ("string", "double", "text"):
+        lines = parse_lines(lines.drop("is_object"), {"a": kind}).withColumnRenamed("a", kind)
+    plain = F.when(F.coalesce(F.col("double").cast("string"), "text").isNotNull(), F.col("string"))
+    assert_rows(lines.select("json_text", "is_object", plain, "double", "text"), map(strictly, texts))
+
+
+def test_a_csv_file_without_line_breaks_in_fields_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,value\n" + "".join(f'{number},"a,""b"\n' for number in range(500)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_csv(spark, str(tmp_path), PAIRS, multi_line=False)
+        assert rows.select(F.spark_partition_id(), "value").distinct().count() > 3
+        assert_rows(rows, [(number, 'a,"b') for number in range(500)])
+
+
 def test_a_failed_write_publishes_nothing(spark, store):
     with store.transaction() as transaction:
         transaction.replace("first", frame(spark, PAIRS, [(1, "old")]))
@@ -86,6 +135,7 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, store):
         transaction.replace("numbers", transaction.read("numbers").withColumn("id", F.col("id") + 10))
     assert_rows(before, [(0,), (1,)])
     assert_rows(store.read("numbers"), [(10,), (11,)])
+    assert_rows(spark.read.parquet(*store.snapshot().unused_folders()), [(0,), (1,)])
 
 
 def test_the_second_of_two_concurrent_writers_fails(store):
@@ -103,7 +153,7 @@ def test_the_latest_of_many_commits_is_found(store):
             transaction.progress["count"] = number + 1
 
 
-def test_upserts_hold_while_their_folders_are_merged(spark, store):
+def test_upserts_hold_in_the_store_and_the_catalog_while_their_folders_are_merged(spark, store, namespace):
     expected = {}
     with mock.patch.object(store_module, "MERGE_EVERY", 2):
         for step in range(6):
@@ -111,7 +161,9 @@ def test_upserts_hold_while_their_folders_are_merged(spark, store):
             expected.update(changes)
             with store.transaction() as transaction:
                 transaction.upsert("table", frame(spark, PAIRS, list(changes.items())), ["id"])
+            store.snapshot().register(namespace)
             assert_rows(store.read("table"), expected.items())
+            assert_rows(spark.table(f"{namespace}.table"), expected.items())
             assert len(store.snapshot().folders("table")) == 1 + step.bit_count()
 
 
@@ -152,16 +204,24 @@ def test_the_catalog_follows_a_table_through_its_changes(spark, store, namespace
         assert spark.catalog.getTable(f"{namespace}.things").tableType == kind
 
 
+def test_dropping_a_namespace_loses_no_stored_row(spark, store, namespace):
+    with store.transaction() as transaction:
+        transaction.replace("things", spark.range(1))
+    store.snapshot().register(namespace)
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    store.snapshot().register(namespace)
+    assert_rows(spark.table(f"{namespace}.things"), [(0,)])
+
+
 def test_a_managed_table_is_created_once_and_never_dropped(spark, tmp_path, namespace):
     name = f"{namespace}.things"
     catalog.create_namespace(spark, namespace, str(tmp_path / "it's here"))
-    assert catalog.table_or_empty(spark, name, PAIRS).count() == 0
     catalog.create_table(spark, name, PAIRS)
     frame(spark, PAIRS, [(1, "a")]).write.insertInto(name)
     catalog.create_table(spark, name, PAIRS)
     with pytest.raises(ValueError, match="not an external table"):
         catalog.replace_external_table(spark.range(1), name, str(tmp_path / "other"))
-    assert_rows(catalog.table_or_empty(spark, name, PAIRS), [(1, "a")])
+    assert_rows(spark.table(name), [(1, "a")])
 
 
 @pytest.mark.parametrize("ids", [[], [5, 5], [None, -(2**62), 0, 0, 1, 2**62]])
