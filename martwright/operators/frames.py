@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,3 +22,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that are about to multiply over all tasks. Adaptive execution would go by their size now."""
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def column_summary(rows: DataFrame) -> DataFrame:
+    """A row per column with its name, its type, the table's rows and the column's nulls, from one pass."""
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(rows[name].isNull()).alias("null_count"),
+        )
+        for name, data_type in rows.dtypes
+    )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

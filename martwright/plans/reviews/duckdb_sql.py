@@ -89,6 +89,37 @@ SELECT d.delivered_on,
        (SELECT count(review_id) FROM matched WHERE counts_from <= d.delivered_on) AS mart_reviews
 FROM (SELECT DISTINCT delivered_on FROM all_lines) d"""
 
+REVIEW_MART_DAILY_FILES = f"""
+WITH {_DIMENSION}
+SELECT d.delivered_on, business_id, business_key, avg(stars) AS avg_rating, count(review_id) AS review_count
+FROM reviews r JOIN dimension USING (business_id)
+JOIN (SELECT DISTINCT delivered_on FROM all_lines) d
+  ON d.delivered_on >= greatest(r.delivered_on, valid_from) AND d.delivered_on < coalesce(valid_to, 'infinity')
+GROUP BY ALL"""
+
+# Each published table, with the rows and the columns that it should have.
+_PUBLISHED = {
+    "business_raw": (
+        "businesses",
+        "business_id string, name string, city string, state string, stars double, review_count int",
+    ),
+    "review_raw": ("review_objects", "review_id string, business_id string, stars double, date timestamp"),
+    "dim_business": (
+        "dimension",
+        "business_key bigint, business_id string, name string, city string, valid_from timestamp, "
+        "valid_to timestamp, is_active boolean",
+    ),
+    "rating_mart": ("mart", "business_id string, business_key bigint, avg_rating double, review_count bigint"),
+}
+
+STORED_TABLES_REGISTER = f"WITH {_DIMENSION}, mart AS ({REVIEW_MART_BUILD})" + "\nUNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,
+           count(*) - count({column}) AS null_count FROM {rows}"""
+    for table, (rows, columns) in _PUBLISHED.items()
+    for column, data_type in map(str.split, columns.split(","))
+)
+
 REVIEW_UPSERT = f"""
 WITH {_FEEDS}
 SELECT review_id, business_id, stars, date AS reviewed_at,

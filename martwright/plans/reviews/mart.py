@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import or_zero
 from martwright.plans.reviews.business_history import DIMENSION, MERGE_STEP, merge_deliveries
-from martwright.plans.reviews.feeds import BUSINESS, LINES_SCHEMA, REVIEW, Feed, objects, set_aside
+from martwright.plans.reviews.feeds import BUSINESS, LINES_SCHEMA, REVIEW, Feed, objects, read_delivery, set_aside
 from martwright.plans.reviews.ratings import TOTALS, add_to_totals, rating_mart, rating_totals
 from martwright.session import in_parallel
 from martwright.sources import filesystem
@@ -18,11 +19,12 @@ from martwright.sources.deliveries import delivery_days, mark_finished, unfinish
 from martwright.sources.store import TableStore, Transaction
 from martwright.sources.workspace import cached
 
-MART = "business_ratings"
+MART = "rating_mart"
+MART_SCHEMA = "business_id string, business_key bigint, avg_rating double, review_count bigint"
 RUN_LOG = "delivery_runs"
 RUN_STEP = "finished_runs"
 
-_PUBLISHED = ("business_raw", "review_raw", DIMENSION, MART)
+PUBLISHED = ("business_raw", "review_raw", DIMENSION, MART)
 _RUN_LOG_SCHEMA = (
     "delivered_on date, business_lines bigint, review_lines bigint, active_businesses bigint, "
     "versions bigint, mart_rows bigint, mart_reviews bigint"
@@ -54,14 +56,18 @@ def build_mart(business_lines: DataFrame, review_lines: DataFrame, store: TableS
         def load_businesses() -> DataFrame:
             raw = _ingest(transaction, BUSINESS, business_lines, keep_stored=False)
             days = unfinished_days(transaction, MERGE_STEP, delivery_days(raw))
+            mark_finished(transaction, RUN_STEP, *days)
             return merge_deliveries(transaction, _listings(raw), days)
 
         def load_reviews() -> DataFrame:
             return _ingest(transaction, REVIEW, review_lines, keep_stored=False)
 
         dimension, reviews = in_parallel(store.spark, load_businesses, load_reviews)
-        transaction.replace(MART, rating_mart(rating_totals(reviews), dimension))
-    store.snapshot().register(namespace, *_PUBLISHED)
+        totals = rating_totals(reviews)
+        if TOTALS in transaction:
+            totals = transaction.replace(TOTALS, totals)
+        transaction.replace(MART, rating_mart(totals, dimension))
+    store.snapshot().register(namespace, *PUBLISHED)
     return store.spark.table(f"{namespace}.{MART}")
 
 
@@ -82,8 +88,8 @@ def _read_landed(spark: SparkSession, feed: Feed, raw_folder: str, day: date) ->
     return spark.read.schema(LINES_SCHEMA).parquet(folder)
 
 
-def load_delivery(raw_folder: str, store: TableStore, day: date) -> None:
-    """Ingest a landed delivery, merge its snapshot, refresh the mart and log the run, all or nothing.
+def _run_day(store: TableStore, day: date, lines_of: Callable[[Feed], DataFrame]) -> None:
+    """Ingest a day's lines, merge its snapshot, refresh the mart and log the run, all or nothing.
 
     The mart comes from running totals, so earlier reviews are not read again. A finished day is skipped.
     """
@@ -91,14 +97,16 @@ def load_delivery(raw_folder: str, store: TableStore, day: date) -> None:
     with store.transaction() as transaction:
         if not unfinished_days(transaction, RUN_STEP, [day]):
             return
-        business_lines, review_lines = (_read_landed(spark, feed, raw_folder, day) for feed in (BUSINESS, REVIEW))
+        business_lines, review_lines = in_parallel(spark, partial(lines_of, BUSINESS), partial(lines_of, REVIEW))
 
         def load_businesses() -> DataFrame:
             raw = _ingest(transaction, BUSINESS, business_lines, keep_stored=True)
             return merge_deliveries(transaction, _listings(raw), [day])
 
         def load_reviews() -> DataFrame:
-            add_to_totals(transaction, _ingest(transaction, REVIEW, review_lines, keep_stored=True))
+            added = _ingest(transaction, REVIEW, review_lines, keep_stored=True)
+            # A store that was built from whole feeds has reviews but no totals yet.
+            add_to_totals(transaction, added if TOTALS in transaction else transaction.read("review_raw"))
             return transaction.read(TOTALS)
 
         dimension, totals = in_parallel(spark, load_businesses, load_reviews)
@@ -116,6 +124,23 @@ def load_delivery(raw_folder: str, store: TableStore, day: date) -> None:
         mark_finished(transaction, RUN_STEP, day)
 
 
+def load_delivery(raw_folder: str, store: TableStore, day: date) -> None:
+    """Add a landed delivery to the mart, unless that day is finished."""
+    _run_day(store, day, lambda feed: _read_landed(store.spark, feed, raw_folder, day))
+
+
+def load_files(business_path: str, review_path: str, day: date, store: TableStore, namespace: str) -> DataFrame:
+    """Add one day's JSON-lines files to the mart, unless that day is finished; then register and return the mart.
+
+    Earlier reviews keep counting, and those of an unlisted business count from the day that it is listed.
+    """
+    paths = {BUSINESS.name: business_path, REVIEW.name: review_path}
+    _run_day(store, day, lambda feed: read_delivery(store.spark, paths[feed.name], day))
+    published = store.snapshot()
+    published.register(namespace, DIMENSION, MART)
+    return published.read(MART)
+
+
 def run_deliveries(
     business_lines: DataFrame,
     review_lines: DataFrame,

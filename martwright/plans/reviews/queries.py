@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.operators.frames import column_summary, union_all
 from martwright.plans.reviews import (
     business_history,
     feed_audits,
@@ -18,7 +20,7 @@ from martwright.plans.reviews import (
 )
 from martwright.plans.reviews.feeds import BUSINESS, REVIEW, Feed, listings, reviews, usable
 from martwright.session import in_parallel
-from martwright.sources.datasets import load_table
+from martwright.sources.datasets import empty_table, load_table
 from martwright.sources.deliveries import delivery_days
 from martwright.sources.json_lines import write_lines
 from martwright.sources.store import TableStore
@@ -78,6 +80,27 @@ def review_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.run_deliveries(business_lines, review_lines, raw_folder, store, fresh_name("reviews"))
 
 
+def review_mart_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each day's feeds as JSON-lines files and add them to the mart; the mart as it stood after every day."""
+    feeds, folder = _both_feeds(spark, data_dir), fresh_folder(spark, "landing")
+    store, namespace = TableStore.fresh(spark, "reviews"), fresh_name("reviews")
+    marts = [empty_table(spark, f"delivered_on date, {mart.MART_SCHEMA}")]
+    for day in delivery_days(union_all(feeds.values())):
+        files = {f"{folder}/{name}/{day}": lines.where(F.col("delivered_on") == day) for name, lines in feeds.items()}
+        in_parallel(spark, *(partial(write_lines, lines.orderBy("line_id"), path) for path, lines in files.items()))
+        marts.append(mart.load_files(*files, day, store, namespace).withColumn("delivered_on", F.lit(day)))
+    return union_all(marts)
+
+
+def stored_tables_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart's tables, register them anew from their folder alone, and sum up each column by its name."""
+    folder, namespace = fresh_folder(spark, "reviews"), fresh_name("registered")
+    mart.build_mart(*_both_feeds(spark, data_dir).values(), TableStore(spark, folder), fresh_name("reviews"))
+    TableStore(spark, folder).snapshot().register(namespace)
+    tables = {name: spark.table(f"{namespace}.{name}").drop("line_id", "delivered_on") for name in mart.PUBLISHED}
+    return union_all(column_summary(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+
+
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every review, after upserting each delivery in turn."""
     return latest_reviews.upsert_deliveries(_lines(spark, data_dir, REVIEW), TableStore.fresh(spark, "reviews"))

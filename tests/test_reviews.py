@@ -83,7 +83,7 @@ def test_the_mart_builds_on_the_stored_dimension(spark, business_lines, review_l
     assert_rows(published, MART)
     assert_rows(spark.table(f"{namespace}.dim_business"), HISTORY)
     tables = {table.name: table.tableType for table in spark.catalog.listTables(namespace)}
-    assert tables == dict.fromkeys(["business_raw", "review_raw", "dim_business", "business_ratings"], "EXTERNAL")
+    assert tables == dict.fromkeys(["business_raw", "review_raw", "dim_business", "rating_mart"], "EXTERNAL")
 
 
 def test_delivery_runs_resume_and_load_nothing_twice(spark, business_lines, review_lines, store, namespace, tmp_path):
@@ -128,6 +128,14 @@ def test_raw_ingest_keeps_nested_values_and_can_be_rerun(spark, tmp_path, namesp
     assert "struct<open:bigint>" in caplog.text and "begins with" in caplog.text
 
 
+@pytest.mark.parametrize("ids", [["1" * 23, "1" * 22 + "2"], ["1.5", "1.50"], ['"100.0"', "1e2"]])
+def test_raw_ingest_tells_ids_apart_that_a_double_would_merge(spark, tmp_path, namespace, ids):
+    lines = [f'{{"business_id":{each},"a.b":"x","A.b":1,"found":true}}' for each in ids]
+    write_lines(json_lines(spark, {JANUARY: lines}), str(tmp_path / "raw/business"))
+    report = ingest.ingest_raw_feeds(spark, str(tmp_path / "raw"), str(tmp_path), namespace, ["business"])
+    assert_rows(report, [("business", 2, 0, 2, "A.b,a.b,business_id,found")])
+
+
 def test_a_typed_load_replaces_its_table(spark, review_lines, tmp_path, namespace):
     for day in (JANUARY, FEBRUARY):
         write_lines(review_lines.where(F.col("delivered_on") == day), str(tmp_path / "raw"))
@@ -156,6 +164,19 @@ def test_schema_audits_read_types_from_how_values_are_written(spark):
     assert_rows(feed_audits.schema_drift(feeds).select("field_name", "json_kind"), kinds.items())
 
 
+def test_the_schema_report_runs_as_many_jobs_at_any_depth(spark):
+    context, jobs = spark.sparkContext, []
+    for depth in (2, 40):
+        context.setJobGroup(f"depth {depth}", "schema report")
+        line = '{"a":' * depth + "1" + "}" * depth
+        report = feed_audits.schema_report({"feed": json_lines(spark, {JANUARY: [line]})})
+        paths = [".".join("a" * level) for level in range(1, depth + 1)]
+        assert_rows(report.drop("feed"), zip(paths, ["struct"] * (depth - 1) + ["bigint"]))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_schema_audits_cope_with_very_long_escaped_strings(spark):
     feeds = {"feed": json_lines(spark, {JANUARY: [json.dumps({"text": 'é"' * 100_000})]})}
     assert_rows(feed_audits.schema_report(feeds), [("feed", "text", "string")])
