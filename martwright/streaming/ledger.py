@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import EXACT_SUM, or_zero, order_total
-from martwright.operators.ranking import latest_per_key
 from martwright.plans.ledger.pricing import price_lines
 from martwright.plans.ledger.requests import distinct_of_kind, of_kind
 from martwright.plans.ledger.updates import REQUEST_ORDER, valid_patches
@@ -42,16 +41,17 @@ def maintain_latest_values(
 ) -> StreamingQuery:
     """Keep the most recently requested value of each stored customer's contact fields.
 
-    The streaming aggregation holds one row per customer and field, however many patches come, and emits the
-    rows that a batch touches. The stored table is therefore written to but never read.
+    The stream holds no state. Each batch is merged with the stored rows of the fields that it patches, and only
+    those rows are written.
     """
-    patches = valid_patches(requests).select(*_CONTACT_FIELD, "new_value", *REQUEST_ORDER)
+    latest = [F.max_by(name, F.struct(*REQUEST_ORDER)).alias(name) for name in ("new_value", *REQUEST_ORDER)]
 
-    def upsert(transaction: Transaction, touched: DataFrame) -> None:
-        transaction.upsert(_LATEST_VALUES, touched.join(customers, "customer_id", "left_semi"), _CONTACT_FIELD)
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        known = batch.join(customers, "customer_id", "left_semi")
+        transaction.accumulate(_LATEST_VALUES, known, _CONTACT_FIELD, *latest)
 
-    latest = latest_per_key(patches, _CONTACT_FIELD, REQUEST_ORDER)
-    return start_transactions(latest, store, upsert, every, output_mode="update")
+    patches = valid_patches(requests).select(*_CONTACT_FIELD, "new_value", *REQUEST_ORDER)
+    return start_transactions(patches, store, merge, every)
 
 
 def latest_values(store: TableStore) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import split_skewed_joins
 from martwright.sources import filesystem
 from martwright.sources.store import TableStore, Transaction
 from martwright.sources.workspace import materialize, scratch_scope
@@ -29,7 +28,6 @@ def read_arrivals(
 
     With ``files_per_batch`` None, a batch takes all that has arrived and so never cuts through a delivery.
     """
-    split_skewed_joins(spark)
     if filesystem.is_file(spark, path):
         # A file source takes folders and patterns only; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -44,7 +42,6 @@ def start_batches(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``: ``every`` so often, or else until what has arrived is done.
 
@@ -57,7 +54,7 @@ def start_batches(
         with scratch_scope(spark):
             handle(materialize(batch, reader=spark), batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -66,7 +63,6 @@ def start_transactions(
     store: TableStore,
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each micro-batch to a store, which also holds the stream's checkpoint.
 
@@ -79,4 +75,4 @@ def start_transactions(
                 apply(transaction, batch)
                 transaction.progress[LAST_BATCH] = batch_id
 
-    return start_batches(stream, f"{store.folder}/_checkpoint", commit, every, output_mode)
+    return start_batches(stream, f"{store.folder}/_checkpoint", commit, every)
