@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import (
+    VIOLATIONS,
     VIOLATIONS_TYPE,
     Check,
     TableSpec,
@@ -30,6 +31,8 @@ from martwright.sources.workspace import materialize
 
 REQUEST_LOG = "request_log"
 PRICE_LOG = "price_log"
+# The line requests that lack nothing but their order, which has not arrived.
+WAITING_LINES = "waiting_lines"
 
 _REQUEST_LOG_SCHEMA = f"request_id bigint, kind string, row_id bigint, violations {VIOLATIONS_TYPE}, row_json string"
 _PRICE_LOG_SCHEMA = "product_id bigint, price decimal(10,2), cost decimal(10,2), applied bigint"
@@ -68,6 +71,7 @@ class _Batch:
         # Ids rise with arrival, so this filter lets Parquet statistics skip the log of older batches.
         self._done = request_log(transaction).where(F.col("request_id") >= F.lit(first_id)).select("request_id")
         self._log_entries = [empty_table(ledger.store.spark, _REQUEST_LOG_SCHEMA)]
+        self._waiting: DataFrame | None = None
 
     def apply_customers(self) -> None:
         if "customer" in self._kinds:
@@ -78,8 +82,8 @@ class _Batch:
             )
             self._log("patch", patches.select("request_id"))
             if not patches.isEmpty():
-                customers = self._ledger.read(CUSTOMERS, self._transaction)
-                self._transaction.replace(CUSTOMERS.name, updates.apply_patches(customers, patches))
+                patched = updates.apply_patches(self._customers, patches, only_changed=True)
+                self._ledger.update(self._transaction, CUSTOMERS, patched)
 
     def apply_products(self) -> None:
         if "product" in self._kinds:
@@ -92,8 +96,8 @@ class _Batch:
             self._log("reprice", reprices.select("request_id"))
             if not reprices.isEmpty():
                 prices = self._transaction.append(PRICE_LOG, updates.final_prices(self._products, reprices))
-                products = self._ledger.read(PRODUCTS, self._transaction)
-                self._transaction.replace(PRODUCTS.name, updates.apply_prices(products, prices))
+                repriced = updates.apply_prices(self._products, prices, only_changed=True)
+                self._ledger.update(self._transaction, PRODUCTS, repriced)
 
     def apply_orders(self) -> None:
         if "order" not in self._kinds and "line" not in self._kinds:
@@ -104,19 +108,53 @@ class _Batch:
             return queue.check_orders(complete, self._customers)
 
         orders = self._number("order", ORDERS, self._accept("order", check_orders))
-
-        def check_lines(rows: DataFrame) -> DataFrame:
-            no_order = Check("order_request_id", "not_null", F.col("order_request_id").isNull())
-            return with_checks(queue.check_lines(rows, orders, self._products), [no_order])
-
-        order_ids = orders.select(F.col("request_id").alias("order_request_id"), "order_id")
-        priced = price_lines(self._accept("line", check_lines), self._products)
-        lines = self._number("line", ORDER_ITEMS, priced.join(order_ids, "order_request_id"))
+        lines = self._number("line", ORDER_ITEMS, price_lines(self._accept_lines(orders), self._products, "order_id"))
         in_parallel(
             lines.sparkSession,
             partial(self._ledger.insert, self._transaction, ORDERS, with_totals(orders, lines)),
             partial(self._ledger.insert, self._transaction, ORDER_ITEMS, lines),
         )
+        if REQUEST_LOG in self._transaction:
+            self._renew_totals(lines.select("order_id").distinct().join(orders, "order_id", "left_anti"))
+
+    def _accept_lines(self, orders: DataFrame) -> DataFrame:
+        """The new and waiting lines of accepted orders, from this batch or an earlier one, with their ``order_id``."""
+        lines = self._fresh("line")
+        if WAITING_LINES in self._transaction:
+            lines = lines.unionByName(self._transaction.read(WAITING_LINES).drop(VIOLATIONS)).distinct()
+
+        # Every order request that has arrived, with the id that it got unless it was rejected.
+        sent = queue.of_kind(self._requests, "order")
+        arrivals = [orders.select("request_id", "order_id"), sent.select("request_id")]
+        if REQUEST_LOG in self._transaction:
+            named = F.col("request_id") >= F.lit(lines.agg(F.min("order_request_id")).first()[0])
+            earlier = request_log(self._transaction).where(named & (F.col("kind") == "order"))
+            arrivals.append(earlier.select("request_id", F.col("row_id").alias("order_id")))
+        arrived = union_all(arrivals).groupBy("request_id").agg(F.max("order_id")).toDF("arrived", "order")
+
+        placed = lines.join(arrived, F.col("order_request_id") == F.col("arrived"), "left")
+        is_named = F.col("order_request_id").isNotNull()
+        order_checks = [
+            Check("order_request_id", "not_null", ~is_named),
+            Check("order_request_id", "foreign_key", is_named & F.col("order").isNull()),
+        ]
+        checked = materialize(queue.check_line_contents(with_checks(placed, order_checks), self._products))
+        waits = is_named & F.col("arrived").isNull() & (F.size(VIOLATIONS) == 1)
+        self._waiting = checked.where(waits).drop("arrived", "order")
+        self._log("line", rejected(checked.where(~waits).drop("arrived", "order"), "request_id"))
+        return accepted(checked).withColumnRenamed("order", "order_id")
+
+    def _renew_totals(self, order_ids: DataFrame) -> None:
+        """Total stored orders again from all their lines, so that the sum is still rounded only once."""
+        (lowest,) = order_ids.agg(F.min("order_id")).first()
+        if lowest is not None:
+            stored = (self._ledger.read(spec, self._transaction) for spec in (ORDERS, ORDER_ITEMS))
+            orders, lines = (rows.where(F.col("order_id") >= lowest).join(order_ids, "order_id") for rows in stored)
+            self._ledger.update(self._transaction, ORDERS, with_totals(orders, lines))
+
+    def write_waiting_lines(self) -> None:
+        if self._waiting is not None:
+            self._transaction.replace(WAITING_LINES, self._waiting)
 
     def write_log(self) -> None:
         strays = self._requests.where(~F.col("kind").isin(*queue.KINDS)).select("request_id", "kind").distinct()
@@ -124,10 +162,12 @@ class _Batch:
         entries = [*self._log_entries, with_checks(strays, [Check("kind", "unknown_kind", F.lit(True))])]
         self._transaction.append(REQUEST_LOG, union_all(entries))
 
+    def _fresh(self, kind: str) -> DataFrame:
+        return queue.distinct_of_kind(self._requests, kind).join(self._done, "request_id", "left_anti")
+
     def _accept(self, kind: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The new requests of a kind that pass a check. The others are logged as rejected."""
-        fresh = queue.distinct_of_kind(self._requests, kind).join(self._done, "request_id", "left_anti")
-        checked = materialize(check(fresh))
+        checked = materialize(check(self._fresh(kind)))
         self._log(kind, rejected(checked, "request_id"))
         return accepted(checked)
 
@@ -147,11 +187,12 @@ class _Batch:
 def apply_batch(ledger: Ledger, requests: DataFrame, load_time: datetime) -> None:
     """Insert customers, products and orders with priced lines, then apply patches and repricing.
 
-    New rows get serial ids in order of arrival, and ``load_time`` where they have no time. A line belongs to
-    an order of the same batch. The tables and the request log are published together, and a request that is
-    in the log is skipped, so neither a restart nor a batch sent again applies anything twice.
+    New rows get serial ids in order of arrival, and ``load_time`` where they have no time. A line may come in any
+    batch: one that follows its order raises that order's total, and one ahead of it waits in ``waiting_lines`` and
+    is priced when the order comes. The tables and the request log are published together, and a request that is in
+    the log is skipped, so neither a restart nor a batch sent again applies anything twice.
     """
     with ledger.transaction() as transaction:
         batch = _Batch(ledger, transaction, requests, load_time)
         in_parallel(ledger.store.spark, batch.apply_customers, batch.apply_products, batch.apply_orders)
-        batch.write_log()
+        in_parallel(ledger.store.spark, batch.write_log, batch.write_waiting_lines)

@@ -10,7 +10,7 @@ from martwright.operators.constraints import with_defaults
 from martwright.plans.ledger.tables import ORDER_ITEMS, ORDERS, Ledger, line_defaults
 
 
-def price_lines(new_lines: DataFrame, products: DataFrame) -> DataFrame:
+def price_lines(new_lines: DataFrame, products: DataFrame, *kept: str) -> DataFrame:
     """Copy the stored price onto line requests that have a quantity and a product, and add their amount."""
     prices = products.select("product_id", F.col("price").alias("unit_price"))
     lines = with_defaults(new_lines.where(F.col("quantity").isNotNull()), line_defaults(), "omitted")
@@ -22,6 +22,7 @@ def price_lines(new_lines: DataFrame, products: DataFrame) -> DataFrame:
         "unit_price",
         "discount",
         line_amount().alias("line_amount"),
+        *kept,
     )
 
 

@@ -63,14 +63,19 @@ def check_orders(new_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return check_fields(new_orders, ORDERS.fields, {CUSTOMERS.name: customers})
 
 
-def check_lines(new_lines: DataFrame, order_requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``violations`` of line requests. ``order_requests`` has unique request ids as its first column."""
-    fields = [Field("order_request_id", "bigint", parent=ORDERS.name), *ORDER_ITEMS.fields]
-    checked = check_fields(new_lines, fields, {ORDERS.name: order_requests, PRODUCTS.name: products})
+def check_line_contents(new_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``violations`` of line requests that have nothing to do with their order."""
+    checked = check_fields(new_lines, ORDER_ITEMS.fields, {PRODUCTS.name: products})
     # The price is copied from the product, so a line without a product would have none.
     return with_checks(checked, [Check("unit_price", "not_null", F.col("product_id").isNull())])
 
 
+def check_lines(new_lines: DataFrame, order_requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``violations`` of line requests. ``order_requests`` has unique request ids as its first column."""
+    order = Field("order_request_id", "bigint", parent=ORDERS.name)
+    return check_line_contents(check_fields(new_lines, [order], {ORDERS.name: order_requests}), products)
+
+
 def check_patches(patches: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ``violations`` of patches: an unknown customer, or a value that is too long."""
     checked = check_fields(patches, [ORDERS.field("customer_id")], {CUSTOMERS.name: customers})

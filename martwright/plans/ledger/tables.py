@@ -113,8 +113,7 @@ class Ledger:
         with self.store.transaction() as transaction:
             yield transaction
             for spec in TABLES:
-                if self._is_opening(transaction, spec):
-                    transaction.replace(spec.name, self.read(spec, transaction))
+                self._take_over(transaction, spec)
                 transaction.create(spec.name, spec.schema)
         transaction.register(self.namespace, *(spec.name for spec in TABLES))
 
@@ -140,5 +139,14 @@ class Ledger:
             rows = self.read(spec, transaction).unionByName(rows)
         transaction.append(spec.name, rows)
 
+    def update(self, transaction: Transaction, spec: TableSpec, rows: DataFrame) -> None:
+        """Put rows in place of the stored ones with their ids. The other rows are not written again."""
+        self._take_over(transaction, spec)
+        transaction.upsert(spec.name, spec.conform(rows), [spec.key])
+
+    def _take_over(self, transaction: Transaction, spec: TableSpec) -> None:
+        if self._is_opening(transaction, spec):
+            transaction.replace(spec.name, self.read(spec, transaction))
+
     def _is_opening(self, state: Snapshot, spec: TableSpec) -> bool:
         return spec.name in self._opening and spec.name not in state

@@ -47,21 +47,21 @@ def valid_reprices(requests: DataFrame) -> DataFrame:
     return passing(distinct_of_kind(requests, "reprice"), reprice_checks())
 
 
-def _overlay(rows: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def _overlay(rows: DataFrame, changes: DataFrame, key: str, columns: Sequence[str], only_changed: bool) -> DataFrame:
     """Rows with the non-null values of ``changes``, which has one row per key at most, in place of theirs."""
     new_values = changes.select(key, F.struct(*columns).alias("_new"))
     changed = {name: F.coalesce(F.col("_new")[name], name) for name in columns}
-    return rows.join(new_values, key, "left").withColumns(changed).select(*rows.columns)
+    return rows.join(new_values, key, "inner" if only_changed else "left").withColumns(changed).select(*rows.columns)
 
 
-def apply_patches(customers: DataFrame, patches: DataFrame) -> DataFrame:
-    """Give each customer field the value of its last patch."""
+def apply_patches(customers: DataFrame, patches: DataFrame, only_changed: bool = False) -> DataFrame:
+    """Give each customer field the value of its last patch. ``only_changed`` leaves out customers without one."""
 
     def last_value(name: str) -> Column:
         return F.max_by("new_value", F.when(F.col("field_name") == name, F.struct(*REQUEST_ORDER))).alias(name)
 
     latest = patches.groupBy("customer_id").agg(*map(last_value, PATCHABLE_FIELDS))
-    return _overlay(customers, latest, "customer_id", PATCHABLE_FIELDS)
+    return _overlay(customers, latest, "customer_id", PATCHABLE_FIELDS, only_changed)
 
 
 def _price_state(price: Column, cost: Column, applied: Column) -> Column:
@@ -91,6 +91,6 @@ def final_prices(products: DataFrame, reprices: DataFrame) -> DataFrame:
     return closing.select("product_id", f"{STATE}.*")
 
 
-def apply_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Give the repriced products their final price and cost."""
-    return _overlay(products, prices, "product_id", ["price", "cost"])
+def apply_prices(products: DataFrame, prices: DataFrame, only_changed: bool = False) -> DataFrame:
+    """Give the repriced products their final price and cost. ``only_changed`` leaves out the other products."""
+    return _overlay(products, prices, "product_id", ["price", "cost"], only_changed)

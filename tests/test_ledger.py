@@ -89,6 +89,32 @@ def test_ids_continue_from_batch_to_batch_in_a_new_ledger(spark, store, namespac
     assert spark.table(f"{namespace}.order_items").columns == ORDER_ITEMS.columns
 
 
+@pytest.mark.parametrize("resent", [False, True])
+def test_lines_find_their_order_in_earlier_and_later_batches(spark, ledger, namespace, resent):
+    line = {"kind": "line", "product_id": 3, "quantity": 1, "discount": Decimal("0.15")}
+    order = {"kind": "order", "customer_id": 7, "new_order": {"shipping_cost": Decimal("1.00")}}
+    lines_of = {number: {**line, "order_request_id": number} for number in (2, 3, 99)}
+    requests = request_queue(spark, lines_of[2], order, {**order, "customer_id": 99}, *lines_of.values())
+    for first, last in ((1, 1), (2, 3), (4, 6)):
+        batch.apply_batch(ledger, requests.where(F.col("request_id").between(1 if resent else first, last)), NOW)
+
+    # Each line comes to 8.585, so rounding batch by batch would not give this total.
+    totals = spark.table(f"{namespace}.orders").select("order_id", "total_amount")
+    assert_rows(totals, [(20, 0), (21, Decimal("18.17"))])
+    assert_rows(ledger.read(ORDER_ITEMS).select("order_item_id", "order_id"), [(50, 20), (51, 21), (52, 21)])
+    log = batch.request_log(ledger.store.snapshot())
+    assert_rows(log.select("request_id", "row_id"), [(1, 51), (2, 21), (3, None), (4, 52), (5, None)])
+    assert_rows(ledger.store.read(batch.WAITING_LINES).select("request_id"), [(6,)])
+
+
+def test_three_patches_write_three_customers(spark, store, namespace):
+    customers = frame(spark, CUSTOMERS.schema, [{"customer_id": n, "customer_name": "x"} for n in range(50)])
+    patches = [{"kind": "patch", "customer_id": n, "field_name": "city", "new_value": "Elm"} for n in range(3)]
+    batch.apply_batch(Ledger(store, namespace, {CUSTOMERS.name: customers}), request_queue(spark, *patches), NOW)
+    assert spark.read.parquet(store.snapshot().folders(CUSTOMERS.name)[-1]).count() == 3
+    assert_rows(spark.table(f"{namespace}.customers").groupBy("city").count(), [("Elm", 3), (None, 47)])
+
+
 def test_totals_are_written_back_safely_and_repeatably(ledger):
     with ledger.transaction():
         pass
