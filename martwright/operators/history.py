@@ -45,14 +45,18 @@ def _differs(versioning: Versioning, in_order: WindowSpec, null_is_value: bool)
 
 
 def merge_snapshots(
-    dimension: DataFrame, snapshots: DataFrame, versioning: Versioning, null_is_value: bool = True
+    dimension: DataFrame,
+    snapshots: DataFrame,
+    versioning: Versioning,
+    null_is_value: bool = True,
+    key_first: bool = False,
 ) -> DataFrame:
     """Merge one or more snapshots into a dimension in a single pass, and return the whole dimension.
 
     ``snapshots`` has the dimension's key, attributes and start, with one row per key and start. A version
     opens for a new key and for a change of the tracked values; absence changes nothing. Closed versions keep
-    their values. New surrogate keys follow the highest stored one, by start and then key. Unless
-    ``null_is_value``, a null on either side is no change.
+    their values. New surrogate keys follow the highest stored one, by start and then key, or the other way
+    round with ``key_first``. Unless ``null_is_value``, a null on either side is no change.
 
     Two rows for one key in a snapshot fail the merge, as does a row older than its key's current version. A
     key therefore has one row per snapshot at most, which bounds the windows here.
@@ -75,7 +79,8 @@ def merge_snapshots(
     )
     candidates = current.unionByName(snapshots.withColumn(surrogate, F.lit(None)))
     opened = candidates.withColumn("_opens", opens).where("_opens").drop("_opens", surrogate)
-    opened = number_rows(opened, [start, key], surrogate, after=highest_key(dimension, surrogate))
+    order = [key, start] if key_first else [start, key]
+    opened = number_rows(opened, order, surrogate, after=highest_key(dimension, surrogate))
 
     next_start = F.lead(start).over(Window.partitionBy(key).orderBy(surrogate))
     renewed = current.unionByName(opened).withColumns({end: next_start, versioning.current: next_start.isNull()})

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.sources.workspace import materialize
+from martwright.operators.frames import shuffle_partitions
+from martwright.session import GROUP_ROWS
+from martwright.sources.workspace import cached, materialize
 
 # ``monotonically_increasing_id`` is documented to keep the partition above this many bits of row number.
 _POSITION_BITS = 33
+_RANGES_PER_TASK = 16
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -36,3 +39,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     sizes = dict(ranged.groupBy(range_index).count().collect())
     rows_before = np.cumsum([0, *(sizes.get(index, 0) for index in range(max(sizes)))], dtype=np.int64)
     return ranged.withColumn(name, number + F.get(F.lit(rows_before), range_index))
+
+
+def numbering_by_id(ids: DataFrame, name: str, after: int = 0) -> Callable[[DataFrame], DataFrame]:
+    """A function that does what :func:`number_rows` does, for rows that have exactly these unique whole numbers.
+
+    It writes nothing. The span of the ids is cut into equal ranges, whose sizes come from the id column alone. Only
+    if the ids crowd into one range are the rows sorted and written after all.
+    """
+    (key,), tasks = ids.columns, shuffle_partitions(ids)
+    with cached(ids):
+        lowest, highest = (bound or 0 for bound in ids.agg(F.min(key), F.max(key)).first())
+        shift = ((highest - lowest) // (tasks * _RANGES_PER_TASK)).bit_length()
+        range_index = (F.shiftright(F.col(key).cast("bigint"), shift) - (lowest >> shift)).cast("int")
+        sizes = dict(ids.groupBy(range_index).count().collect())
+    if max(sizes.values(), default=0) > max(sum(sizes.values()) // tasks, GROUP_ROWS.value(ids.sparkSession)):
+        return lambda rows: number_rows(rows, [key], name, after)
+
+    rows_before = np.cumsum([after, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))], dtype=np.int64)
+    number = F.get(F.lit(rows_before), range_index) + F.row_number().over(Window.partitionBy(range_index).orderBy(key))
+    return lambda rows: rows.withColumn(name, number)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from martwright.operators.keys import number_rows
 from martwright.session import GROUP_ROWS
-from martwright.sources.workspace import materialize
+from martwright.sources.workspace import cached, materialize
 
 PART = "_part"
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame | None, int]:
-    """The keys with more than ``limit`` rows and their ``size``, None if there are none; and the largest size."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    return materialize(sizes.where(F.col("size") > limit)) if largest > limit else None, largest
+    """The keys with more than ``limit`` rows and their ``size``, and the largest size; else None and 0."""
+    with cached(rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > limit)) as crowded:
+        largest = crowded.agg(F.max("size")).first()[0]
+        return (materialize(crowded), largest) if largest else (None, 0)
 
 
 @dataclass(frozen=True)

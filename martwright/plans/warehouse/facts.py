@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import AMOUNT, sales_amount
 from martwright.operators.history import lookup_versions
-from martwright.operators.keys import number_rows
+from martwright.operators.keys import numbering_by_id
 from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, first_start
 
 FACT_COLUMNS = (
@@ -40,8 +42,18 @@ def with_profit(sold: DataFrame, product_versions: DataFrame, *version_columns:
     return costed.withColumns({"cost_amount": cost_amount, "profit_amount": profit_amount}).drop("cost")
 
 
+def sales_keys(orders: DataFrame, lines: DataFrame, after: int = 0) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the lines of stored orders their ``sales_key``. It needs only the id columns."""
+    return numbering_by_id(lines.join(orders, "order_id", "left_semi").select("order_item_id"), "sales_key", after)
+
+
 def sales_fact(
-    orders: DataFrame, lines: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    with_sales_key: Callable[[DataFrame], DataFrame],
+    dim_date: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
 ) -> DataFrame:
     """The fact's columns and the ``order_date``. A line without a version keeps its row, with a null key.
 
@@ -52,7 +64,7 @@ def sales_fact(
     keyed_orders = lookup_versions(
         orders.select("order_id", "customer_id", "order_date"), dim_customer, CUSTOMER, "order_date", ["customer_key"]
     )
-    numbered = number_rows(sold_lines(keyed_orders, lines, "customer_key"), ["order_item_id"], "sales_key")
+    numbered = with_sales_key(sold_lines(keyed_orders, lines, "customer_key"))
     fact = with_profit(numbered, dim_product, "product_key").withColumn("date_key", date_key)
     return fact.select(*FACT_COLUMNS, "order_date")
 

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
+from martwright.functions.dates import local_time, month_start
+from martwright.operators.frames import union_all
 from martwright.plans.warehouse import dimensions
-from martwright.plans.warehouse.facts import FACT_COLUMNS, sales_fact
+from martwright.plans.warehouse.facts import FACT_COLUMNS, sales_fact, sales_keys
 from martwright.session import in_parallel
 from martwright.sources.store import Snapshot, TableStore
 
 FACT = "fact_sales"
 FACT_PARTITION = "order_month"
+# The time of the sync that added a line to the fact; null for the lines of a full load.
+SYNCED_AT = "synced_at"
 WAREHOUSE_TABLES = ("dim_date", "dim_customer", "dim_product", FACT)
 
 # Each key column of the fact, with the dimension and the column that it points at.
@@ -31,21 +34,23 @@ class DanglingKeyError(ValueError):
 
 
 def check_fact_keys(fact: DataFrame, state: Snapshot) -> None:
-    """Fail unless every non-null key of these fact rows is in its stored dimension."""
-
-    def check(key: str, table: str, column: str) -> None:
-        used = fact.select(F.col(key).alias(column)).dropna().distinct()
-        dangling = used.join(state.read(table), column, "left_anti").agg(F.min(column)).first()[0]
-        if dangling is not None:
-            raise DanglingKeyError(f"{FACT}.{key} holds {dangling}, which {table} lacks")
-
-    in_parallel(state.spark, *(partial(check, key, *target) for key, target in _FACT_KEYS.items()))
+    """Fail unless every non-null key of these fact rows is in its stored dimension. The fact is read once."""
+    used = fact.unpivot([], list(_FACT_KEYS), "key", "value").dropna().distinct()
+    stored = union_all(
+        state.read(table).select(F.lit(key).alias("key"), F.col(column).alias("value"))
+        for key, (table, column) in _FACT_KEYS.items()
+    )
+    (dangling,) = used.join(stored, ["key", "value"], "left_anti").agg(F.min(F.struct("key", "value"))).first()
+    if dangling:
+        key, value = dangling
+        raise DanglingKeyError(f"{FACT}.{key} holds {value}, which {_FACT_KEYS[key][0]} lacks")
 
 
-def laid_out_by_date(fact: DataFrame) -> DataFrame:
+def laid_out_by_date(fact: DataFrame, synced_at: datetime | None = None) -> DataFrame:
     """Fact rows arranged for one partition per month, sorted by day within it. A busy month is split."""
+    loaded = local_time(synced_at) if synced_at else F.lit(None).cast("timestamp_ntz")
     return (
-        fact.select(*FACT_COLUMNS, month_start(F.col("order_date")).alias(FACT_PARTITION))
+        fact.select(*FACT_COLUMNS, loaded.alias(SYNCED_AT), month_start(F.col("order_date")).alias(FACT_PARTITION))
         .hint("rebalance", FACT_PARTITION)
         .sortWithinPartitions(FACT_PARTITION, "date_key")
     )
@@ -59,16 +64,16 @@ def load_warehouse(
     ``ledger`` holds the four ledger tables by name, as they were before ``requests``. The namespace and the
     tables are created if absent. Nothing is published unless the fact's keys check out.
     """
-    orders = ledger["orders"]
+    orders, lines = ledger["orders"], ledger["order_items"]
     with store.transaction() as transaction:
-        transaction.progress.clear()
-        stored = in_parallel(
+        prepared = in_parallel(
             store.spark,
+            lambda: sales_keys(orders, lines),
             lambda: transaction.replace("dim_date", dimensions.calendar(orders)),
             lambda: transaction.replace("dim_customer", dimensions.customer_dimension(ledger["customers"], requests)),
             lambda: transaction.replace("dim_product", dimensions.product_dimension(ledger["products"], requests)),
         )
-        fact = laid_out_by_date(sales_fact(orders, ledger["order_items"], *stored))
+        fact = laid_out_by_date(sales_fact(orders, lines, *prepared))
         check_fact_keys(transaction.replace(FACT, fact, partition_by=[FACT_PARTITION]), transaction)
     transaction.register(namespace, *WAREHOUSE_TABLES)
     return store.spark.table(f"{namespace}.{FACT}").select(*FACT_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import local_time
 from martwright.plans.ledger.updates import valid_reprices
 from martwright.plans.warehouse.dimensions import first_product_versions, product_versions
 from martwright.plans.warehouse.facts import sold_lines, with_profit
@@ -30,17 +31,20 @@ def _valued(sold: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def load_initial_fact(products: DataFrame, orders: DataFrame, lines: DataFrame, store: TableStore) -> None:
-    """Store the product history and the fact as they are without any request, unless that is done."""
+    """Store the product history and the fact as they are without any request, unless that is done.
+
+    The fact is sorted by order time, so that a restatement skips the files of the time before its requests.
+    """
     with store.transaction() as transaction:
         if FACT not in transaction:
             versions = transaction.replace(VERSIONS, first_product_versions(products))
-            transaction.upsert(FACT, _valued(sold_lines(orders, lines), versions), ["order_item_id"])
+            transaction.replace(FACT, _valued(sold_lines(orders, lines), versions).orderBy("order_date"))
 
 
 def restate(products: DataFrame, requests: DataFrame, store: TableStore, through: int) -> None:
     """Load the requests after the last one loaded, up to the id ``through``, all or nothing.
 
-    Only lines of the repriced products that were sold since the earliest new request are written again.
+    Only the repriced products' versions are written again, and their lines since their earliest new request.
     """
     with store.transaction() as transaction:
         last = transaction.progress.get(LAST_REQUEST)
@@ -50,17 +54,22 @@ def restate(products: DataFrame, requests: DataFrame, store: TableStore, through
             requests = requests.where(F.col("request_id") > last)
         transaction.progress[LAST_REQUEST] = through
         arrived = transaction.append(REPRICES, valid_reprices(requests.where(F.col("request_id") <= through)))
-        if arrived.isEmpty():
+        (earliest,) = arrived.agg(F.min("requested_at")).first()
+        if earliest is None:
             return
 
         affected = materialize(arrived.groupBy("product_id").agg(F.min("requested_at").alias("since")))
         their_requests = transaction.read(REPRICES).join(affected, "product_id", "left_semi")
         rebuilt = materialize(product_versions(products.join(affected, "product_id", "left_semi"), their_requests))
-        untouched = transaction.read(VERSIONS).join(affected, "product_id", "left_anti")
-        stale = transaction.read(FACT).join(affected, "product_id").where(F.col("order_date") >= F.col("since"))
+
+        def sold_since(lines: DataFrame) -> DataFrame:
+            recent = lines.where(F.col("order_date") >= local_time(earliest))
+            return recent.join(affected, "product_id").where(F.col("order_date") >= F.col("since"))
+
+        stale = transaction.read_part(FACT, sold_since)
         in_parallel(
             store.spark,
-            lambda: transaction.replace(VERSIONS, untouched.unionByName(rebuilt)),
+            lambda: transaction.upsert(VERSIONS, rebuilt, ["product_id"]),
             lambda: transaction.upsert(FACT, _valued(stale, rebuilt), ["order_item_id"]),
         )
 

@@ -1,4 +1,4 @@
-"""Keeping a loaded warehouse in step with a live ledger, without loading it again.
+"""Keeping a warehouse in step with a live ledger, without loading it again.
 
 A live ledger shows only the latest values, so a change is dated by the run that first sees it.
 """
@@ -14,24 +14,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.operators.history import Versioning, current_versions, merge_snapshots
+from martwright.operators.keys import highest_key
 from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, calendar, customer_rows, product_rows
-from martwright.plans.warehouse.facts import sales_fact
+from martwright.plans.warehouse.facts import sales_fact, sales_keys
 from martwright.plans.warehouse.load import FACT, FACT_PARTITION, WAREHOUSE_TABLES, check_fact_keys, laid_out_by_date
 from martwright.session import in_parallel
 from martwright.sources.store import TableStore, Transaction
 from martwright.sources.workspace import materialize
 
-# The highest order_item_id and sales_key in the fact.
-_LAST_LINE = "last_line"
-
-
-def _last_line(fact: DataFrame) -> list[int | None]:
-    return list(fact.agg(F.max("order_item_id"), F.coalesce(F.max("sales_key"), F.lit(0))).first())
-
 
 def _extend_calendar(transaction: Transaction, orders: DataFrame) -> DataFrame:
     """Cover these orders' days as well. Stored days keep their ids, so earlier days get 0 and below."""
-    stored = transaction.read("dim_date")
+    stored = transaction.read("dim_date", or_empty="date_id bigint, date date")
     days = calendar(stored.select("date").union(orders.select(F.col("order_date").cast("date"))).toDF("order_date"))
     day_one = stored.where("date_id = 1").select("date").scalar()
     date_id = F.coalesce(F.datediff("date", day_one) + 1, "date_id")
@@ -40,36 +34,34 @@ def _extend_calendar(transaction: Transaction, orders: DataFrame) -> DataFrame:
 
 def _merge(transaction: Transaction, name: str, rows: DataFrame, versioning: Versioning, as_of: datetime) -> DataFrame:
     """A new row starts when it was created, and a changed row gets a version from ``as_of``."""
-    stored = transaction.read(name)
+    validity = f"{versioning.end} timestamp_ntz, {versioning.current} boolean"
+    stored = transaction.read(name, or_empty=f"{versioning.surrogate} bigint, {rows.schema.toDDL()}, {validity}")
     known = current_versions(stored, versioning).select(versioning.key, F.col(versioning.start).alias("_since"))
     start = F.when(F.col("_since").isNull(), F.col(versioning.start)).otherwise(F.greatest("_since", local_time(as_of)))
     snapshot = rows.join(known, versioning.key, "left").withColumn(versioning.start, start).drop("_since")
-    return transaction.replace(name, merge_snapshots(stored, snapshot, versioning))
+    return transaction.replace(name, merge_snapshots(stored, snapshot, versioning, key_first=True))
 
 
 def sync_warehouse(ledger: Mapping[str, DataFrame], store: TableStore, namespace: str, as_of: datetime) -> None:
     """Version the ledger's new and changed customers and products, and append its new lines to the fact.
 
-    Lines have serial ids, so the new ones are those above the highest loaded. Stored facts and keys never
-    change, and running again with the same ledger changes no row.
+    A line is new if its order is there and the fact lacks its id. So a line that came ahead of its order, or with a
+    lower id than lines before it, is loaded by the first sync that can. The warehouse may be empty or absent.
+    Stored facts and keys never change, and running again with the same ledger changes no row.
     """
+    orders = ledger["orders"]
     with store.transaction() as transaction:
-        last_id, last_key = transaction.progress.get(_LAST_LINE) or _last_line(transaction.read(FACT))
-        lines = ledger["order_items"]
-        if last_id is not None:
-            lines = lines.where(F.col("order_item_id") > last_id)
-        orders = materialize(ledger["orders"].join(lines.select("order_id").distinct(), "order_id", "left_semi"))
-
-        dimensions = in_parallel(
+        loaded = transaction.read(FACT, or_empty="sales_key bigint, order_item_id bigint")
+        unloaded = ledger["order_items"].join(loaded, "order_item_id", "left_anti")
+        lines, *dimensions = in_parallel(
             store.spark,
+            partial(materialize, unloaded.join(orders, "order_id", "left_semi")),
             partial(_extend_calendar, transaction, orders),
             partial(_merge, transaction, "dim_customer", customer_rows(ledger["customers"]), CUSTOMER, as_of),
             partial(_merge, transaction, "dim_product", product_rows(ledger["products"]), PRODUCT, as_of),
         )
-        if not orders.isEmpty():
-            fact = sales_fact(orders, lines, *dimensions).withColumn("sales_key", F.col("sales_key") + last_key)
-            added = transaction.append(FACT, laid_out_by_date(fact), partition_by=[FACT_PARTITION])
-            check_fact_keys(added, transaction)
-            last_id, last_key = _last_line(added)
-        transaction.progress[_LAST_LINE] = [last_id, last_key]
+        if FACT not in transaction or not lines.isEmpty():
+            with_sales_key = sales_keys(orders, lines, after=highest_key(loaded, "sales_key"))
+            fact = laid_out_by_date(sales_fact(orders, lines, with_sales_key, *dimensions), synced_at=as_of)
+            check_fact_keys(transaction.append(FACT, fact, partition_by=[FACT_PARTITION]), transaction)
     transaction.register(namespace, *WAREHOUSE_TABLES)

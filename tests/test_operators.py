@@ -18,7 +18,7 @@ from martwright.operators.centrality import centrality
 from martwright.operators.components import connected_components
 from martwright.operators.dimensions import new_members, swap_for_id
 from martwright.operators.history import Versioning, lookup_versions, merge_snapshots
-from martwright.operators.keys import number_rows
+from martwright.operators.keys import number_rows, numbering_by_id
 from martwright.operators.ranking import top_per_group
 from martwright.operators.sampling import Pool, sample_rows
 from martwright.operators.timeline import PART, Timeline
@@ -268,3 +268,9 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
     rows = frame(spark, "id int, status string, omitted array<string>", [(1, None, ["status"]), (2, None, None)])
     filled = constraints.with_defaults(rows, {"status": F.lit("new"), "count": F.lit(0)}, "omitted")
     assert_rows(filled.drop("omitted"), [(1, "new", 0), (2, None, 0)])
+
+
+@pytest.mark.parametrize("ids", [[], [-7, 0, 3, 40, 41, 999], [-(2**63), *range(30), 2**63 - 1]])
+def test_ids_are_numbered_whether_they_are_spread_or_crowded(strained, ids):
+    rows = frame(strained, "id bigint", [(each,) for each in reversed(ids)])
+    assert_rows(numbering_by_id(rows, "number", after=10)(rows), zip(ids, range(11, 99)))

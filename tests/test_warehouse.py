@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 from itertools import islice
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from martwright.plans.ledger.extracts import shop_tables
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from martwright.plans.warehouse import load, queries, restatement, sketches, sync
 from martwright.plans.warehouse.recommendations import recommend
+from martwright.sources.store import Transaction
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
 from tests.support.frames import frame, request_queue, stopping_at_commit
 
@@ -80,19 +82,28 @@ def test_a_sync_adds_versions_days_and_lines_and_leaves_what_is_stored(spark, le
     dim_date, dim_customer, dim_product, fact = (spark.table(f"{namespace}.{name}") for name in load.WAREHOUSE_TABLES)
     assert_rows(
         fact.select("sales_key", "order_item_id", "customer_key", "product_key", "date_key", "cost_amount"),
-        [(1, 20, 1, 1, 1, 12), (2, 30, 1, 1, 29, 12), (3, 31, None, 1, -30, 6), (4, 32, 2, 2, 60, 7)],
+        [(1, 20, 1, 1, 1, 12), (2, 30, 1, 1, 29, 12), (3, 10, None, 1, -30, 12)]
+        + [(4, 31, None, 1, -30, 6), (5, 32, 2, 2, 60, 7)],
     )
     assert_rows(dim_date.select("date_id"), [(number,) for number in range(-30, 61)])
     assert_rows(dim_customer.select("customer_key", "effective_date"), [(1, FEBRUARY), (2, MARCH)])
     assert_rows(dim_product.select("product_key", "expiry_date"), [(1, april), (2, None)])
 
 
-def test_syncing_an_empty_warehouse_gives_what_a_full_load_gives(spark, awkward_dir, empty_dir, store, namespace):
-    ledger, no_requests = shop_tables(spark, awkward_dir, *TABLES), request_queue(spark)
-    load.load_warehouse(shop_tables(spark, empty_dir, *TABLES), no_requests, store, namespace)
+def test_syncing_an_empty_warehouse_gives_what_a_full_load_gives(spark, awkward_dir, store, namespace):
+    def fact_with_versions():
+        """The two number versions in different orders, so each key is swapped for the version that it stands for."""
+        fact = store.read(load.FACT).drop(load.SYNCED_AT)
+        for name in ("customer", "product"):
+            versions = store.read(f"dim_{name}").selectExpr(f"{name}_key", f"{name}_id", f"effective_date AS {name}")
+            fact = fact.join(versions, f"{name}_key", "left").drop(f"{name}_key")
+        return rows_of(fact)
+
+    ledger = shop_tables(spark, awkward_dir, *TABLES)
     sync.sync_warehouse(ledger, store, namespace, MARCH)
-    synced = rows_of(spark.table(f"{namespace}.{load.FACT}").drop(load.FACT_PARTITION))
-    assert synced and rows_of(load.load_warehouse(ledger, no_requests, store, namespace)) == synced
+    synced = fact_with_versions()
+    load.load_warehouse(ledger, request_queue(spark), store, namespace)
+    assert synced and fact_with_versions() == synced
 
 
 def test_a_late_factor_goes_between_stored_versions_and_applies_once(spark, ledger, store):
@@ -104,7 +115,10 @@ def test_a_late_factor_goes_between_stored_versions_and_applies_once(spark, ledg
     assert store.snapshot().progress == {restatement.LAST_REQUEST: 1}
 
     restatement.load_initial_fact(products, ledger["orders"], ledger["order_items"], store)
-    restatement.restate_in_increments(products, requests, store, increments=5)
+    with mock.patch.object(Transaction, "upsert", autospec=True, side_effect=Transaction.upsert) as upsert:
+        restatement.restate_in_increments(products, requests, store, increments=5)
+    (restated,) = (call.args[2] for call in upsert.call_args_list if call.args[1] == restatement.FACT)
+    assert "GreaterThanOrEqual(order_date,2025-02-01" in physical_plan(restated)
     assert_rows(
         restatement.profit_fact(store).select("order_item_id", "product_effective_date", "cost_amount"),
         [(10, datetime(1970, 1, 1), 12), (20, FEBRUARY, Decimal("10.80")), (30, MARCH, Decimal("12.96"))],
