@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.draws import DEFAULT_SEED, Draw
+from martwright.operators.joins import join_in_tiles
 from martwright.plans.profiles.feeds import ATTRIBUTES, INCOME_CATEGORIES, KEY, SEGMENTS, feed_schema
 from martwright.session import in_parallel
 from martwright.sources.csv_files import read_csv, write_csv
@@ -15,7 +16,7 @@ from martwright.sources.csv_files import read_csv, write_csv
 
 def merge_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
     """Every combination of the feeds' rows for an id. An id that is null or missing from a feed gives none."""
-    return reduce(lambda merged, feed: merged.join(feed, KEY), feeds)
+    return join_in_tiles(list(feeds), KEY)
 
 
 def with_labels(profiles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -30,9 +31,11 @@ def land_feeds(feeds: Mapping[str, DataFrame], feed_folder: str) -> None:
     in_parallel(spark, *(partial(write_csv, rows, f"{feed_folder}/{name}") for name, rows in feeds.items()))
 
 
-def export_profiles(spark: SparkSession, feed_folder: str, export_folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def export_profiles(
+    spark: SparkSession, feed_folder: str, export_folder: str, seed: int = DEFAULT_SEED, multi_line: bool = True
+) -> DataFrame:
     """Merge and label the landed feeds, replace the export, and return the profiles as read back from it."""
-    feeds = (read_csv(spark, f"{feed_folder}/{name}", feed_schema(name)) for name in ATTRIBUTES)
+    feeds = (read_csv(spark, f"{feed_folder}/{name}", feed_schema(name), multi_line) for name in ATTRIBUTES)
     profiles = with_labels(merge_feeds(feeds), seed)
     write_csv(profiles, export_folder)
     return read_csv(spark, export_folder, profiles.schema)

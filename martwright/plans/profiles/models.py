@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.draws import DEFAULT_SEED, Draw
-from martwright.plans.profiles.export import merge_feeds
+from martwright.operators.joins import join_all
 from martwright.plans.profiles.feeds import ATTRIBUTES, HIGH_INCOME, KEY, LOW_INCOME, MIDDLE_INCOME
 from martwright.sources.workspace import materialize
 
@@ -24,16 +23,14 @@ INCOME_BANDS = {
 
 _HELD_OUT_ONE_IN = 5
 _HASHED_VALUES = 2**14
-_SEEDING_SAMPLE = 500
 
 Mode = tuple[str | None, ...]
 
 
 def subscribers(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per id that is in every feed. Where its rows disagree, the lowest non-null value counts."""
-    return merge_feeds(
-        rows.groupBy(KEY).agg(*(F.min(name).alias(name) for name in ATTRIBUTES[feed])) for feed, rows in feeds.items()
-    )
+    lowest = {feed: [F.min(name).alias(name) for name in ATTRIBUTES[feed]] for feed in feeds}
+    return join_all((rows.groupBy(KEY).agg(*lowest[feed]) for feed, rows in feeds.items()), KEY)
 
 
 def predict_income(people: DataFrame) -> DataFrame:
@@ -58,27 +55,31 @@ def predict_income(people: DataFrame) -> DataFrame:
     return encoded.select(KEY, "known_category", "is_held_out", predicted.alias("predicted_category"))
 
 
-def _opening_modes(sample: Sequence[Mode], count: int) -> list[Mode]:
-    """Pick, one by one, the sampled subscriber who brings the sample closest to the ones picked."""
-    values = np.array(sample, dtype=object)
-    distances = sum((column[:, None] != column[None, :]).astype(int) for column in values.T)
-    nearest = np.full(len(sample), values.shape[1])
-    modes = []
+def _agreement(mode: Mode) -> Column:
+    """On how many attributes a row's ``values`` equal the mode."""
+    return sum(F.col("values")[index].eqNullSafe(usual).cast("int") for index, usual in enumerate(mode))
+
+
+def _opening_modes(rows: DataFrame, count: int, seed: int) -> list[Mode]:
+    """Pick subscribers who are both typical and unlike those picked before (Cao, Liang and Bai, 2009).
+
+    How typical a subscriber is, is the sum of the frequencies of their values among all subscribers.
+    """
+    values = rows.select(KEY, F.posexplode("values").alias("attribute", "value"))
+    frequencies = materialize(values.groupBy("attribute", "value").count())
+    typical = values.join(frequencies, ["attribute", "value"]).groupBy(KEY).agg(F.sum("count").alias("typical"))
+    candidates = materialize(rows.join(typical, KEY, "left"))
+    modes: list[Mode] = []
     for _ in range(count):
-        best = int(np.minimum(distances, nearest).sum(axis=1).argmin())
-        nearest = np.minimum(nearest, distances[best])
-        modes.append(sample[best])
+        unlike = F.array_min(F.array(*(len(mode) - _agreement(mode) for mode in modes))) if modes else F.lit(1)
+        merit = F.struct(F.col("typical") * unlike, Draw(seed, (KEY,), "segments").bits(), KEY)
+        modes.append(tuple(candidates.agg(F.max_by("values", merit)).first()[0]))
     return modes
 
 
 def _nearest_mode(modes: Sequence[Mode]) -> Column:
     """The index of the mode that agrees with most of a row's ``values``; the highest if tied."""
-
-    def agreement(mode: Mode) -> Column:
-        agrees = (F.col("values")[index].eqNullSafe(usual).cast("int") for index, usual in enumerate(mode))
-        return sum(agrees).alias("agreement")
-
-    scores = (F.struct(agreement(mode), F.lit(index).alias("index")) for index, mode in enumerate(modes))
+    scores = (F.struct(_agreement(mode).alias("same"), F.lit(index).alias("index")) for index, mode in enumerate(modes))
     return F.array_max(F.array(*scores))["index"]
 
 
@@ -99,19 +100,17 @@ def _refit_modes(rows: DataFrame, modes: Sequence[Mode]) -> list[Mode]:
     ]
 
 
-def learn_segments(people: DataFrame, count: int = 3, seed: int = DEFAULT_SEED, max_iterations: int = 10) -> DataFrame:
+def learn_segments(people: DataFrame, count: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each subscriber one of ``count`` segments of similar subscribers, by k-modes over all of them.
 
-    A small sample only chooses where to start. All arithmetic is on integers, so the result does not depend
-    on how the rows are partitioned.
+    Every subscriber has a say in the opening modes, and the passes go on until they bring no new modes. All
+    arithmetic is on integers, so the result does not depend on how the rows are partitioned.
     """
     rows = materialize(people.select(KEY, F.array(*people.drop(KEY).columns).alias("values")))
-    sample = rows.orderBy(Draw(seed, (KEY,), "segments").bits(), KEY).limit(_SEEDING_SAMPLE).collect()
-    if not sample:
+    if rows.isEmpty():
         return rows.select(KEY, F.lit(0).alias("segment"))
-    modes = _opening_modes([tuple(row["values"]) for row in sample], count)
-    for _ in range(max_iterations):
-        previous, modes = modes, _refit_modes(rows, modes)
-        if modes == previous:
-            break
+    modes, tried = _opening_modes(rows, count, seed), []
+    while modes not in tried:
+        tried.append(modes)
+        modes = _refit_modes(rows, modes)
     return rows.select(KEY, _nearest_mode(modes).alias("segment"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.plans.profiles.export import merge_feeds
+from martwright.operators.joins import join_all
 from martwright.plans.profiles.feeds import KEY
 
 
@@ -54,13 +54,12 @@ def audience_cube(feeds: Mapping[str, DataFrame]) -> DataFrame:
     group, so plain counts do the work of distinct counts.
     """
     calls_abroad = F.bool_or(F.col("international_calling") == "Yes").alias("calls_abroad")
-    groups = merge_feeds(
-        [
-            _memberships(feeds["demographics"], {"home_emirate": 8, "age_band": 4}, "by_demographics"),
-            _memberships(feeds["usage"], {"data_consumption": 2}, "by_usage", calls_abroad),
-            _memberships(feeds["lifestyle"], {"travel_frequency": 1}, "by_lifestyle"),
-        ]
-    )
+    memberships = [
+        _memberships(feeds["demographics"], {"home_emirate": 8, "age_band": 4}, "by_demographics"),
+        _memberships(feeds["usage"], {"data_consumption": 2}, "by_usage", calls_abroad),
+        _memberships(feeds["lifestyle"], {"travel_frequency": 1}, "by_lifestyle"),
+    ]
+    groups = join_all(memberships, KEY)
     rolled_up = F.col("by_demographics") + F.col("by_usage") + F.col("by_lifestyle")
     return groups.groupBy(
         rolled_up.alias("rolled_up"), "home_emirate", "age_band", "data_consumption", "travel_frequency"

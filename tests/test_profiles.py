@@ -33,6 +33,23 @@ def test_the_export_keeps_every_attribute_and_a_retry_gives_the_same(request, sp
     assert len({(row[0], *row[28:]) for row in first}) == len({row[0] for row in first})
 
 
+def test_the_combinations_of_a_much_repeated_id_are_shared_among_tasks(spark):
+    def feed(name):
+        return spark.range(1000).selectExpr("greatest(id, 199) AS customer_id", f"id % 2 AS {name}")
+
+    merged = export.merge_feeds(map(feed, "abc")).withColumn("task", F.spark_partition_id())
+    counts = materialize(merged.groupBy("task", (F.col("customer_id") == 199).alias("hot"), *"abc").count())
+    assert_rows(counts.where("hot").groupBy(*"abc").sum("count"), [(*own, 100**3) for own in product((0, 1), repeat=3)])
+    assert_rows(counts.where("NOT hot").groupBy().sum("count"), [(800,)])
+    assert max(rows for _, rows in rows_of(counts.groupBy("task").sum("count"))) < 200**3 / 3
+
+
+def test_a_rare_segment_gets_a_mode_of_its_own(spark):
+    kind = F.when(F.col("id") < 2, "rare").when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    people = spark.range(5000).select(F.col("id").alias("customer_id"), *(kind.alias(name) for name in "abc"))
+    assert_rows(models.learn_segments(people).groupBy("segment").count().drop("segment"), [(2,), (2499,), (2499,)])
+
+
 def test_labels_are_uniform_and_independent(spark):
     labelled = rows_of(export.with_labels(spark.range(30_000).toDF("customer_id")))
     assert_shares([row[1:] for row in labelled], list(product(INCOME_CATEGORIES, SEGMENTS)))
