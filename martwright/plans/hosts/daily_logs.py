@@ -7,6 +7,9 @@ does: samples are committed to it first and written as text afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,13 @@ from martwright.plans.hosts.records import RULE, format_record, parse_records
 from martwright.sources import filesystem
 from martwright.sources.datasets import empty_table
 from martwright.sources.deliveries import delivery_days
-from martwright.sources.store import TableStore
+from martwright.sources.store import TableStore, Transaction
 from martwright.sources.workspace import materialize
 
 _SAMPLES = "samples"
+_LATE = "late_readings"
+_READINGS = ("cpu_pct", "mem_used_mb", "mem_total_mb", "disk_pct", "disk_size")
+_LATE_SCHEMA = "host string, captured_at timestamp_ntz, reading string, value string, reason string, day date"
 _UNWRITTEN_DAYS = "unwritten_days"
 _PLAIN_HOST = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 
@@ -50,6 +56,21 @@ def _in_ranges(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(shuffle_partitions(rows), "host", "captured_at")
 
 
+def _set_aside_late(journal: Transaction, samples: DataFrame, logged: DataFrame, days: Sequence[date]) -> None:
+    """Keep, once each, the readings of logged samples that their records lack."""
+
+    def readings(rows: DataFrame) -> DataFrame:
+        as_text = [F.col(name).cast("string").alias(name) for name in _READINGS]
+        return rows.unpivot(["host", "captured_at", "day"], as_text, "reading", "value")
+
+    key = ["host", "captured_at", "reading"]
+    known = journal.read(_LATE, or_empty=_LATE_SCHEMA).where(F.col("day").isin(*days))
+    lacking = readings(logged).where(F.col("value").isNull()).join(known, key, "left_anti")
+    late = materialize(readings(samples).dropna(subset="value").join(lacking, key, "left_semi"))
+    if not late.isEmpty():
+        journal.append(_LATE, late.withColumn("reason", F.lit("after_its_record")).select(*known.columns), ["day"])
+
+
 class DailyLogs:
     """The logs under one folder."""
 
@@ -59,7 +80,10 @@ class DailyLogs:
         self._journal = TableStore(spark, f"{folder}/journal")
 
     def append(self, texts: DataFrame) -> None:
-        """Log every sample that is not logged yet. An output that comes after its record is not added to it."""
+        """Log every sample that is not logged yet.
+
+        A record never changes once it is written. What later outputs would add to it goes to :meth:`late_readings`.
+        """
         filesystem.make_folder(self._spark, self._logs)
         self._finish_stopped_run()
         day = F.col("captured_at").cast("date")
@@ -67,6 +91,9 @@ class DailyLogs:
             days = delivery_days(texts.withColumn("day", day), "day")
             samples = derive_metrics(texts).withColumn("day", day)
             logged = journal.read(_SAMPLES, or_empty=samples.schema).where(F.col("day").isin(*days))
+            if _SAMPLES in journal:
+                samples = materialize(samples)
+                _set_aside_late(journal, samples, logged, days)
             samples = samples.join(logged, ["host", "captured_at"], "left_anti").hint("rebalance", "day")
             samples = journal.append(_SAMPLES, samples, partition_by=["day"])
             journal.progress[_UNWRITTEN_DAYS] = [each.isoformat() for each in days]
@@ -79,12 +106,19 @@ class DailyLogs:
         records = self._read_records().join(materialize(names), "host", "left")
         return parse_records(records.select(F.coalesce("full_name", "host").alias("host"), "log_name", "record"))
 
-    def _read_records(self) -> DataFrame:
-        if not filesystem.any_match(self._spark, f"{self._logs}/host=*"):
+    def late_readings(self) -> DataFrame:
+        """The readings that came after their sample was logged: its host and time, the reading's name and its value."""
+        return self._journal.read(_LATE, or_empty=_LATE_SCHEMA).drop("day")
+
+    def _read_records(self, days: Sequence[date] = ()) -> DataFrame:
+        """The records of these days, whose logs alone are listed, or else of all days."""
+        names = "data_log_{" + ",".join(f"{day.year:04}{day:%m%d}" for day in days) + "}.txt"
+        path = f"{self._logs}/host=*/log_name={names}" if days else self._logs
+        if not filesystem.any_match(self._spark, path if days else f"{path}/host=*"):
             return empty_table(self._spark, "host string, log_name string, record string")
         # Splitting at the rule that starts a record keeps files splittable; empty lines occur within records.
-        reader = self._spark.read.schema("value string, host string, log_name string")
-        pieces = reader.text(self._logs, lineSep=f"\n{RULE} ")
+        reader = self._spark.read.schema("value string, host string, log_name string").option("basePath", self._logs)
+        pieces = reader.text(path, lineSep=f"\n{RULE} ")
         first_lines = F.substring_index(F.regexp_replace("value", rf"\A(?:{RULE} )?", f"{RULE} "), "\n", 7)
         return pieces.select("host", "log_name", F.concat(first_lines, F.lit("\n")).alias("record"))
 
@@ -97,10 +131,9 @@ class DailyLogs:
     def _finish_stopped_run(self) -> None:
         """Write the records that a run committed to the journal but stopped before logging."""
         journal = self._journal.snapshot()
-        days = [F.lit(day).cast("date") for day in journal.progress.get(_UNWRITTEN_DAYS, [])]
+        days = [date.fromisoformat(day) for day in journal.progress.get(_UNWRITTEN_DAYS, [])]
         if days:
             due = _records(journal.read(_SAMPLES).where(F.col("day").isin(*days))).drop("captured_at")
-            written = self._read_records().where(F.col("log_name").isin(*map(_log_name, days)))
-            missing = due.exceptAll(written).withColumn("text", F.col("record"))
+            missing = due.exceptAll(self._read_records(days)).withColumn("text", F.col("record"))
             timed = parse_records(missing).withColumnsRenamed({"text": "record", "logged_at": "captured_at"})
             self._write(_in_ranges(timed))

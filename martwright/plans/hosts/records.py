@@ -96,9 +96,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_logs(texts: DataFrame) -> DataFrame:
-    """One row per record of the texts that are whole log files, each file once, numbered within it."""
-    logs = texts.where(F.col("origin") == "log").select("text_id", "host", "body").distinct()
+def parse_bodies(logs: DataFrame) -> DataFrame:
+    """Replace the column ``body``, a whole log file, by a row per record, numbered from 1 within it."""
     # The piece before the first rule has the number 0 and is no record.
-    pieces = logs.select("text_id", F.posexplode(F.split("body", f"(?md)^{RULE}")).alias("record_no", "record"), "host")
+    pieces = logs.select("*", F.posexplode(F.split("body", f"(?md)^{RULE}")).alias("record_no", "record")).drop("body")
     return parse_records(pieces.where("record_no > 0").withColumn("record", F.concat(F.lit(RULE), "record")))
+
+
+def parse_logs(texts: DataFrame) -> DataFrame:
+    """One row per record of the texts that are whole log files, each file once, numbered within it."""
+    records = parse_bodies(texts.where(F.col("origin") == "log").select("text_id", "host", "body").distinct())
+    return records.select("text_id", "record_no", *records.drop("text_id", "record_no").columns)

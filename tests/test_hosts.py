@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from martwright.plans.hosts import duckdb_sql, queries, reports
 from martwright.plans.hosts.daily_logs import DailyLogs
+from martwright.plans.hosts.log_folders import RECORDS, load_log_folder
 from martwright.plans.hosts.readings import derive_metrics
 from martwright.plans.hosts.records import parse_logs
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
@@ -62,6 +63,41 @@ def test_a_restart_logs_each_sample_once_even_within_one_second(spark, tmp_path,
     assert "".join(log_files(tmp_path)) == RECORD * 2 + EMPTY_RECORD * 2
 
 
+def test_an_output_that_comes_after_its_record_is_set_aside_once(spark, tmp_path):
+    logs = DailyLogs(spark, str(tmp_path))
+    for outputs in (SAMPLE[:1], SAMPLE[1:2], SAMPLE[:2]):
+        logs.append(texts(spark, outputs))
+    assert_rows(logs.read().select("cpu_pct", "mem_used_mb"), [(12.3, None)])
+    late = {"mem_used_mb": "3000", "mem_total_mb": "7953"}
+    assert_rows(logs.late_readings(), [("web", START, *reading, "after_its_record") for reading in late.items()])
+
+
+def test_plain_logs_are_loaded_as_they_appear_grow_empty_and_go(spark, tmp_path, store, namespace):
+    folder = tmp_path / "the logs"
+
+    def write(**bodies):
+        for host, body in bodies.items():
+            (folder / host).mkdir(parents=True, exist_ok=True)
+            (folder / host / "data_log_20250402.txt").write_text(body)
+
+    write(growing=RECORD[:70], emptied=RECORD, garbled=RECORD, rotated=RECORD, **{"a+b %2F 100": EMPTY_RECORD})
+    (folder / "growing/notes.txt").write_text(RECORD)
+    assert load_log_folder(str(folder), store).count() == 5
+
+    write(growing=RECORD * 2, emptied="", garbled="no record", new=RECORD)
+    (folder / "rotated/data_log_20250402.txt").unlink()
+    with stopping_at_commit():
+        load_log_folder(str(folder), store)
+    for _ in range(2):
+        load_log_folder(str(folder), store)
+
+    day, readings = date(2025, 4, 2), (START, 12.3, 3000, 7953, 37.7216, 41, "100G")
+    expected = [(host, day, n, *readings) for host, n in [("growing", 1), ("growing", 2), ("rotated", 1), ("new", 1)]]
+    expected += [("a+b / 100", day, 1, START + timedelta(minutes=15), *[None] * 6)]
+    store.snapshot().register(namespace)
+    assert_rows(spark.table(f"{namespace}.{RECORDS}").select(store.read(RECORDS).columns), expected)
+
+
 def test_very_long_outputs_and_logs_are_read_to_their_end(spark):
     noise = "9" * 200_000
     outputs = [(0, "top", f"{noise}\nCpu(s): {noise} us, 75.0 id\n"), (0, "log", RECORD * 20_000)]
