@@ -72,6 +72,35 @@ SELECT order_id, nullif(customer_name, '') AS customer_name, nullif(product, '')
        nullif(order_date, '') AS order_date
 FROM flat_orders"""
 
+STAR_CSV_REFRESH = f"""
+WITH extract AS ({ORDERS_CSV_HANDOFF})
+FROM (
+    WITH flat_orders AS (FROM extract)
+    SELECT order_id, customer_id, customer_name, product_id, product, date_id, order_date,
+           year({_DAY})::INTEGER AS year, month({_DAY})::INTEGER AS month, day({_DAY})::INTEGER AS day, amount
+    FROM (SELECT o.*, customer_id, product_id, date_id FROM {_with_ids("flat_orders", "min(order_id)")}))"""
+
+# Two lists are one change apart if they agree again after the first place where they differ.
+STAR_CUSTOMER_NAME_MATCHES = """
+WITH names AS (
+    SELECT customer_name, count(*) AS order_rows,
+           translate(trim(customer_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+           regexp_extract_all(plain, '(?s).') AS signs
+    FROM flat_orders WHERE customer_name IS NOT NULL GROUP BY customer_name),
+pairs AS (
+    SELECT a.customer_name, a.order_rows, b.customer_name AS other, b.order_rows AS other_rows, a.signs AS x,
+           b.signs AS y,
+           list_position([x[i] IS DISTINCT FROM y[i] FOR i IN range(1, len(x) + 2)], true) AS place
+    FROM names a JOIN names b
+      ON a.customer_name = b.customer_name
+      OR (a.plain <> '' AND b.plain <> '' AND abs(len(a.signs) - len(b.signs)) <= 1
+          AND levenshtein(a.plain, b.plain) <= 4))
+SELECT customer_name, order_rows, count(*) - 1 AS match_count,
+       first(other ORDER BY other_rows DESC, other) AS suggested_name
+FROM pairs
+WHERE x = y OR x[place + 1:] = y[place + 1:] OR x[place:] = y[place + 1:] OR x[place + 1:] = y[place:]
+GROUP BY ALL"""
+
 ORDERS_DATABASE_TRANSFER = """
 SELECT order_id, customer_name, product, CASE WHEN isfinite(amount) THEN amount END AS amount, order_date
 FROM flat_orders"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.star import loads, reports
+from martwright.plans.star import loads, name_matches, reports
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.database import session_database
 from martwright.sources.datasets import load_table
@@ -22,6 +22,19 @@ def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.refresh_star(_orders(spark, data_dir), store, fresh_name("star"))
 
 
+def star_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star from a CSV extract by way of CSV tables, and return the fact joined to its dimensions."""
+    folder, namespace = fresh_folder(spark, "star_csv"), fresh_name("star")
+    write_csv(_orders(spark, data_dir).select(*loads.ORDER_COLUMNS), f"{folder}/extract")
+    loads.refresh_star_from_csv(f"{folder}/extract", f"{folder}/csv", TableStore(spark, f"{folder}/store"), namespace)
+    joined, columns = spark.table(f"{namespace}.{loads.FACT}"), []
+    for dimension in loads.DIMENSIONS:
+        members = spark.table(f"{namespace}.{dimension.table}")
+        joined = joined.join(members, dimension.member_id)
+        columns += [dimension.member_id, *members.drop(dimension.member_id).columns]
+    return joined.select("order_id", *columns, "amount")
+
+
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after loading extract by extract, with stable dimension ids and corrected orders upserted."""
     return loads.load_extracts(_orders(spark, data_dir), TableStore.fresh(spark, "star"))
@@ -52,6 +65,11 @@ def star_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(_orders(spark, data_dir))
 
 
+def star_customer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer name, how many others are spelt almost like it, and the usual spelling among them."""
+    return name_matches.match_names(_orders(spark, data_dir))
+
+
 def orders_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat orders as CSV, and return what another tool would read from the files."""
     orders = _orders(spark, data_dir).select(*loads.ORDER_COLUMNS)

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans.star import loads, reports
+from martwright.plans.star.name_matches import match_names
 from martwright.sources.database import session_database
 from martwright.sources.datasets import load_table
 from martwright.sources.deliveries import OutOfOrderError
@@ -71,3 +74,31 @@ def test_extracts_keep_ids_stable_resume_and_load_once(orders, store):
     assert_rows(store.read("dim_customer"), [("Zed", 1), ("Ann", 2), (None, 3), ("Bo", 4)])
     with pytest.raises(OutOfOrderError):
         loads.load_extract(orders, store, date(2024, 5, 1))
+
+
+def test_name_matches_agree_with_comparing_all_names(spark):
+    def near(a, b):
+        a, b = (name.strip(" ").replace("A", "a") for name in (a, b))
+        at = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        return bool(a and b) and (a[at + 1 :] in (b[at + 1 :], b[at:]) or a[at:] == b[at + 1 :])
+
+    rng = random.Random(2)
+    names = [stem + "".join(rng.choices("aAbÉé🌿 ", k=rng.randrange(5))) for stem in ("", "x" * 29) for _ in range(300)]
+    rows, expected = Counter(names), []
+    for name, count in rows.items():
+        matches = [other for other in rows if other != name and near(name, other)]
+        expected.append((name, count, len(matches), min([name, *matches], key=lambda own: (-rows[own], own))))
+    assert_rows(match_names(frame(spark, "customer_name string", [(name,) for name in (*names, None)])), expected)
+
+
+def test_a_csv_extract_becomes_typed_tables_and_a_rerun_gives_the_same(spark, tmp_path, store, namespace):
+    header = ",".join(loads.ORDER_COLUMNS)
+    (tmp_path / "extract").mkdir()
+    (tmp_path / "extract/a.csv").write_text(f'{header}\n2,"Ann ""A""\nLee",NA,1.5,2024-02-29\n')
+    (tmp_path / "extract/b.csv").write_text(f'{header}\n1,"",NA,,2024-02-30\n3,,007,-2,\n')
+    with stopping_at_commit():
+        loads.refresh_star_from_csv(f"{tmp_path}/extract", f"{tmp_path}/csv", store, namespace)
+    loads.refresh_star_from_csv(f"{tmp_path}/extract", f"{tmp_path}/csv", store, namespace)
+    assert_rows(spark.table(f"{namespace}.fact_sales"), [(1, 1, 1, 1, None), (2, 2, 1, 2, 1.5), (3, 1, 2, 3, -2.0)])
+    assert_rows(spark.table(f"{namespace}.dim_customer"), [(None, 1), ('Ann "A"\nLee', 2)])
+    assert_rows(spark.table(f"{namespace}.dim_product"), [("NA", 1), ("007", 2)])
