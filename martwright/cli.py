@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
-import logging
-from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
-from typing import Literal, get_args, get_origin, get_type_hints
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.commands import CommandLine
 from martwright.functions.draws import DEFAULT_SEED
 from martwright.plans.hosts.daily_logs import DailyLogs
+from martwright.plans.hosts.log_folders import load_log_folder
 from martwright.plans.ledger import batch, bootstrap, pricing
 from martwright.plans.ledger.extracts import shop_requests, shop_table, shop_tables
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Ledger
@@ -23,36 +21,31 @@ from martwright.plans.reviews import ingest, latest_reviews, mart
 from martwright.plans.reviews.feeds import LINES_SCHEMA, read_delivery
 from martwright.plans.star import loads
 from martwright.plans.synthetic import shop
-from martwright.plans.synthetic.requests import BatchSize, make_batch
 from martwright.plans.synthetic.subscribers import FEEDS, make_feed
 from martwright.plans.warehouse import load, restatement, sync
 from martwright.registry import QUERIES
-from martwright.session import build_session
 from martwright.sources import filesystem
 from martwright.sources.database import Database
 from martwright.sources.store import TableStore
-from martwright.sources.workspace import materialize
 from martwright.streaming import hosts as host_streams
 from martwright.streaming import ledger as ledger_streams
 from martwright.streaming import reviews as review_streams
 from martwright.streaming.hosts import TEXTS_SCHEMA
 from martwright.streaming.micro_batches import read_arrivals
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
-
-
-def command(job: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer a function as a command. If it returns rows, the first few are shown."""
-    COMMANDS[job.__name__.replace("_", "-")] = job
-    return job
+main = CommandLine("martwright", "Warehouse loads and marts on Apache Spark.")
+command = main.command
 
 
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _lines(spark: SparkSession, path: str, delivered_on: date | None) -> DataFrame:
-    return read_delivery(spark, path, delivered_on) if delivered_on else spark.read.parquet(path)
+@partial(command, name="list")
+def list_queries() -> None:
+    """Name every query and what it returns."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")
 
 
 @command
@@ -65,9 +58,28 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 @command
-def export_profiles(spark: SparkSession, feeds: str, output: str, seed: int = DEFAULT_SEED) -> None:
+def register_store(spark: SparkSession, store: str, namespace: str) -> DataFrame:
+    """Register every table in STORE, the target folder of any job, in the catalog. No row is read or written."""
+    state = TableStore(spark, store).snapshot()
+    if not state.names():
+        raise SystemExit(f"no job has published a table in {store}")
+    state.register(namespace)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:namespace)", {"namespace": namespace})
+
+
+@command
+def unused_folders(spark: SparkSession, store: str) -> None:
+    """Name the folders in STORE that hold earlier states or failed writes, for you to expire. Deletes nothing."""
+    for folder in TableStore(spark, store).snapshot().unused_folders():
+        print(folder)
+
+
+@command
+def export_profiles(
+    spark: SparkSession, feeds: str, output: str, seed: int = DEFAULT_SEED, multi_line: bool = True
+) -> None:
     """Merge the CSV folders demographics, usage and lifestyle under FEEDS into labelled profiles in CSV."""
-    export.export_profiles(spark, feeds, output, seed)
+    export.export_profiles(spark, feeds, output, seed, multi_line)
 
 
 @command
@@ -76,6 +88,14 @@ def refresh_star(spark: SparkSession, source: str, target: str, namespace: str =
     loads.refresh_star(spark.read.parquet(source), TableStore(spark, target), namespace)
 
 
+@command
+def refresh_star_csv(
+    spark: SparkSession, source: str, target: str, namespace: str = "star", multi_line: bool = True
+) -> None:
+    """Rebuild the star schema from a CSV extract. Its four tables also go to TARGET/csv as CSV."""
+    loads.refresh_star_from_csv(source, f"{target}/csv", TableStore(spark, target), namespace, multi_line)
+
+
 @command
 def refresh_star_database(spark: SparkSession, connection: str, source: str = "orders", schema: str = "dwh") -> None:
     """Rebuild the star schema inside a database. CONNECTION is a JSON file with its url and properties."""
@@ -104,9 +124,12 @@ def build_mart(
     namespace: str = "reviews",
     delivered_on: date | None = None,
 ) -> None:
-    """Build the rating mart from two Parquet tables of lines or, given DELIVERED_ON, from JSON-lines files."""
-    feeds = (_lines(spark, path, delivered_on) for path in (business, reviews))
-    mart.build_mart(*feeds, TableStore(spark, target), namespace)
+    """Build the rating mart from two Parquet tables of lines, or add the JSON-lines files of DELIVERED_ON to it."""
+    store = TableStore(spark, target)
+    if delivered_on:
+        mart.load_files(business, reviews, delivered_on, store, namespace)
+    else:
+        mart.build_mart(spark.read.parquet(business), spark.read.parquet(reviews), store, namespace)
 
 
 @command
@@ -127,7 +150,8 @@ def run_deliveries(
 @command
 def upsert_reviews(spark: SparkSession, reviews: str, target: str, delivered_on: date | None = None) -> None:
     """Keep the latest state of each review, from a table of lines or, given DELIVERED_ON, JSON-lines files."""
-    latest_reviews.upsert_deliveries(_lines(spark, reviews, delivered_on), TableStore(spark, target))
+    lines = read_delivery(spark, reviews, delivered_on) if delivered_on else spark.read.parquet(reviews)
+    latest_reviews.upsert_deliveries(lines, TableStore(spark, target))
 
 
 @command
@@ -147,23 +171,6 @@ def apply_batch(
     batch.apply_batch(Ledger(TableStore(spark, ledger), namespace), spark.read.parquet(requests), load_time or _now())
 
 
-@command
-def grow_ledger(
-    spark: SparkSession,
-    ledger: str,
-    namespace: str = "sales",
-    customers: int = 5,
-    products: int = 3,
-    orders: int = 20,
-    updates: int = 3,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Invent a batch and apply it to a ledger. Orders need stored customers, products and three quiet days."""
-    target, now = Ledger(TableStore(spark, ledger), namespace), _now()
-    requests = make_batch(target, BatchSize(customers, products, orders, updates), now, seed)
-    batch.apply_batch(target, materialize(requests), now)
-
-
 @command
 def write_back_totals(spark: SparkSession, ledger: str, namespace: str = "sales") -> None:
     """Work out every order total of a ledger again from its lines."""
@@ -181,7 +188,7 @@ def load_warehouse(spark: SparkSession, ledger: str, target: str, namespace: str
 def sync_warehouse(
     spark: SparkSession, ledger: str, target: str, namespace: str = "warehouse", load_time: datetime | None = None
 ) -> None:
-    """Bring a loaded warehouse in step with LEDGER, the folder that apply-batch writes to."""
+    """Bring a warehouse, new or loaded, in step with LEDGER, the folder that apply-batch writes to."""
     state = TableStore(spark, ledger).snapshot()
     tables = {spec.name: state.read(spec.name) for spec in TABLES}
     sync.sync_warehouse(tables, TableStore(spark, target), namespace, load_time or _now())
@@ -202,6 +209,14 @@ def log_metrics(spark: SparkSession, source: str, logs: str) -> None:
     DailyLogs(spark, logs).append(spark.read.parquet(source))
 
 
+@command
+def load_logs(spark: SparkSession, logs: str, target: str, namespace: str = "hosts") -> None:
+    """Load the new and changed files LOGS/<host>/data_log_YYYYMMDD.txt into the table log_records."""
+    store = TableStore(spark, target)
+    load_log_folder(logs, store)
+    store.snapshot().register(namespace)
+
+
 @command
 def generate(
     spark: SparkSession,
@@ -257,38 +272,3 @@ def stream_requests(
     }[job]
     requests = read_arrivals(spark, source, ledger_streams.REQUESTS_SCHEMA)
     maintain(requests, shop_table(spark, ledger, spec), TableStore(spark, target), every).awaitTermination()
-
-
-def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame | None]) -> None:
-    hints = get_type_hints(job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        hint, flag = hints[name], "--" + name.replace("_", "-")
-        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        if get_origin(hint) is Literal:
-            parser.add_argument(flag, choices=get_args(hint), **presence)
-        else:
-            kind = (get_args(hint) or [hint])[0]
-            parser.add_argument(flag, type=getattr(kind, "fromisoformat", kind), **presence)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martwright", description="Warehouse loads and marts on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="Name every query and what it returns.")
-    for name, job in COMMANDS.items():
-        _add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    chosen = options.pop("command")
-    if chosen == "list":
-        for name, function in QUERIES.items():
-            print(f"{name}: {function.__doc__}")
-        return
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("martwright").setLevel(logging.INFO)
-    result = COMMANDS[chosen](spark or build_session(f"martwright {chosen}"), **options)
-    if result is not None:
-        result.show(truncate=False)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,23 +10,10 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import local_time
 from martwright.functions.draws import DEFAULT_SEED, Draw
 from martwright.operators.frames import union_all
-from martwright.operators.keys import highest_key
 from martwright.operators.sampling import sample_rows
 from martwright.operators.synthesis import reals
-from martwright.plans.ledger.batch import request_log
-from martwright.plans.ledger.tables import CUSTOMERS, ORDERS, PRODUCTS, Ledger
 from martwright.plans.ledger.updates import HIGHEST_FACTOR, LOWEST_FACTOR
-from martwright.plans.synthetic.shop import CONTACT_FIELDS, MOST_LINES, make_customers, make_orders, make_products
-
-
-@dataclass(frozen=True)
-class BatchSize:
-    """How many rows a batch inserts, and how many stored customers and products it updates."""
-
-    customers: int
-    products: int
-    orders: int
-    updates: int
+from martwright.plans.synthetic.shop import CONTACT_FIELDS
 
 
 def _as_requests(rows: DataFrame, kind: str, request_id: Column, *columns: Column | str) -> DataFrame:
@@ -57,37 +43,3 @@ def make_updates(
     factor = reals(float(LOWEST_FACTOR), float(HIGHEST_FACTOR))(draw.fork("factor"))
     reprices = reprices.withColumn("factor", factor.cast("decimal(6,4)"))
     return union_all([patches, reprices]).withColumn("requested_at", local_time(requested_at))
-
-
-def _inserts(rows: DataFrame, kind: str) -> DataFrame:
-    """Requests for rows whose first column is the request's id and whose last is left to the ledger."""
-    request_id, *fields, _ = rows.columns
-    return _as_requests(rows, kind, F.col(request_id), F.struct(*fields).alias(f"new_{kind}"))
-
-
-def make_batch(ledger: Ledger, size: BatchSize, run_time: datetime, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Requests of every kind for a ledger, with ids after those that it has seen.
-
-    Orders and updates name stored rows only, as ids are not known before the batch is applied.
-    """
-    spark, state = ledger.store.spark, ledger.store.snapshot()
-    customers, products, orders = (ledger.read(spec, state) for spec in (CUSTOMERS, PRODUCTS, ORDERS))
-    last_seen = highest_key(request_log(state), "request_id")
-    last_customer = last_seen + size.customers
-    last_product = last_customer + size.products
-    # Each order takes one id for itself and one for every line that it could have.
-    last_line = last_product + size.orders * (MOST_LINES + 1)
-    order_request = last_product + 1 + F.pmod("order_id", F.lit(max(size.orders, 1))) * (MOST_LINES + 1)
-
-    new_orders, lines = make_orders(customers, products, orders, size.orders, run_time, seed)
-    header = F.struct("order_date", "status", "shipping_method", "shipping_cost").alias("new_order")
-    line = (order_request.alias("order_request_id"), "product_id", "quantity", "discount")
-    requests = [
-        _inserts(make_customers(spark, size.customers, run_time, last_seen, seed), "customer"),
-        _inserts(make_products(spark, size.products, run_time, last_customer, seed), "product"),
-        _as_requests(new_orders, "order", order_request, header),
-        _as_requests(lines, "line", order_request + F.col("line_no"), *line),
-        make_updates(customers, products, size.updates, run_time, last_line, seed),
-    ]
-    nothing_omitted = F.array().cast("array<string>")
-    return union_all(requests).withColumns({"requested_at": local_time(run_time), "omitted": nothing_omitted})

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +13,17 @@ from martwright.sources.csv_files import read_csv
 from martwright.sources.database import session_database
 from martwright.sources.store import TableStore
 from tests.support.compare import assert_rows
+from tests.support.frames import stopping_at_commit
+
+NEW_APPLICATION = """
+import sys
+from martwright import cli, session
+settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.warehouse.dir": sys.argv[1]}
+spark = session.build_session("again", "local[2]", settings)
+for line in sys.argv[3:]:
+    cli.main(line.split(), spark)
+print([spark.table(name).count() for name in sys.argv[2].split()])
+"""
 
 
 @pytest.fixture
@@ -56,14 +70,44 @@ def test_generated_orders_become_a_star_in_files_and_in_a_database(spark, run, t
         assert database.scan_table(spark, "dwh.fact_sales", "order_id").count() == 40
 
 
-def test_the_mart_is_built_from_json_files(spark, run, tmp_path, namespace):
+def test_the_mart_keeps_earlier_reviews_from_day_to_day(spark, run, tmp_path, namespace):
+    command = "build-mart --target {tmp}/mart --namespace {namespace} --business {tmp}/business --reviews {tmp}/review"
+    days = [("2025-01-01", '{"business_id": "a", "name": "Alder"}\n', 5, (5.0, 1)), ("2025-01-02", "", 1, (3.0, 2))]
+    for day, listings, stars, expected in days:
+        (tmp_path / "business").write_text(listings)
+        (tmp_path / "review").write_text(json.dumps({"business_id": "a", "review_id": day, "stars": stars}))
+        with stopping_at_commit(after_it=stars == 1):
+            run(f"{command} --delivered-on {day}")
+        run(f"{command} --delivered-on {day}")
+        assert_rows(spark.table(f"{namespace}.rating_mart"), [("a", 1, *expected)])
+
+
+def test_a_new_application_reruns_jobs_and_registers_what_is_stored(spark, run, tmp_path, namespace):
     (tmp_path / "business").write_text('{"business_id": "a", "name": "Alder"}\n')
-    (tmp_path / "review").write_text('{"business_id": "a", "review_id": "r", "stars": 4}\n')
-    run("ingest-feeds --raw {tmp} --processed {tmp}/processed --namespace {namespace}")
-    feeds = "--business {tmp}/business --reviews {tmp}/review --delivered-on 2025-01-01"
-    run("build-mart --target {tmp}/mart --namespace {namespace} " + feeds)
-    assert spark.table(f"{namespace}.raw_review").count() == 1
-    assert_rows(spark.table(f"{namespace}.business_ratings"), [("a", 1, 4.0, 1)])
+    (tmp_path / "review").write_text('{"business_id": "a", "review_id": "r", "stars": 4}\n' * 2)
+    (tmp_path / "orders.csv").write_text("order_id,customer_name,product,amount,order_date\n" + "1,007,,2.5,\n" * 3)
+    reruns = [
+        "ingest-feeds --raw {tmp} --processed {tmp}/processed --namespace {namespace}",
+        "build-mart --target {tmp}/mart --namespace {namespace} --business {tmp}/business --reviews {tmp}/review"
+        " --delivered-on 2025-01-01",
+    ]
+    for line in reruns:
+        run(line)
+    run("refresh-star-csv --source {tmp}/orders.csv --target {tmp}/star --namespace {namespace} --no-multi-line")
+    customers = read_csv(spark, f"{tmp_path}/star/csv/dim_customer", "customer_name string, customer_id int")
+    assert_rows(customers, [("007", 1)])
+
+    tables = "{namespace}.raw_review {namespace}.rating_mart kept.fact_sales"
+    arguments = ["{tmp}/catalog", tables, *reruns, "register-store --store {tmp}/star --namespace kept"]
+    filled = [each.format(tmp=tmp_path, namespace=namespace) for each in arguments]
+    again = subprocess.run(
+        [sys.executable, "-c", NEW_APPLICATION, *filled],
+        cwd=Path(cli.__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert again.stdout.splitlines()[-1:] == ["[2, 1, 3]"], again.stderr
 
 
 def test_a_ledger_is_created_and_changed_and_the_warehouse_follows(spark, run, namespace):
@@ -81,16 +125,6 @@ def test_a_ledger_is_created_and_changed_and_the_warehouse_follows(spark, run, n
     assert lines.join(spark.table(f"{namespace}_dwh.fact_sales"), "order_item_id", "left_anti").isEmpty()
 
 
-def test_a_ledger_grows_from_nothing_without_a_rejected_request(spark, run, tmp_path, namespace):
-    for _ in range(2):
-        run("grow-ledger --ledger {tmp} --namespace {namespace} --customers 4 --orders 9 --updates 2")
-    sizes = [spark.table(f"{namespace}.{name}").count() for name in ("customers", "products", "orders")]
-    assert sizes == [8, 6, 9]
-    assert spark.table(f"{namespace}.order_items").select("order_id").distinct().count() == 9
-    log = TableStore(spark, str(tmp_path)).read("request_log")
-    assert log.where("violations IS NOT NULL").isEmpty() and log.where("kind IN ('patch', 'reprice')").count() == 4
-
-
 @pytest.mark.parametrize(
     ("line", "table"),
     [
