@@ -1,8 +1,7 @@
-"""Every query over typical, awkward and empty tables: its rows against its SQL, and the shape of its plan."""
+"""Every query over typical, awkward and empty tables: its rows against its SQL, and the shape of its plans."""
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,7 +14,8 @@ from martwright.plans.star import duckdb_sql as star
 from martwright.plans.warehouse import duckdb_sql as warehouse
 from martwright.registry import QUERIES
 from martwright.session import session_settings
-from tests.support.compare import assert_matches_sql, physical_plan, rows_of
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.plans import CHECKED, assert_scales, checking_plans
 from tests.support.settings import STRAINED
 
 SQL = {
@@ -33,16 +33,14 @@ SQL = {
     "stream_order_assembly": ledger.ASSEMBLED_ORDERS,
 }
 
-SETTINGS = {"small_dir": {}, "awkward_dir": STRAINED, "empty_dir": {}}
-
-DOES_NOT_SCALE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]+ (ASC|DESC)")
+SETTINGS = {"small_dir": {}, "awkward_dir": {**STRAINED, CHECKED: "true"}, "empty_dir": {}}
 
 
 def check(spark, name, data_dir, settings):
     session = spark.newSession()
     with session_settings(session, settings):
         result = QUERIES[name](session, data_dir)
-        assert not DOES_NOT_SCALE.search(physical_plan(result))
+        assert_scales(result)
         if name in SQL:
             assert_matches_sql(result, data_dir, SQL[name])
         else:
@@ -54,13 +52,14 @@ def outcomes(request, spark):
     """Starts all selected cases at once. On tables this small, Spark mostly waits, so they overlap well."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(
-            check, spark, case["name"], request.getfixturevalue(case["dataset"]), SETTINGS[case["dataset"]]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with checking_plans():
+        yield {
+            (case["name"], case["dataset"]): pool.submit(
+                check, spark, case["name"], request.getfixturevalue(case["dataset"]), SETTINGS[case["dataset"]]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
