@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, islice, repeat
+from itertools import combinations, filterfalse, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ _HASHES_AT_ONCE = 1 << 16
 _FINGERPRINTS_AT_ONCE = 1 << 15
 # Tasks report their groups as stars, and the stars of one component mostly share their centre.
 _STAR_PASSES = 4
+_MOST_EQUAL_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -34,19 +35,20 @@ class SimHash:
 
     The other two settings change the work, never the result. The 64 bits are cut into ``distance + equal_blocks``
     blocks, so linked fingerprints agree on ``equal_blocks`` of them and meet in one of the buckets that these name.
-    A larger value means more but smaller buckets, which pays from about a billion texts. A bucket is indexed in
-    runs of at most ``run_size`` fingerprints.
+    A bucket is indexed in runs of at most ``run_size`` fingerprints. More equal blocks mean more but smaller
+    buckets, and by default there are as few as let a usual bucket fit one run: 1 up to some 67 million fingerprints.
     """
 
     shingle_words: int = 4
     distance: int = 4
-    equal_blocks: int = 1
+    equal_blocks: int | None = None
     run_size: int = 16_384
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.equal_blocks, self.run_size) < 1:
+        equal_blocks = 1 if self.equal_blocks is None else self.equal_blocks
+        if min(self.shingle_words, equal_blocks, self.run_size) < 1:
             raise ValueError("shingle_words, equal_blocks and run_size must be at least 1")
-        if not 0 <= self.distance <= 64 - self.equal_blocks:
+        if not 0 <= self.distance <= 64 - equal_blocks:
             raise ValueError(f"fingerprints cannot be searched at a distance of {self.distance} bits")
 
     def fingerprint(self, text: bytes) -> int:
@@ -64,10 +66,16 @@ class SimHash:
             votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
         return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
 
-    def bucket_masks(self) -> np.ndarray:
-        blocks = self.distance + self.equal_blocks
+    def bucket_masks(self, fingerprints: int) -> np.ndarray:
+        """The bits that name a bucket, for each of the tables in which so many fingerprints are searched."""
+
+        def is_crowded(equal: int) -> bool:
+            return fingerprints >> equal * (64 // (self.distance + equal)) > self.run_size
+
+        equal = self.equal_blocks or next(filterfalse(is_crowded, range(1, _MOST_EQUAL_BLOCKS)), _MOST_EQUAL_BLOCKS)
+        blocks = self.distance + equal
         masks = [(1 << 64 * (block + 1) // blocks) - (1 << 64 * block // blocks) for block in range(blocks)]
-        return np.array(list(map(sum, combinations(masks, self.equal_blocks))), np.uint64).view(np.int64)
+        return np.array(list(map(sum, combinations(masks, equal))), np.uint64).view(np.int64)
 
 
 def gray_rank(fingerprint: Column) -> Column:
@@ -82,10 +90,10 @@ def gray_rank(fingerprint: Column) -> Column:
 def _sorted_runs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """The buckets in Gray order, cut into runs. A run is a top node of the index, with the bits that it agrees on."""
     fingerprint = F.col("fingerprint")
-    entries = fingerprints.select(fingerprint, F.posexplode(F.lit(settings.bucket_masks())).alias("table", "mask"))
-    bucketed = entries.select(
-        "table", fingerprint.bitwiseAND(F.col("mask")).alias("bucket"), gray_rank(fingerprint).alias("rank"), fingerprint
-    )
+    masks = settings.bucket_masks(fingerprints.count())
+    entries = fingerprints.select(fingerprint, F.posexplode(F.lit(masks)).alias("table", "mask"))
+    bucket = fingerprint.bitwiseAND(F.col("mask")).alias("bucket")
+    bucketed = entries.select("table", bucket, gray_rank(fingerprint).alias("rank"), fingerprint)
     numbered = number_rows(bucketed, ["table", "bucket", "rank"], "number")
     shared = F.bitwise_not(F.bit_and(fingerprint).bitwiseXOR(F.bit_or(fingerprint)))
     runs = numbered.groupBy("table", "bucket", F.floor(F.col("number") / settings.run_size).alias("cut")).agg(

@@ -90,6 +90,10 @@ def test_no_link_is_lost_however_buckets_are_cut(strained, search):
     assert found == brute_force(prints, search.distance)
 
 
+def test_a_larger_corpus_is_searched_in_more_tables_with_smaller_buckets():
+    assert [len(SimHash().bucket_masks(size)) for size in (0, 10**7, 10**9, 10**11)] == [5, 5, 15, 35]
+
+
 def test_odd_texts_copies_and_a_chain_of_edits(strained):
     words = prose(5, 600).split()
     chain = [" ".join(words[start : start + 300]) for start in range(0, 300, 2)]
