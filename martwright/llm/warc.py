@@ -68,7 +68,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         payload.alias("payload"),
     )
     candidates = materialize(described.where(F.col("size") >= min_revisit_bytes).drop("payload"))
-    groups = candidates.groupBy("identity").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = candidates.groupBy("identity").agg(original, F.count("*").alias("n"))
     copies = with_lookup(candidates, {"identity": F.col("identity")}, groups.where("n > 1").drop("n"))
     revisits = materialize(copies.where("original IS NOT NULL AND NOT page_id <=> original.page_id"))
 
@@ -123,7 +124,7 @@ def write_archives(
     smallest. Null HTML is an empty payload, a null or empty URL is ``about:blank``, and spaces and control
     characters in a URL are percent-encoded. Other columns are ignored, and an empty table gives no file.
 
-    A task starts a new file after ``file_bytes``. Names and record ids do not depend on the attempt, so a task
+    A task starts a new file after ``file_bytes``. Names and contents do not depend on the attempt, so a task
     that runs again replaces its own files. ``captured_at`` is in UTC unless it has a zone, and defaults to now.
     """
     spark = pages.sparkSession
@@ -145,7 +146,8 @@ def write_archives(
                         break
             yield pa.RecordBatch.from_pylist([written], _FILES)
 
-    return materialize(_plan_records(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_FILES)))
+    in_order = _plan_records(pages, min_revisit_bytes).sortWithinPartitions("page_id", "sha1", "url")
+    return materialize(in_order.mapInArrow(write, from_arrow_schema(_FILES)))
 
 
 def _whole_number(text: str | None) -> int | None:
@@ -185,7 +187,7 @@ class Salvaged(NamedTuple):
 def read_archives(
     spark: SparkSession, folder: str, with_payloads: bool = True, max_record_bytes: int = 1 << 30
 ) -> Salvaged:
-    """Read the ``.warc`` and ``.warc.gz`` files under a folder once, with a task per file, and store what they hold.
+    """Read the ``.warc`` and ``.warc.gz`` files under a folder once, each as a stream, and store what they hold.
 
     A record must pass the checks of its gzip member, version line, fields, length and block digest. Where one fails,
     the reader searches for the next member or version line that passes, and logs the bytes between as a gap. A
@@ -210,8 +212,6 @@ def read_archives(
             yield pa.RecordBatch.from_pylist(part, _FINDINGS)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = listing.load(folder).select("path")
-    spread = files.repartition(max(len(files.inputFiles()), 1))
-    found = materialize(spread.mapInArrow(read, from_arrow_schema(_FINDINGS)))
+    found = materialize(listing.load(folder).select("path").mapInArrow(read, from_arrow_schema(_FINDINGS)))
     gaps = found.where("problem IS NOT NULL").select("file", "offset", "length", "problem")
     return Salvaged(found.where("problem IS NULL").drop("problem"), gaps)

@@ -64,13 +64,14 @@ def test_damage_to_one_record_costs_no_other(compressed, victim, data):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_gap_names_its_bytes_and_its_problem(damaged, problem):
-    first = record(b"first", True)
-    assert read(first + damaged + record(b"last", False)) == ([b"first", b"last"], [(len(first), len(damaged), problem)])
+    first, last = record(b"first", True), record(b"last", False)
+    assert read(first + damaged + last) == ([b"first", b"last"], [(len(first), len(damaged), problem)])
 
 
 def test_records_of_other_writers_are_read():
     folded = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:y>\r\nWARC-Date: 2009\r\n"
-    folded += b"WARC-Block-Digest: sha256:%s\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n" % hashlib.sha256(b"hi").hexdigest().encode()
+    folded += b"WARC-Block-Digest: sha256:%s\r\n" % hashlib.sha256(b"hi").hexdigest().encode()
+    folded += b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     assert read(gzip.compress(folded * 2)) == ([b"hi", b"hi"], [])
     assert read(b"") == ([], [])
 
@@ -99,8 +100,9 @@ def test_a_round_trip_stores_each_payload_once(strained, tmp_path):
     assert_rows(summary(records), expected)
     urls = ["about:blank", "http://a/%20b%0D%0AWARC-Type:%20x", "http://c/é", "about:blank"]
     assert_rows(records.where("page_id < 5").select("url", "date"), [(url, "2025-04-01T00:00:00Z") for url in urls])
-    assert records.select("refers_to_record").dropna().subtract(records.select("record_id")).isEmpty() and gaps.isEmpty()
-    assert len(files) > 3 and sorted(size for *_, size in files) == sorted(path.stat().st_size for path in folder.iterdir())
+    assert records.select("refers_to_record").dropna().subtract(records.select("record_id")).isEmpty()
+    assert gaps.isEmpty() and len(files) > 3
+    assert sorted(size for *_, size in files) == sorted(path.stat().st_size for path in folder.iterdir())
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.iterdir())
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))
