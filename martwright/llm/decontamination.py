@@ -125,12 +125,13 @@ def _with_earlier(found: DataFrame, hits: DataFrame, digest: str) -> DataFrame:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20, text: str = "text"
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``, given items of ``item_id`` and ``text``.
+    """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
-    Every ``window`` consecutive words of an item are a pattern, and a shorter item is one pattern. A word is hit if
-    it lies in any occurrence. ``spans`` are the runs of such words, counted from 0 with the ``end`` left out, and
-    ``item_ids`` the different items that occur, sorted as strings. Null and empty texts have no words and match
-    nothing. An item with a null id hits words but is not listed. Repeated items count once.
+    The benchmark has an ``item_id`` and a ``text`` per item. Every ``window`` consecutive words of an item are a
+    pattern, and a shorter item is one pattern. A word is hit if it lies in any occurrence. ``spans`` are the runs of
+    such words, counted from 0 with the ``end`` left out, and ``item_ids`` the different items that occur, sorted as
+    strings. Null and empty texts have no words and match nothing. An item with a null id hits words but is not
+    listed. Repeated items count once, and repeated documents get equal results.
 
     The index is broadcast and the documents are read once, without a shuffle. A benchmark with more than
     ``block_bytes`` of words is taken in blocks of that size, each with its own pass over all documents, and the

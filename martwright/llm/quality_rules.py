@@ -7,6 +7,7 @@ So one doubtful rule does not reject a text that the others vouch for, as it wou
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from martwright.llm.columns import let, materialize_any, text_or_empty, with_fields
 from martwright.sources.workspace import fresh_name
 
+log = logging.getLogger(__name__)
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -26,7 +29,7 @@ _MAX_RULES = 12
 # Before it sees data, the model takes most texts to be good, a rule to be seldom wrong about a good text, and a
 # bad text to break about half of the rules. This counts as much as so many documents.
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_DOCUMENTS = 0.8, 0.99, 0.5, 20
-_CONVERGED = 1e-7
+_CONVERGED, _MAX_PASSES = 1e-7, 10_000
 
 
 def _repeated_words(words: Column) -> Column:
@@ -168,11 +171,13 @@ def fit_votes(votes: DataFrame) -> VoteModel:
         raise ValueError(f"there must be 1 to {_MAX_RULES} rules, not {rules}")
     patterns = {row[:-1]: row[-1] for row in sorted(votes.groupBy(*votes.columns).count().collect())}
     model = VoteModel(_PRIOR_GOOD_SHARE, (_PRIOR_ON_GOOD,) * rules, (_PRIOR_ON_BAD,) * rules)
-    while True:
+    for _ in range(_MAX_PASSES):
         before, model = model, _improve(model, patterns)
         old, new = ((own.good_share, *own.on_good, *own.on_bad) for own in (before, model))
         if math.dist(old, new) < _CONVERGED:
             return model
+    log.warning("the votes pin the rules' accuracies down so weakly that %d passes did not settle them", _MAX_PASSES)
+    return model
 
 
 def judge_quality(

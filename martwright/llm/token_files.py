@@ -152,8 +152,9 @@ def write_token_files(
     in_order = ranged.drop("origin").sortWithinPartitions("doc_id", F.xxhash64("text"))
     shards = materialize(in_order.mapInArrow(write_shard, _SHARDS))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = {f"first_{unit}": F.coalesce(F.sum(f"n_{unit}s").over(earlier), F.lit(0)) for unit in ("token", "sequence")}
-    shards.withColumns(firsts).write.parquet(f"{folder}/manifest")
+    for unit in ("token", "sequence"):
+        shards = shards.withColumn(f"first_{unit}", F.coalesce(F.sum(f"n_{unit}s").over(earlier), F.lit(0)))
+    shards.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 

@@ -23,7 +23,7 @@ def _lower(host: Column) -> Column:
 
 
 def split_url(url: Column | str) -> Column:
-    """A struct of ``host``, from the first ``://`` to ``/``, ``?`` or ``#``, and ``path``, from there to ``?`` or ``#``.
+    """The ``host``, from the first ``://`` to ``/``, ``?`` or ``#``, and the ``path``, from there to ``?`` or ``#``.
 
     A to Z are lower-cased in the host; a port or a user name stays in it. Null or no ``://`` gives two empty parts.
     """

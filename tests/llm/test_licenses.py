@@ -36,12 +36,12 @@ def test_similarities_are_those_of_dense_vectors(spark):
         vector = {term: frequency * rarity.get(term, 1) for term, frequency in frequencies(text).items()}
         return {term: weight / math.hypot(*vector.values()) for term, weight in vector.items()}
 
-    passages = ["released under the mit licence", "gnu gnu public license version 2", wording("ISC")[:150].lower(), "zzz"]
+    passages = ["under the mit licence", "gnu gnu public license version 2", wording("ISC")[:150].lower(), "zzz"]
     matches = match_passages(frame(spark, "passage_id int, passage string", list(enumerate(passages))))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(matches))
     *matched, unmatched = rows_of(matches)
     for (_, name, similarity), own in zip(matched, map(unit, passages)):
-        cosines = [(sum(own.get(term, 0) * weight for term, weight in unit(text).items()), spdx) for spdx, text in TEMPLATES]
+        cosines = [(sum(own.get(term, 0) * x for term, x in unit(text).items()), spdx) for spdx, text in TEMPLATES]
         assert (similarity, name) == (pytest.approx(max(cosines)[0], abs=1e-6), max(cosines)[1])
     assert unmatched == (3, None, None)
 
@@ -71,8 +71,8 @@ def test_files_state_their_licence_or_inherit_the_nearest(strained):
         *(("app/odd", text, "MIT", "inherited", "app/LICENSE") for text in ODD_TEXTS),
     ] * 2
     files = with_clashes(frame(strained, FILES, [case[:2] for case in cases]), "license", "directory", "digest")
-    scanned = scan_licenses(files)
-    assert_rows(scanned.select("path", "license", "origin", "license_path"), [(path, *rest) for path, _, *rest in cases])
+    scanned = scan_licenses(files).select("path", "license", "origin", "license_path")
+    assert_rows(scanned, [(path, *rest) for path, _, *rest in cases])
 
 
 def test_own_templates_ties_and_a_licence_at_the_top(spark):

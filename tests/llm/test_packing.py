@@ -18,7 +18,8 @@ from tests.support.compare import rows_of, sql_rows
 from tests.support.frames import frame
 
 PIECES = "doc_id bigint, start bigint, length bigint"
-HISTOGRAMS = st.lists(st.integers(0, 9) | st.integers(0, 10**11), min_size=1, max_size=24).map(lambda n: np.array([0, *n]))
+COUNTS = st.integers(0, 9) | st.integers(0, 10**11)
+HISTOGRAMS = st.lists(COUNTS, min_size=1, max_size=24).map(lambda n: np.array([0, *n]))
 
 
 def fill_of_sequences(places, window):
@@ -78,7 +79,8 @@ def test_sequences_hold_every_id_of_every_document_once(strained):
 
 def test_coarse_cells_never_overfill_and_the_layout_does_not_matter(spark):
     lengths = [*np.random.default_rng(1).integers(1, 101, 400).tolist(), *[33] * 200]
-    pieces = with_clashes(frame(spark, PIECES, [(n, 0, size) for n, size in enumerate(lengths)]), "offset", "rank", "cells")
+    plain = frame(spark, PIECES, [(n, 0, size) for n, size in enumerate(lengths)])
+    pieces = with_clashes(plain, "offset", "rank", "cells")
     first, second = (
         rows_of(pack_pieces(rows, window=100, resolution=7).select("sequence_id", "offset", "length", "doc_id", "rank"))
         for rows in (pieces, pieces.repartition(5))

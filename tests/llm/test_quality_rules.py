@@ -29,7 +29,7 @@ def test_counts_of_odd_and_long_texts(spark):
     distinct = [f"w{number}" for number in range(75)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT, "spam " * 40_000, "#" * 200_000]
     texts += ["".join(rng.choices("ab \n", k=60)) for _ in range(60)]
-    texts += [" ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26])]
+    texts += [" ".join((distinct * 2)[:size]) for size in (49, 50, 100, 101)]
     judged = judge_quality(with_clashes(documents(spark, texts), "n_words", "kept", "words", "c0"))
     expected = [(doc_id, *base_counts(text)) for doc_id, text in enumerate(texts)]
     assert_rows(judged.select("doc_id", *REPORTED, "base_failed"), expected)

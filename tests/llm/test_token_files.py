@@ -61,7 +61,8 @@ def test_documents_come_back_in_order_and_sequences_in_any(spark, tmp_path):
     assert_rows(read_token_files(spark, str(tmp_path)), expected)
 
     shards = [TokenShard(str(path)) for path in sorted(tmp_path.glob("*.arrow"))]
-    assert len(shards) > 1 and list(map(len, shards)) == [row.n_sequences for row in manifest.orderBy("shard").collect()]
+    assert len(shards) > 1
+    assert list(map(len, shards)) == [row.n_sequences for row in manifest.orderBy("shard").collect()]
     allocated = pa.total_allocated_bytes()
     sequences = [shard[index] for shard in shards for index in range(len(shard))]
     assert pa.total_allocated_bytes() <= allocated
