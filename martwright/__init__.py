@@ -1,3 +1,3 @@
 """Warehouse loads, versioned dimensions and marts on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
