@@ -39,7 +39,7 @@ def test_similarities_are_those_of_dense_vectors(spark):
     passages = ["under the mit licence", "gnu gnu public license version 2", wording("ISC")[:150].lower(), "zzz"]
     matches = match_passages(frame(spark, "passage_id int, passage string", list(enumerate(passages))))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(matches))
-    *matched, unmatched = rows_of(matches)
+    *matched, unmatched = sorted(rows_of(matches))
     for (_, name, similarity), own in zip(matched, map(unit, passages)):
         cosines = [(sum(own.get(term, 0) * x for term, x in unit(text).items()), spdx) for spdx, text in TEMPLATES]
         assert (similarity, name) == (pytest.approx(max(cosines)[0], abs=1e-6), max(cosines)[1])
