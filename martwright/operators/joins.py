@@ -42,10 +42,11 @@ def join_in_tiles(frames: Sequence[DataFrame], key: str) -> DataFrame:
     So the rows of each key are counted first. A crowded key's rows are cut into parts, and every combination of
     parts is a tile that is joined by itself. The frames are read more than once.
     """
-    crowded = materialize(_crowded(frames, key))
+    crowded = _crowded(frames, key)
     if crowded.isEmpty():
         return join_all(frames, key)
 
+    crowded = materialize(crowded)
     tile = [f"_part_{side}" for side in range(len(frames))]
 
     def in_tiles(own_side: int, frame: DataFrame) -> DataFrame:

@@ -12,19 +12,29 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from martwright.operators.keys import number_rows
 from martwright.session import GROUP_ROWS
-from martwright.sources.workspace import cached, materialize
+from martwright.sources.workspace import materialize
 
 PART = "_part"
 
+_FEW_KEYS = 32
+
 
 def crowded_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame | None, int]:
     """The keys with more than ``limit`` rows and their ``size``, and the largest size; else None and 0."""
-    with cached(rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > limit)) as crowded:
-        largest = crowded.agg(F.max("size")).first()[0]
-        return (materialize(crowded), largest) if largest else (None, 0)
+    crowded = rows.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > limit)
+    # Nearly always the largest few are all there are, and the rows need not be counted again to store them.
+    largest = crowded.orderBy(F.desc("size")).take(_FEW_KEYS + 1)
+    if not largest:
+        return None, 0
+    keys, sizes = map(list, zip(*largest))
+    if len(largest) > _FEW_KEYS or not isinstance(crowded.schema[key].dataType, (IntegralType, StringType)):
+        return materialize(crowded), sizes[0]
+    listed = F.arrays_zip(F.lit(keys), F.lit(sizes)).cast(ArrayType(crowded.schema.toNullable()))
+    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)), sizes[0]
 
 
 @dataclass(frozen=True)

@@ -112,8 +112,9 @@ def ingest_raw_feeds(
     """
     catalog.create_namespace(spark, namespace, processed_folder)
     ingest = partial(_ingest_feed, own_session(spark, ALL_FIELDS_SETTINGS), raw_folder, processed_folder, namespace)
+    replaced = [feed for feed in feeds if spark.catalog.tableExists(f"{namespace}.raw_{feed}")]
     reports = in_parallel(spark, *(partial(ingest, feed) for feed in feeds))
-    for feed in feeds:
+    for feed in replaced:
         # The caller's session may be unable to read names that differ only in case. It then has nothing to refresh.
         with suppress(AnalysisException):
             spark.catalog.refreshTable(f"{namespace}.raw_{feed}")

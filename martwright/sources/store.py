@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.ranking import latest_per_key
+from martwright.session import in_parallel
 from martwright.sources import catalog, filesystem
 from martwright.sources.datasets import as_struct, empty_table
 from martwright.sources.workspace import fresh_folder, scratch_scope
@@ -87,15 +89,16 @@ class Snapshot:
     def register(self, namespace: str, *names: str) -> None:
         """Create the namespace if absent and point catalog entries at these tables, or at all. No row is read."""
         catalog.create_namespace(self.spark, namespace, self._folder)
-        for name in names or self._tables:
-            table = self._tables[name]
-            # A partitioned write of no rows leaves no file, and a view could not tell that folder's columns.
-            folders = [each for each in self.folders(name) if filesystem.any_match(self.spark, f"{each}/[^_.]*")]
-            if not folders:
-                folders = [self._path(name, 0)]
-                filesystem.make_folder(self.spark, folders[0])
-            entry = f"{namespace}.{name}"
-            catalog.point_table_at(self.spark, entry, table.struct, folders, table.partition_by, table.key)
+        in_parallel(self.spark, *(partial(self._register_table, namespace, name) for name in names or self._tables))
+
+    def _register_table(self, namespace: str, name: str) -> None:
+        table = self._tables[name]
+        # A partitioned write of no rows leaves no file, and a view could not tell that folder's columns.
+        folders = [each for each in self.folders(name) if filesystem.any_match(self.spark, f"{each}/[^_.]*")]
+        if not folders:
+            folders = [self._path(name, 0)]
+            filesystem.make_folder(self.spark, folders[0])
+        catalog.point_table_at(self.spark, f"{namespace}.{name}", table.struct, folders, table.partition_by, table.key)
 
     def _path(self, name: str, write: int) -> str:
         return f"{self._folder}/{name}/{_WRITE_ID}={write}"
