@@ -19,6 +19,10 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that loops over deliveries compiles more classes per pass than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every stream and every own session would compile the same classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each plan is described anew after every adaptive step, although the web page that would show it is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # Spark splits a hot key of a join by default, but not if that costs a shuffle. Its default size for "hot"

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests run in one with an offset and summer time.
