@@ -51,8 +51,9 @@ def run_with_stops(store, start):
         with stopping_at_commit(after_it=after_it):
             start().awaitTermination()
         assert store.snapshot().progress[LAST_BATCH] == 0
-    start().awaitTermination()
-    assert store.snapshot().progress[LAST_BATCH] == 2
+    last_run = start()
+    last_run.awaitTermination()
+    assert store.snapshot().progress[LAST_BATCH] == 2 and not last_run.lastProgress.stateOperators
 
 
 def test_readings_are_appended_once_to_their_own_day(spark, arrivals, awkward_dir, tmp_path, monkeypatch):
