@@ -48,17 +48,30 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     return let(F.lower(text), passages)
 
 
-def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
-    """The damped ``frequency`` of each ``term`` in each lower-case ``passage``. Terms are words and pairs of words."""
+def _term_counts(passages: DataFrame, key: str) -> DataFrame:
+    """The damped ``frequency`` of each ``term`` in each lower-case ``passage``. Terms are words and pairs of words.
 
-    def with_pairs(words: Column) -> Column:
+    They are sorted and counted within the row, so a task holds the terms of one passage at a time.
+    """
+
+    def sorted_terms(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        return F.sort_array(F.concat(words, F.array_compact(pairs)))
+
+    def counted(terms: Column) -> Column:
+        def runs(lasts: Column) -> Column:
+            def run(last: Column, number: Column) -> Column:
+                count = last - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
+                return F.struct(terms[last].alias("term"), (1 + F.log(count)).alias("frequency"))
+
+            return F.transform(lasts, run)
+
+        ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
+        return let(F.array_compact(ends), runs)
 
     spelt = F.replace(F.col("passage"), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]++(?:\.\d++)?"), 0)
-    terms = passages.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
+    return passages.select(key, F.inline(let(let(words, sorted_terms), counted)))
 
 
 def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
