@@ -31,53 +31,67 @@ _MAX_RULES = 12
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_DOCUMENTS = 0.8, 0.99, 0.5, 20
 _CONVERGED, _MAX_PASSES = 1e-7, 10_000
 
+_FINISHED_LINE = r"[.!?…。！？][\s&&[^\n]]*+[\"'”’»)]?[\s&&[^\n]]*+(?:\n|\z)"
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of three words that occurs twice or more. Sorting brings those together."""
 
-    def covered(windows: Column) -> Column:
-        def is_repeat(position: Column) -> Column:
-            return windows[position]["words"] == windows[position - 1]["words"]
+def _twins(entries: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The ``start`` of each entry that shares its ``key`` with another. Sorting brings those together."""
+
+    def starts(ordered: Column) -> Column:
+        seconds = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda n: key(ordered[n]) == key(ordered[n - 1]))
+        pairs = F.transform(seconds, lambda n: F.array(start(ordered[n - 1]), start(ordered[n])))
+        return F.when(F.size(ordered) > 1, F.array_distinct(F.flatten(pairs))).otherwise(F.array())
 
-        def positions(position: Column) -> Column:
-            return F.array(*(windows[position - back]["at"] + step for back in (0, 1) for step in range(3)))
+    return let(F.sort_array(entries), starts)
 
-        repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), is_repeat)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
 
-    def window(at: Column) -> Column:
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window of three words that occurs twice or more.
+
+    Windows are sorted as numbers first, with a hash in the upper half and the start in the lower. Only those that
+    share a hash are then spelt out and compared, so the count is exact.
+    """
+
+    def hashed(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], last).cast("bigint"), 32).bitwiseOR(at)
+
+    def spelt(at: Column) -> Column:
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(in_order, covered)).otherwise(0)
+    numbers = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    suspects = _twins(numbers, lambda n: F.shiftright(n, 32), lambda n: n.bitwiseAND(0xFFFFFFFF).cast("int"))
+    repeats = _twins(F.transform(suspects, spelt), lambda window: window["words"], lambda window: window["at"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def measure(text: Column | str) -> Column:
-    """A struct of the counts that the rules look at. Words are runs of anything but ASCII white space."""
+    """A struct of the counts that the rules look at.
+
+    Words are runs of anything but ASCII white space. Combining marks count as letters.
+    """
     text = text_or_empty(text)
 
     def counts(parts: Column) -> Column:
-        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
+        words, lines, outline = parts["words"], parts["lines"], parts["outline"]
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(outline, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_finished_lines": F.regexp_count(marks, F.lit(r"[.!?…。！？][\"'”’»)]?(?:\n|\z)")),
-            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(marks, F.lit(r"[^\p{L}\n]")),
-            "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+            "n_finished_lines": F.regexp_count(outline, F.lit(_FINISHED_LINE)),
+            "n_capitals": F.regexp_count(outline, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(outline, F.lit(r"[^\s\p{L}]")),
+            "n_letterless_words": F.regexp_count(outline, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in found.items()))
 
-    # With each stretch of small letters and spaces cut down to one letter, a text is quick to search again and again.
-    marks = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}][a-z \p{Ll}\p{Lo}\p{M}]*+", "a")
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
-        F.regexp_replace(marks, r"[\s&&[^\n]]+", "").alias("marks"),
+        # With each stretch of words in small letters cut down to one letter, a text is quick to search many times.
+        F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}][a-z \p{Ll}\p{Lo}\p{M}]*(?<! )", "a").alias("outline"),
     )
     return let(parts, counts)
 

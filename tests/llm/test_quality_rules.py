@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import queries
 from martwright.llm.quality_rules import REPORTED, fit_votes, judge_quality, measure
@@ -37,6 +38,21 @@ def test_counts_of_odd_and_long_texts(spark):
     assert judged.where("base_failed AND kept OR kept IS NULL OR words <> 'mine'").isEmpty()
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    words = spark.range(300_000).select(F.hex(F.xxhash64("id")).alias("word"))
+    alike = words.groupBy(F.hash(F.lit("x"), F.lit("y"), "word")).agg(F.collect_list("word").alias("words"))
+    first, second = alike.where("size(words) = 2").first()["words"]
+    texts = [f"x y {first} x y {second}", f"x y {first} x y {second} x y {first}"]
+    assert_rows(documents(spark, texts).select("doc_id", measure("text")["n_repeat_words"]), [(0, 0), (1, 6)])
+
+
+def test_what_the_rules_see_of_a_text(spark):
+    text = 'Just 12 words  -- or "SO." \r\nand a2 3b  4 \n\nthe end ! ) '
+    counts = documents(spark, [text]).select(measure("text").alias("counts")).select("counts.*")
+    seen = counts.select("n_lines", "n_finished_lines", "n_capitals", "n_non_letters", "n_letterless_words")
+    assert_rows(seen, [(3, 2, 3, 12, 5)])
+
+
 def test_measuring_needs_no_python_and_no_shuffle(spark, small_dir):
     measured = spark.read.parquet(f"{small_dir}/documents.parquet").select(measure("text"))
     assert not re.search("Python|Arrow|Exchange", physical_plan(measured))
