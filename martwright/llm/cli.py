@@ -80,7 +80,7 @@ def find_contamination(spark: SparkSession, docs: str, benchmark: str, output: s
 
 @command
 def count_tokens(spark: SparkSession, docs: str, model: str, output: str, limit: int = 4096) -> None:
-    """Count the tokens of each document under a SentencePiece MODEL."""
+    """Count the tokens of each document under MODEL, a SentencePiece model or a .tiktoken file."""
     token_counts.count_tokens(spark.read.parquet(docs), model, limit).write.parquet(output)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable, Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from martwright.llm.piece_model import PieceModel, parse_piece_model
 from martwright.llm.tasks import boundaries, map_texts, read_model_file, utf8
 from martwright.llm.word_cache import WordCache
 
+# The usual words of byte-level vocabularies: contractions, and runs of letters, digits, other signs or white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def count_merges(word: Sequence, rank_of: Callable[[Sequence], int | None]) -> int:
     """How often two neighbours merge, if the pair of the lowest rank always goes first, and of equals the leftmost.
@@ -77,15 +83,52 @@ class TokenCounter:
         return pa.array(np.diff(boundaries(np.array(counts, np.int64)[which])[np.searchsorted(cuts, edges)]))
 
 
-def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, text: str = "text") -> DataFrame:
+def parse_byte_ranks(content: bytes) -> dict[bytes, int]:
+    """Read a tiktoken file, which has a token in base 64 and its rank on each line."""
+    lines = filter(None, map(bytes.split, content.splitlines()))
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("cannot count with ranks that lack a token for some byte")
+    return ranks
+
+
+class ByteTokenCounter:
+    """Counts the tokens of UTF-8 texts under byte-level ranks. Merges stay within the matches of ``pattern``."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = WORD_PATTERN):
+        self._ranks = ranks
+        self._pattern = regex.compile(pattern)
+        self._words = WordCache(lambda words: map(self._count_word, words))
+
+    def _count_word(self, word: bytes) -> int:
+        return 1 if word in self._ranks else len(word) - count_merges(word, self._ranks.get)
+
+    def __call__(self, texts: list[bytes]) -> pa.Array:
+        matches = ([found[0] for found in self._pattern.finditer(text.decode(errors="replace"))] for text in texts)
+        words = pa.array(matches, pa.large_list(pa.large_binary()))
+        counts, which = self._words.look_up(words.values)
+        return pa.array(np.diff(boundaries(np.array(counts, np.int64)[which])[words.offsets.to_numpy()]))
+
+
+def count_tokens(
+    docs: DataFrame, model_path: str, limit: int = 4096, text: str = "text", pattern: str = WORD_PATTERN
+) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens), in one pass without a shuffle.
 
     ``model_path`` names a SentencePiece BPE model, and the count is what that library encodes the text to: no begin
     or end token, a token per byte of an unknown character, and ``<s>`` in a text as ordinary characters. Null and
     empty texts have no bytes and no tokens. Repeated rows are each counted.
+
+    A path that ends in ``.tiktoken`` names byte-level ranks instead, and the count is that of tiktoken's ordinary
+    encoding. Such a file does not say how texts are split into words, so ``pattern`` does.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(parse_piece_model(read_model_file(spark, model_path)))
-    tokens = map_texts(spark, text, lambda: TokenCounter(model.value), "bigint")
+    content = read_model_file(spark, model_path)
+    if model_path.endswith(".tiktoken"):
+        new_counter = partial(ByteTokenCounter, parse_byte_ranks(content), pattern)
+    else:
+        new_counter = partial(TokenCounter, parse_piece_model(content))
+    shared = spark.sparkContext.broadcast(new_counter)
+    tokens = map_texts(spark, text, lambda: shared.value(), "bigint")
     sizes = F.struct(F.octet_length(utf8(text)).cast("bigint").alias("n_bytes"), tokens.alias("n_tokens"))
     return with_fields(docs, sizes.withField("over_limit", tokens > limit))

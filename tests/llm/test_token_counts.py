@@ -6,10 +6,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from martwright.llm import queries
 from martwright.llm.piece_model import parse_piece_model
-from martwright.llm.token_counts import TokenCounter, count_merges, count_tokens
+from martwright.llm.token_counts import (
+    WORD_PATTERN,
+    ByteTokenCounter,
+    TokenCounter,
+    count_merges,
+    count_tokens,
+    parse_byte_ranks,
+)
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, with_clashes
 from tests.support.compare import assert_rows, physical_plan, sql_rows
 
@@ -57,7 +65,22 @@ def test_odd_and_long_documents(spark, path, library):
     assert count_tokens(documents(spark, []), path).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "pattern"), [("byte_bpe_50k.tiktoken", WORD_PATTERN), ("byte_bpe_multi_50k.tiktoken", r"(\s?)\S+|\s+")]
+)
+def test_byte_level_ranks_count_as_in_their_library(spark, name, pattern):
+    path = queries.tokenizer_path(name)
+    ranks = parse_byte_ranks(Path(path).read_bytes())
+    library = Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT, "a" * 20_000]
+    counted = count_tokens(documents(spark, texts), path, pattern=pattern)
+    assert_rows(counted.drop("text"), expected(library, enumerate(texts), 4096))
+    assert ByteTokenCounter(ranks, pattern)([b"", b""]).to_pylist() == [0, 0]
+
+
 def test_a_model_of_another_kind_is_refused():
+    with pytest.raises(ValueError, match="lack a token for some byte"):
+        parse_byte_ranks(b"YQ== 0\n")
     with pytest.raises(ValueError, match="is not a BPE model"):
         parse_piece_model(b"\x12\x02\x18\x01")
 
