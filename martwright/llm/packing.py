@@ -99,15 +99,23 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3, resolutio
     return stored.join(placed.select(key, "sequence_id", offset.alias("offset")), key).drop(key)
 
 
-def assemble_sequences(packed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: ``n_tokens``, its ``ids`` padded to the window, and its ``pieces`` for attention masks."""
+def assemble_sequences(
+    packed: DataFrame, window: int = 4096, pad_id: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
+    """A row per sequence: ``n_tokens``, its ``ids`` padded to the window, and its ``pieces`` for attention masks.
+
+    For a trainer that also takes shorter shapes, turn ``pad_powers_of_two`` off. A sequence whose length is a power
+    of two then stays as it is.
+    """
     members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), members.alias("members"))
     ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    is_padded = F.lit(pad_powers_of_two) | (F.bit_count("n_tokens") > 1)
+    width = F.when(is_padded, window).otherwise(F.col("n_tokens").cast("int"))
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(ids, window * ID_TYPE.itemsize, padding).alias("ids"),
+        F.rpad(ids, width * ID_TYPE.itemsize, padding).alias("ids"),
         F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
     )

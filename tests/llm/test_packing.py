@@ -14,7 +14,7 @@ from martwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martwright.llm.packing_plan import full_combinations, plan_sequences, solve_repeats
 from martwright.llm.queries import END_ID, TRAINING_TOKENIZER, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, library_ids, prose, with_clashes
-from tests.support.compare import rows_of, sql_rows
+from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.frames import frame
 
 PIECES = "doc_id bigint, start bigint, length bigint"
@@ -77,6 +77,15 @@ def test_sequences_hold_every_id_of_every_document_once(strained):
     assert np.mean(fill_of_sequences(places, 64)) > 0.98 * 64
 
 
+@pytest.mark.parametrize(("pad_powers_of_two", "widths"), [(True, [8, 8, 8, 8]), (False, [1, 8, 4, 8])])
+def test_a_sequence_of_a_power_of_two_can_stay_unpadded(spark, pad_powers_of_two, widths):
+    rows = [(n, 0, size, n, 0) for n, size in enumerate([1, 3, 4, 8])]
+    places = frame(spark, f"{PIECES}, sequence_id bigint, offset bigint", rows)
+    packed = places.selectExpr("*", "CAST(repeat('abcd', CAST(length AS int)) AS binary) AS ids")
+    sequences = assemble_sequences(packed, window=8, pad_powers_of_two=pad_powers_of_two)
+    assert_rows(sequences.selectExpr("sequence_id", "length(ids) div 4"), list(enumerate(widths)))
+
+
 def test_coarse_cells_never_overfill_and_the_layout_does_not_matter(spark):
     lengths = [*np.random.default_rng(1).integers(1, 101, 400).tolist(), *[33] * 200]
     plain = frame(spark, PIECES, [(n, 0, size) for n, size in enumerate(lengths)])
