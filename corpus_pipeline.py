@@ -17,8 +17,10 @@ from martwright.llm.quality_classifier import score_quality
 from martwright.llm.quality_rules import judge_quality
 from martwright.llm.queries import PIECE_COLUMNS, quality_model, training_pieces
 from martwright.llm.simhash import drop_near_duplicates
+from martwright.operators.frames import union_all
 from martwright.sources.datasets import load_table
-from martwright.sources.workspace import fresh_folder, scratch_scope
+from martwright.sources.store import TableStore
+from martwright.sources.workspace import fresh_folder
 
 
 def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
@@ -66,12 +68,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents. Each result is written to the shared folder and read from there."""
-    folder = fresh_folder(spark, "corpus")
+def build_corpus(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Apply the stages to the dataset's documents, and return what the last one gives.
+
+    Each result is written as a Parquet table of the store in ``target``, under its stage's name, and read from there
+    by the next stage. A job that is started again carries on after its last finished stage, so the dataset must not
+    change in between. A target that was begun with another dataset is refused.
+    """
+    store, dataset = TableStore(spark, target), str(sf_dir).rstrip("/")
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        with store.transaction() as transaction:
+            if (begun_with := transaction.progress.setdefault("dataset", dataset)) != dataset:
+                raise ValueError(f"{target} holds the corpus of {begun_with}")
+            if name not in transaction:
+                transaction.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
+
+
+def dropped_documents(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Each ``doc_id`` that a finished corpus lacks, and the stage that it was ``dropped_by``. Only ids are read.
+
+    Rows that share an id, null included, count as one document, which is dropped when its last row is.
+    """
+    names, stored = [name for name, _ in STAGES], TableStore(spark, target).snapshot()
+    tables = [load_table(spark, sf_dir, "documents"), *map(stored.read, names)]
+    seen = union_all(rows.select("doc_id", F.lit(passed).alias("passed")) for passed, rows in enumerate(tables))
+    fates = seen.groupBy("doc_id").agg(F.get(F.lit(names), F.max("passed")).alias("dropped_by"))
+    return fates.where("dropped_by IS NOT NULL")
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the corpus of a dataset in a new place in the shared folder."""
+    return build_corpus(spark, sf_dir, fresh_folder(spark, "corpus"))

@@ -42,6 +42,32 @@ def test_exactly_the_clean_documents_are_packed_whole(spark, corpus_dir):
     assert found == {doc_id: library_ids(text) for doc_id, text in enumerate(CLEAN)}
 
 
+def test_a_stopped_build_carries_on_and_accounts_for_every_document(spark, corpus_dir, tmp_path, monkeypatch):
+    def below(limit):
+        return lambda spark, docs, sf_dir: docs.where(f"doc_id < {limit}")
+
+    def stops(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 50, 'stopped while writing') IS NULL")
+
+    target, last = str(tmp_path), len(TEXTS) - 1
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", below(last)), ("second", stops)])
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.build_corpus(spark, corpus_dir, target)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stops), ("second", below(last - 2))])
+    built = corpus_pipeline.build_corpus(spark, corpus_dir, target)
+    assert_rows(built.select("doc_id"), [(doc_id,) for doc_id in range(last - 2)])
+    dropped = corpus_pipeline.dropped_documents(spark, corpus_dir, target)
+    assert_rows(dropped, [(last - 2, "second"), (last - 1, "second"), (last, "first")])
+
+
+def test_a_target_serves_one_dataset(spark, corpus_dir, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.build_corpus(spark, corpus_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="holds the corpus of"):
+        corpus_pipeline.build_corpus(spark, small_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
