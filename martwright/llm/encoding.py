@@ -8,11 +8,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.tasks import boundaries, expand_ranges, in_slices
-from martwright.llm.word_cache import WordCache
+from martwright.llm.word_cache import PackedWordCache
 
 ID_TYPE = np.dtype("<u4")
 
@@ -71,8 +72,10 @@ def _split_words(data: bytes) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.flatnonzero(opens)
 
 
-def _flatten(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(packed), ID_TYPE), boundaries(map(len, packed)) // ID_TYPE.itemsize
+def _flatten(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in an unsliced binary array, without a copy, and the boundaries of its values."""
+    edges = boundaries(pc.binary_length(packed).to_numpy()) // ID_TYPE.itemsize
+    return np.frombuffer(packed.buffers()[2] or b"", ID_TYPE, edges[-1]), edges
 
 
 class Encoder:
@@ -91,16 +94,17 @@ class Encoder:
         self._words = None
         if _encodes_words_alone(json.loads(definition)):
             suffix = self._tokenizer.model.end_of_word_suffix
-            self._words = WordCache(self._ids_of_words)
+            self._words = PackedWordCache(self._ids_of_words)
             self._ends_word = np.zeros(self.highest_id + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text followed by ``end_id``, and the boundaries of the texts."""
-        if self._words:
+        if self._words is not None:
             ids, edges = self._word_by_word(texts)
         else:
-            ids, edges = _flatten([self._ids(text.decode(errors="replace")).tobytes() for text in texts])
+            packed = [self._ids(text.decode(errors="replace")).tobytes() for text in texts]
+            ids, edges = _flatten(pa.array(packed, pa.large_binary()))
         return np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges))
 
     def _ids(self, text: str) -> np.ndarray:

@@ -7,6 +7,7 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Value = TypeVar("Value")
 
@@ -52,3 +53,50 @@ class WordCache(Generic[Value]):
         if len(self._frequent) > self._capacity:
             while len(self._frequent) > keep:
                 self._frequent.popitem()
+
+
+class PackedWordCache:
+    """Holds the byte strings of at most ``capacity`` short words in Arrow arrays, without a Python object per word.
+
+    That is small enough to stay in a worker between tasks. Each call reads all the words held, so it suits large
+    slices of text. When it is full, the words that came up in the fewest calls go first, and of those the oldest.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = 400_000):
+        self._compute = compute
+        self._capacity = capacity
+        self._words = self._values = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The values of the different words, and for every word the position of its value."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        held = np.flatnonzero(matches >= 0)
+        positions = np.full(len(distinct), -1, np.int32)
+        positions[matches[held]] = np.arange(len(held))
+        unseen = np.flatnonzero(positions < 0)
+        positions[unseen] = np.arange(len(held), len(distinct))
+
+        new_words = distinct.take(unseen)
+        new_values = pa.array(self._compute(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        values = pa.concat_arrays([self._values.take(held), new_values])
+        self._uses[held] += 1
+        self._remember(new_words, new_values)
+        return values, positions[encoded.indices.to_numpy()]
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_KEPT)
+        words = pa.concat_arrays([self._words, words.filter(is_short)])
+        values = pa.concat_arrays([self._values, values.filter(is_short)])
+        uses = np.pad(self._uses, (0, len(words) - len(self)), constant_values=1)
+        if len(words) > self._capacity:
+            kept = np.sort(np.argsort(uses, kind="stable")[len(words) - self._capacity * 3 // 4 :])
+            words, values, uses = words.take(kept), values.take(kept), uses[kept]
+        self._words, self._values, self._uses = words, values, uses
+        # Arrow's allocator would otherwise keep the pages of the arrays just replaced.
+        pa.default_memory_pool().release_unused()

@@ -14,7 +14,7 @@ from martwright.llm import queries
 from martwright.llm.encoding import encoder_for
 from martwright.llm.queries import END_ID, TRAINING_TOKENIZER, tokenizer_path
 from martwright.llm.token_files import TokenShard, read_token_files, write_token_files
-from martwright.llm.word_cache import WordCache
+from martwright.llm.word_cache import PackedWordCache, WordCache
 from tests.llm.support import DOCS, ODD_TEXTS, documents, library_ids, prose, with_clashes
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.frames import frame
@@ -88,3 +88,14 @@ def test_the_query_agrees_with_the_library(spark, small_dir):
     each = list(map(library_ids, texts))
     expected = zip(doc_ids, accumulate(map(len, each), initial=0), map(len, each), map(zlib.crc32, map(packed, each)))
     assert_rows(queries.token_file_round_trip(spark, small_dir), expected)
+
+
+def test_the_packed_cache_stays_bounded_and_keeps_its_frequent_words():
+    asked, long = [], b"x" * 100
+    cache = PackedWordCache(lambda words: asked.extend(words) or [word[1:] for word in words], capacity=8)
+    for call in range(20):
+        words = [b"%d-%d" % (call, n) for n in range(call % 7)] + [b"the", long, b"a", b"the"] * bool(call % 5)
+        values, which = cache.look_up(pa.array(words, pa.large_binary()))
+        assert values.take(which).to_pylist() == [word[1:] for word in words]
+        assert len(cache) <= 8
+    assert (asked.count(b"the"), asked.count(b"a"), asked.count(long)) == (1, 1, 16)
