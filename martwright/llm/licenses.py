@@ -6,6 +6,8 @@ states no licence inherits that of the licence file in the nearest directory abo
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +19,8 @@ from martwright.sources.workspace import fresh_name, materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-# What marks a passage as one that may state a licence.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "hereby granted", "redistribut", "cc by")
+# Similarities are rounded to six places, so one that is this far below a threshold may still reach it.
+_ROUNDING = 1e-6
 
 _LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?\z"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -26,14 +28,15 @@ _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+"
 _COMMENT_LINE = r"[ \t]*+(?:[#*;%]|/[/*]|--)"
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+def _notices(text: Column, is_license_file: Column, shares: Column, threshold: float) -> Column:
     """The passages, anywhere in a text, that may state its licence, from the widest kind to the narrowest.
 
-    These are a whole licence file, and each block of comment lines, paragraph and sentence that has a cue.
+    These are a whole licence file, and each block of comment lines, paragraph and sentence that is in a licence file
+    or may match a template. A text holds all terms of its passages, so one that cannot match is not split at all.
     """
 
-    def has_cue(passage: Column) -> Column:
-        return F.greatest(*(passage.contains(cue) for cue in CUES))
+    def is_scored(passage: Column) -> Column:
+        return is_license_file | _may_match(passage, shares, threshold)
 
     def passages(lower: Column) -> Column:
         comments = F.regexp_replace(lower, rf"(?md)^(?!{_COMMENT_LINE}).+", "")
@@ -43,21 +46,28 @@ def _notices(text: Column, is_license_file: Column) -> Column:
             F.split(lower, _PARAGRAPH_BREAK),
             F.split(lower, _SENTENCE_BREAK),
         )
-        return F.when(has_cue(lower), F.array_distinct(F.filter(pieces, has_cue)))
+        return F.when(is_scored(lower), F.array_distinct(F.filter(pieces, is_scored)))
 
     return let(F.lower(text), passages)
 
 
+def _terms(passage: Column) -> Column:
+    """The words and the pairs of words of a lower-case passage, as often as they occur."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        return F.concat(words, F.array_compact(pairs))
+
+    spelt = F.replace(passage, F.lit("licenc"), F.lit("licens"))
+    return let(F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]++(?:\.\d++)?"), 0), with_pairs)
+
+
 def _term_counts(passages: DataFrame, key: str) -> DataFrame:
-    """The damped ``frequency`` of each ``term`` in each lower-case ``passage``. Terms are words and pairs of words.
+    """The damped ``frequency`` of each ``term`` in each lower-case ``passage``.
 
     They are sorted and counted within the row, so a task holds the terms of one passage at a time.
     """
 
-    def sorted_terms(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.sort_array(F.concat(words, F.array_compact(pairs)))
-
     def counted(terms: Column) -> Column:
         def runs(lasts: Column) -> Column:
             def run(last: Column, number: Column) -> Column:
@@ -69,9 +79,7 @@ def _term_counts(passages: DataFrame, key: str) -> DataFrame:
         ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
         return let(F.array_compact(ends), runs)
 
-    spelt = F.replace(F.col("passage"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]++(?:\.\d++)?"), 0)
-    return passages.select(key, F.inline(let(let(words, sorted_terms), counted)))
+    return passages.select(key, F.inline(let(F.sort_array(_terms(F.col("passage"))), counted)))
 
 
 def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -85,6 +93,42 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
     return units.groupBy("term", "rarity").agg(F.collect_list(F.struct("template", "weight")).alias("weights"))
 
 
+def _shares(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Column:
+    """Each term's ``share`` in the squared length of each ``template``, as a constant. The templates bound its size.
+
+    Spark searches a map key by key, so the terms are dealt over an array of small maps by their CRC-32.
+    """
+    vocabulary = _vocabulary(spark, templates).select("term", "weights").collect()
+    buckets = [{} for _ in range(len(vocabulary) + 1)]
+    for term, weights in vocabulary:
+        shares = [{"template": template, "share": weight**2} for template, weight in weights]
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = shares
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<struct<template: int, share: double>>>>")
+
+
+def _may_match(passage: Column, shares: Column, threshold: float) -> Column:
+    """False only for a lower-case passage whose cosine with every template is sure to be below ``threshold``.
+
+    By the Cauchy-Schwarz inequality, the cosine is at most the length of the template's unit vector over the terms
+    that the two have in common. That length is found within the row, so most text is never shuffled.
+    """
+
+    def shares_of(term: Column) -> Column:
+        return F.try_element_at(F.get(shares, (F.crc32(term) % F.size(shares)).cast("int")), term)
+
+    def tally(template: Column, share: Column, best: Column) -> Column:
+        return F.struct(template.alias("template"), share.alias("share"), F.greatest(share, best).alias("best"))
+
+    def add(so_far: Column, more: Column) -> Column:
+        earlier = F.when(so_far["template"] == more["template"], so_far["share"]).otherwise(0.0)
+        return tally(more["template"], earlier + more["share"], so_far["best"])
+
+    common = F.array_distinct(F.filter(_terms(passage), lambda term: shares_of(term).isNotNull()))
+    by_template = F.sort_array(F.flatten(F.transform(common, shares_of)))
+    best = F.aggregate(by_template, tally(F.lit(-1), F.lit(0.0), F.lit(0.0)), add)["best"]
+    return F.sqrt(best) >= threshold - _ROUNDING
+
+
 def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """The most similar ``license`` and its ``similarity``, for rows of a unique ``passage_id`` and a ``passage``.
 
@@ -173,11 +217,13 @@ def scan_licenses(
         raise ValueError("there must be at least one template")
     notices, digest, stated, inherited = map(fresh_name, ("notices", "digest", "stated", "inherited"))
     is_license_file = F.col(path).rlike(_LICENSE_FILE)
-    scanned = materialize_any(files.withColumn(notices, _notices(text_or_empty(text), is_license_file)).drop(text))
+    shares = _shares(files.sparkSession, templates)
+    found = let(shares, lambda bound: _notices(text_or_empty(text), is_license_file, bound, threshold))
+    scanned = materialize_any(files.withColumn(notices, found).drop(text))
 
     # Files without a notice get keys that match nothing, so that they do not all meet under one null.
     absent = F.xxhash64(path).cast("string")
-    keyed = scanned.withColumn(digest, F.coalesce(F.sha2(F.to_json(notices), 256), absent))
+    keyed = scanned.withColumn(digest, F.when(F.size(notices) > 0, F.sha2(F.to_json(notices), 256)).otherwise(absent))
     matches = _stated(keyed.select(digest, notices).toDF("digest", "notices"), templates, threshold)
     own = with_lookup(keyed.drop(notices), {digest: F.col(digest)}, matches.toDF(digest, stated)).drop(digest)
     own = materialize_any(own)

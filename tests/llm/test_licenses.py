@@ -75,6 +75,35 @@ def test_files_state_their_licence_or_inherit_the_nearest(strained):
     assert_rows(scanned, [(path, *rest) for path, _, *rest in cases])
 
 
+def test_a_notice_need_not_call_itself_a_licence(spark):
+    cc0 = "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nThe owner gives up copyright and related rights."
+    cases = [
+        ("LICENSE", wording("MIT"), "MIT", "license_file"),
+        ("tool.py", "Released under the GPLv3.", "GPL-3.0", "notice"),
+        ("story.txt", f"{prose(2)} Available under CC-BY-NC-4.0.", "CC-BY-NC-4.0", "notice"),
+        ("essay.txt", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", "notice"),
+        ("data/LICENSE", cc0, "CC0-1.0", "license_file"),
+        ("data/deep/rows.csv", "a,b", "CC0-1.0", "inherited"),
+    ]
+    scanned = scan_licenses(frame(spark, FILES, [case[:2] for case in cases]))
+    assert_rows(scanned.select("path", "license", "origin"), [(path, *rest) for path, _, *rest in cases])
+
+
+@pytest.mark.parametrize(
+    ("templates", "threshold"),
+    [(TEMPLATES, 0.6), (TEMPLATES, 0.3), ([("Haus", "Nur für den Hausgebrauch"), ("Frei", "Frei für alle")], 1.0)],
+)
+def test_the_scan_finds_all_that_scoring_every_passage_finds(spark, templates, threshold):
+    wordings = [re.findall(r"[^\W_]+(?:\.\d+)?", text.lower()) for _, text in templates]
+    parts = {" ".join(words[at : at + size]) for words in wordings for at in (0, 2, 5) for size in (1, 2, 4, 15, 60)}
+    files = frame(spark, FILES, [(f"{number}.txt", part) for number, part in enumerate(sorted(parts))])
+    scored = match_passages(files.toDF("passage_id", "passage"), templates)
+    expected = rows_of(scored.where(f"similarity >= {threshold}"))
+    found = scan_licenses(files, templates, threshold).where("origin = 'notice'")
+    assert 0 < len(expected) < len(parts)
+    assert_rows(found.select("path", "license", "similarity"), expected)
+
+
 def test_own_templates_ties_and_a_licence_at_the_top(spark):
     templates = [("First", "house licence terms"), ("Second", "house licence terms")]
     files = frame(spark, FILES, [("LICENSE", "House license terms."), ("x", None), ("a/b/x", None)])
