@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import find_contamination
-from martwright.llm.packing import pack_pieces
 from martwright.llm.quality_classifier import score_quality
 from martwright.llm.quality_rules import judge_quality
-from martwright.llm.queries import PIECE_COLUMNS, quality_model, training_pieces
+from martwright.llm.queries import PIECE_COLUMNS, quality_model, sequence_pieces
 from martwright.llm.simhash import drop_near_duplicates
 from martwright.operators.frames import union_all
 from martwright.sources.datasets import load_table
@@ -55,8 +54,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of every row, with its place in a sequence and its ``ids``, ready for ``assemble_sequences``."""
-    return pack_pieces(training_pieces(docs)).select(*PIECE_COLUMNS, "ids")
+    """The training sequences as a row per piece, with its place, its ``ids`` and the ``padding`` that follows them."""
+    return sequence_pieces(docs).select(*PIECE_COLUMNS, "ids", "padding")
 
 
 STAGES = [

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martwright.llm.columns import materialize_any
 from martwright.llm.encoding import ID_TYPE, encoder_for
 from martwright.llm.packing_plan import Recipe, plan_sequences
+from martwright.llm.shared_files import open_file
 from martwright.llm.tasks import boundaries, in_slices, read_model_file, ship_package, utf8
 from martwright.operators.keys import number_rows
 from martwright.sources.workspace import fresh_name
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_READ_ROWS = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, text: str = "text") -> DataFrame:
@@ -69,6 +75,28 @@ def _sequence_of(number: Column, recipes: list[Recipe]) -> Column:
     return F.arrow_udf(sequence_of, "bigint")(number)
 
 
+def _with_places(stored: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to written rows, from a row each with its ``file`` and its ``order`` there.
+
+    The places go to the task that reads their file. A join would shuffle all token ids once more.
+    """
+    schema = StructType(stored.toDF(*(f"c{index}" for index in range(len(stored.columns)))).schema.fields[:])
+    arrow_schema = to_arrow_schema(schema.add("sequence_id", "long").add("offset", "long"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, own in (row for batch in batches for row in zip(*batch.columns)):
+            left = own.values
+            with open_file(unquote(file.as_py())) as source:
+                for rows in pq.ParquetFile(source).iter_batches(_READ_ROWS, use_threads=False):
+                    yield pa.record_batch([*rows.columns, *left[: len(rows)].flatten()], schema=arrow_schema)
+                    left = left[len(rows) :]
+
+    by_file = places.repartition(max(len(stored.inputFiles()), 1), "file").groupBy("file")
+    listed = by_file.agg(F.sort_array(F.collect_list(F.struct("order", "sequence_id", "offset"))).alias("places"))
+    listed = listed.withColumn("places", F.transform("places", lambda place: place.dropFields("order")))
+    return listed.mapInArrow(read, schema).toDF(*stored.columns, "sequence_id", "offset")
+
+
 def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3, resolution: int = 512) -> DataFrame:
     """Add ``sequence_id``, dense from 0, and ``offset``, gapless from 0, to rows of ``doc_id``, ``start``, ``length``.
 
@@ -85,7 +113,8 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3, resolutio
     key = fresh_name("piece")
     stored = materialize_any(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     cells = F.when(F.col("length").between(1, window), F.ceil(F.col("length").cast("bigint") * resolution / window))
-    sized = stored.select(key, "length", cells.alias("cells"), F.xxhash64("doc_id", "start", "length").alias("lot"))
+    lot = F.xxhash64("doc_id", "start", "length")
+    sized = stored.select(key, "length", cells.alias("cells"), lot.alias("lot"), F.input_file_name().alias("file"))
 
     counts = dict(sized.groupBy("cells").count().collect())
     if None in counts:
@@ -96,18 +125,19 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3, resolutio
     placed = ranked.withColumn("sequence_id", _sequence_of(F.col("rank"), recipes))
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("rank"))
     offset = F.sum("length").over(longest_first) - F.col("length")
-    return stored.join(placed.select(key, "sequence_id", offset.alias("offset")), key).drop(key)
+    places = placed.select("file", F.col(key).alias("order"), "sequence_id", offset.alias("offset"))
+    return _with_places(stored, places).drop(key)
 
 
 def assemble_sequences(
-    packed: DataFrame, window: int = 4096, pad_id: int = 0, pad_powers_of_two: bool = True
+    packed: DataFrame, window: int = 4096, pad_id: int = 0, pad_powers_of_two: bool = True, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A row per sequence: ``n_tokens``, its ``ids`` padded to the window, and its ``pieces`` for attention masks.
 
     For a trainer that also takes shorter shapes, turn ``pad_powers_of_two`` off. A sequence whose length is a power
-    of two then stays as it is.
+    of two then stays as it is. ``keep`` names further columns to carry in ``pieces``.
     """
-    members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", *keep, "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), members.alias("members"))
     ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
@@ -119,3 +149,19 @@ def assemble_sequences(
         F.rpad(ids, width * ID_TYPE.itemsize, padding).alias("ids"),
         F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
     )
+
+
+def split_sequences(sequences: DataFrame) -> DataFrame:
+    """A row per piece of assembled sequences, with its ``ids`` as they lie there and the ``padding`` that follows it.
+
+    Only the last piece of a sequence can have padding. Joined in order of ``offset``, the two give the sequence back.
+    """
+
+    def cut_out(piece: Column) -> Column:
+        start, end, width = piece["offset"], piece["offset"] + piece["length"], ID_TYPE.itemsize
+        ids = F.substr("ids", (start * width + 1).cast("int"), (piece["length"] * width).cast("int"))
+        rest = F.substr("ids", (end * width + 1).cast("int"))
+        padding = F.when(end == F.col("n_tokens"), rest).otherwise(F.lit(b""))
+        return piece.withField("ids", ids).withField("padding", padding)
+
+    return sequences.select("sequence_id", F.inline_outer(F.transform("pieces", cut_out)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.boosting import Forest
 from martwright.llm.decontamination import find_contamination
-from martwright.llm.packing import cut_pieces, pack_pieces
+from martwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, split_sequences
 from martwright.llm.quality_classifier import score_quality, train_classifier
 from martwright.llm.quality_rules import judge_quality
 from martwright.llm.simhash import find_near_duplicates
@@ -54,8 +54,14 @@ def quality_model(spark: SparkSession, data_dir: str) -> Forest:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """Documents as pieces that fit a training sequence, each with its ids and their checksum."""
-    return cut_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    """Documents as pieces that fit a training sequence, each with its ids."""
+    return cut_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), END_ID)
+
+
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """Build the training sequences, and give each piece as it lies there, with its padding and its ids' checksum."""
+    sequences = assemble_sequences(pack_pieces(training_pieces(docs)), pad_powers_of_two=False, keep=["doc_tokens"])
+    return split_sequences(sequences).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +122,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack_pieces(training_pieces(_texts(spark, data_dir)).drop("ids")).select(*PIECE_COLUMNS)
+    """Pack all documents into training sequences, and describe each piece as it is read back from them."""
+    return sequence_pieces(_texts(spark, data_dir)).select(*PIECE_COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

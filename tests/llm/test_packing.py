@@ -113,3 +113,14 @@ def test_the_query_covers_all_documents_with_little_padding(spark, small_dir):
     assert [piece[:5] for piece in pieces] == expected
     fills = fill_of_sequences([(*piece[5:], piece[2]) for piece in pieces], 4096)
     assert len(fills) <= 1.01 * sum(fills) / 4096 + 1
+
+
+def test_the_query_takes_its_checksums_from_the_built_sequences(spark, tmp_path, monkeypatch):
+    def blanked(*args, **options):
+        sequences = assemble_sequences(*args, **options)
+        return sequences.selectExpr("sequence_id", "n_tokens", "pieces", "unhex(repeat('00', length(ids))) AS ids")
+
+    documents(spark, [prose(1), prose(2)]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "assemble_sequences", blanked, raising=False)
+    pieces = rows_of(queries.packed_pieces(spark, str(tmp_path)).select("length", "ids_crc32"))
+    assert len(pieces) == 2 and all(checksum == zlib.crc32(bytes(4 * length)) for length, checksum in pieces)

@@ -42,6 +42,18 @@ def test_exactly_the_clean_documents_are_packed_whole(spark, corpus_dir):
     assert found == {doc_id: library_ids(text) for doc_id, text in enumerate(CLEAN)}
 
 
+@pytest.mark.parametrize(("texts", "widths"), [([prose(1, 20), prose(2, 30), None], [4096]), ([None], [1])])
+def test_the_last_stage_gives_whole_padded_sequences(spark, texts, widths):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, texts), "")
+    sequences = {}
+    for number, offset, doc_id, ids, padding in rows_of(pieces["sequence_id", "offset", "doc_id", "ids", "padding"]):
+        sequence = sequences.setdefault(number, [])
+        assert offset == len(sequence) and not any(padding)
+        assert np.frombuffer(ids, "<u4").tolist() == library_ids(texts[doc_id])
+        sequence.extend(np.frombuffer(ids + padding, "<u4"))
+    assert list(map(len, sequences.values())) == widths
+
+
 def test_a_stopped_build_carries_on_and_accounts_for_every_document(spark, corpus_dir, tmp_path, monkeypatch):
     def below(limit):
         return lambda spark, docs, sf_dir: docs.where(f"doc_id < {limit}")
