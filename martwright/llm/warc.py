@@ -191,7 +191,12 @@ def read_archives(
 
     A record must pass the checks of its gzip member, version line, fields, length and block digest. Where one fails,
     the reader searches for the next member or version line that passes, and logs the bytes between as a gap. A
-    record or member that unpacks to more than ``max_record_bytes`` is logged in the same way.
+    record of more than ``max_record_bytes`` is logged in the same way.
+
+    A member of many records, such as an archive gzipped as one stream, is searched likewise, and a large one is
+    unpacked to a temporary file for that. Its records and gaps all have the member's ``offset`` and ``length``, and a
+    gap's ``problem`` names its unpacked bytes. If it is cut off, the records before the cut are kept. If it fails its
+    own check, those are kept whose block digest holds, although no digest covers their fields.
 
     ``payload_bytes`` and ``payload_digest`` are worked out from the payload. A revisit has none, and gives those of
     the payload that it stands for. Turn ``with_payloads`` off to index archives without storing their content again.
@@ -201,14 +206,17 @@ def read_archives(
     def findings(path: str) -> Iterator[dict[str, Any]]:
         with io.BufferedReader(open_file(path), 1 << 20) as stream:
             for stretch in salvage(stream, max_record_bytes):
-                place = {"file": path, "offset": stretch.offset, "length": stretch.length}
+                place = {"file": path, "offset": stretch.offset, "length": stretch.member_length or stretch.length}
                 yield from (place | _describe(record, with_payloads) for record in stretch.records)
                 if stretch.problem:
                     yield place | {"problem": stretch.problem}
 
+    def held_bytes(row: dict[str, Any]) -> int:
+        return sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for path in batch["path"].to_pylist() for row in findings(path))
-        for part in in_slices(rows, lambda row: row["length"] + len(row.get("payload") or b"")):
+        for part in in_slices(rows, held_bytes):
             yield pa.RecordBatch.from_pylist(part, _FINDINGS)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)

@@ -7,7 +7,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
+from functools import partial
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
 _GZIP_START = b"\x1f\x8b\x08"
@@ -17,7 +19,11 @@ _RECORD_START = re.compile(b"|".join(map(re.escape, (_GZIP_START, *_VERSION_LINE
 _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n", re.DOTALL)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _BLANK_LINE = b"\r\n\r\n"
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_BROKEN_MEMBER = "broken gzip member"
 _READ_BYTES = 1 << 14
+# A gzip member that unpacks to more than this goes through a temporary file instead of memory.
+_SPOOL_BYTES = 1 << 24
 
 
 class Record(NamedTuple):
@@ -35,12 +41,21 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Consecutive bytes of an archive. They hold sound records, or none and the ``problem`` that was met first."""
+    """Consecutive bytes of an archive. They hold sound records, or none and the ``problem`` that was met first.
+
+    A gzip member gives a stretch for each record and gap in it. All have its ``offset`` and its ``member_length``,
+    and its bytes count towards the ``length`` of the last one only.
+    """
 
     offset: int
     length: int
     records: list[Record]
     problem: str | None = None
+    member_length: int | None = None
+
+
+# Yields what starts at a stream's position and moves past it. Returns the problem, if damage is known to follow.
+_Reading = Generator[Stretch, None, str | None]
 
 
 class _Damage(Exception):
@@ -66,7 +81,7 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
 def _digest_holds(stated: str, block: bytes) -> bool:
     """Whether a digest in base 32 or base 16 is right. One that is absent or of an unknown kind passes."""
     algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     actual = hashlib.new(algorithm, block).digest()
     return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
@@ -101,25 +116,69 @@ def _read_record(stream: BinaryIO, end: int, max_bytes: int) -> Record:
     return Record(fields, block)
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> list[Record]:
-    """The records of one gzip member, once its checksum has held."""
-    unpacker, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
+def _read_plain(stream: BinaryIO, end: int, max_bytes: int, needs_digest: bool = False) -> _Reading:
+    offset, record = stream.tell(), _read_record(stream, end, max_bytes)
+    if needs_digest and record.fields.get("warc-block-digest", "").lower().partition(":")[0] not in _DIGESTS:
+        raise _Damage("no digest")
+    yield Stretch(offset, stream.tell() - offset, [record])
+
+
+def _unpack(stream: BinaryIO, content: BinaryIO) -> str | None:
+    """Unpack a gzip member into ``content`` as far as it goes. Returns its problem, if it has one."""
+    unpacker, step = zlib.decompressobj(_GZIP_FORMAT), _READ_BYTES
     while not unpacker.eof:
-        if not (packed := stream.read(_READ_BYTES)):
-            raise _Damage("cut off")
+        if not (packed := stream.read(step)):
+            return "cut off"
+        before = unpacker.copy()
         try:
             content.write(unpacker.decompress(packed))
-        except zlib.error as error:
-            raise _Damage("broken gzip member") from error
-        if content.tell() > max_bytes:
-            raise _Damage("too large")
+        except zlib.error:
+            if len(packed) == 1:
+                return _BROKEN_MEMBER
+            # A failed call gives none of its output, so the damage is approached in ever smaller steps.
+            unpacker, step = before, len(packed) // 2
+            stream.seek(-len(packed), io.SEEK_CUR)
     stream.seek(-len(unpacker.unused_data), io.SEEK_CUR)
+    return None
+
+
+def _packed_end(stream: BinaryIO, offset: int, size: int) -> int:
+    """How far the gzip member at ``offset`` must be read to give ``size`` bytes."""
+    unpacker = zlib.decompressobj(_GZIP_FORMAT)
+    stream.seek(offset)
+    while size:
+        size -= len(unpacker.decompress(stream.read(_READ_BYTES), size))
+        stream.seek(-len(unpacker.unconsumed_tail), io.SEEK_CUR)
+    return stream.tell()
 
-    end, records = content.tell(), []
-    content.seek(0)
-    while content.tell() < end or not records:
-        records.append(_read_record(content, end, max_bytes))
-    return records
+
+def _read_member(stream: BinaryIO, max_bytes: int) -> _Reading:
+    """The records and gaps of one gzip member, which may be a whole archive.
+
+    A member that is cut off or broken is lost if it is a single record. Otherwise its records are checked one by one,
+    and in a broken member they need a block digest, since any of them may hold the wrong bytes.
+    """
+    offset = stream.tell()
+    with SpooledTemporaryFile(_SPOOL_BYTES) as content:
+        problem = _unpack(stream, content)
+        end, size = stream.tell(), content.tell()
+        read = partial(_read_plain, max_bytes=max_bytes, needs_digest=problem == _BROKEN_MEMBER)
+        if problem:
+            ends = (part.offset + part.length for part in _search(content, read) if part.records and part.length < size)
+            size = max(ends, default=0)
+            # One byte is left pending, or zlib would run on into the damage.
+            end = _packed_end(stream, offset, max(size - 1, 0))
+        if not size:
+            raise _Damage(problem or "no version line")
+        for part in _search(content, read):
+            if part.problem and part.length == size:
+                raise _Damage(part.problem)
+            until = part.offset + part.length
+            located = part.problem and f"{part.problem} in unpacked bytes {part.offset} to {until}"
+            yield Stretch(offset, end - offset if until == size else 0, part.records, located, end - offset)
+            if until == size:
+                break
+    return problem
 
 
 def _next_start(stream: BinaryIO, offset: int, end: int) -> int:
@@ -132,8 +191,8 @@ def _next_start(stream: BinaryIO, offset: int, end: int) -> int:
     return end
 
 
-def salvage(stream: BinaryIO, max_bytes: int) -> Iterator[Stretch]:
-    """Account for every byte of an archive, holding one record at a time.
+def _search(stream: BinaryIO, read: Callable[[BinaryIO, int], _Reading]) -> Iterator[Stretch]:
+    """All that ``read`` finds in a stream, and the gaps between.
 
     After a failed check, the search goes on from the byte after the failed start, not from where the record claims
     to end, since that claim may be what is damaged. All bytes up to the next sound record make one gap.
@@ -142,17 +201,27 @@ def salvage(stream: BinaryIO, max_bytes: int) -> Iterator[Stretch]:
     offset, sound_until, problem = 0, 0, None
     while offset < end:
         stream.seek(offset)
-        is_member = stream.read(len(_GZIP_START)) == _GZIP_START
-        stream.seek(offset)
+        reading = read(stream, end)
         try:
-            records = _read_member(stream, max_bytes) if is_member else [_read_record(stream, end, max_bytes)]
+            first = next(reading)
         except _Damage as damage:
             offset, problem = _next_start(stream, offset + 1, end), problem or str(damage)
             continue
         if problem:
             yield Stretch(sound_until, offset - sound_until, [], problem)
-        sound_until, problem = stream.tell(), None
-        yield Stretch(offset, sound_until - offset, records)
-        offset = sound_until
+        yield first
+        problem = yield from reading
+        offset = sound_until = stream.tell()
     if problem:
         yield Stretch(sound_until, end - sound_until, [], problem)
+
+
+def salvage(stream: BinaryIO, max_bytes: int) -> Iterator[Stretch]:
+    """Account for every byte of an archive, holding one record of at most ``max_bytes`` at a time."""
+
+    def read(stream: BinaryIO, end: int) -> _Reading:
+        start = stream.read(len(_GZIP_START))
+        stream.seek(-len(start), io.SEEK_CUR)
+        return _read_member(stream, max_bytes) if start == _GZIP_START else _read_plain(stream, end, max_bytes)
+
+    return _search(stream, read)

@@ -76,6 +76,33 @@ def test_records_of_other_writers_are_read():
     assert read(b"") == ([], [])
 
 
+def test_the_size_limit_holds_for_each_record_of_one_gzip_stream():
+    blocks = [bytes([number]) * 900_000 for number in range(20)]
+    records = [record(block, False) for block in (bytes(2 << 20), *blocks)]
+    archive = gzip.compress(b"".join(records))
+    assert read(archive) == (blocks, [(0, 0, f"too large in unpacked bytes 0 to {len(records[0])}")])
+
+
+@pytest.mark.parametrize("level", [0, 9])
+def test_a_cut_or_broken_gzip_stream_gives_each_sound_record_once(level):
+    records = [record(block, False) for block in BLOCKS]
+    archive = gzip.compress(b"".join(records), level)
+    blocks, gaps = read(archive[:-20])
+    assert blocks == BLOCKS[:-1] and [problem for *_, problem in gaps] == ["cut off"]
+    blocks, gaps = read(archive[:-8] + bytes(8) + record(b"next", True))
+    assert blocks == [*BLOCKS, b"next"] and [problem for *_, problem in gaps] == ["broken gzip member"]
+    unproven = gzip.compress(b"".join(records).replace(b"WARC-Block-Digest", b"Other", 1), level)
+    assert read(unproven)[0] == BLOCKS and read(unproven[:-8] + bytes(8))[0] == BLOCKS[1:]
+
+
+def test_damage_within_one_gzip_stream_costs_no_other_record(spark, tmp_path):
+    first, doomed, last = (record(block, False) for block in (b"first", b"doomed", b"last"))
+    size = (tmp_path / "one.warc.gz").write_bytes(gzip.compress(first + doomed.replace(b"doomed", b"DOOMED") + last))
+    records, gaps = read_archives(spark, str(tmp_path))
+    assert_rows(records.select("offset", "length", "payload"), [(0, size, b"first"), (0, size, b"last")])
+    assert_rows(gaps.drop("file"), [(0, size, f"wrong digest in unpacked bytes {len(first)} to {len(first + doomed)}")])
+
+
 def described(page_id, html, refers_to=None):
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
