@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.session import TASK_ROWS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name. A column that a frame lacks is null there."""
@@ -24,6 +27,19 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Enough tasks to use all cores, and to give each at most ``spark.martwright.taskRows`` of ``count`` rows."""
+    return max(math.ceil(count / TASK_ROWS.value(spark)), spark.sparkContext.defaultParallelism)
+
+
+def spread_by_count(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """Spread about ``count`` rows over a number of tasks that grows with them.
+
+    Adaptive execution would go by compressed bytes, which say little about the memory that narrow rows take.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
+
+
 def column_summary(rows: DataFrame) -> DataFrame:
     """A row per column with its name, its type, the table's rows and the column's nulls, from one pass."""
     columns = (

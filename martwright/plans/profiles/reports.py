@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all
+from martwright.operators.frames import spread_by_count, union_all
 from martwright.operators.joins import join_all
 from martwright.plans.profiles.feeds import KEY
 
@@ -51,7 +51,8 @@ def audience_cube(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct subscribers for every combination of region, age, data use and travel, with all subtotals.
 
     Each feed is cubed per subscriber before the join. The join then gives each subscriber exactly once per
-    group, so plain counts do the work of distinct counts.
+    group, so plain counts do the work of distinct counts. No feed is broadcast: Spark would judge it by its
+    files, which are many times smaller than its cubed rows in memory.
     """
     calls_abroad = F.bool_or(F.col("international_calling") == "Yes").alias("calls_abroad")
     memberships = [
@@ -59,7 +60,8 @@ def audience_cube(feeds: Mapping[str, DataFrame]) -> DataFrame:
         _memberships(feeds["usage"], {"data_consumption": 2}, "by_usage", calls_abroad),
         _memberships(feeds["lifestyle"], {"travel_frequency": 1}, "by_lifestyle"),
     ]
-    groups = join_all(memberships, KEY)
+    feed_rows = union_all(feed.select(KEY) for feed in feeds.values()).count()
+    groups = join_all((spread_by_count(rows, feed_rows, KEY).hint("merge") for rows in memberships), KEY)
     rolled_up = F.col("by_demographics") + F.col("by_usage") + F.col("by_lifestyle")
     return groups.groupBy(
         rolled_up.alias("rolled_up"), "home_emirate", "age_band", "data_consumption", "travel_frequency"

@@ -52,6 +52,7 @@ class Threshold:
 GROUP_ROWS = Threshold("spark.martwright.groupRows", 250_000)
 PROBED_VERSIONS = Threshold("spark.martwright.probedVersions", 64)
 BASKET_ITEMS = Threshold("spark.martwright.basketItems", 256)
+TASK_ROWS = Threshold("spark.martwright.taskRows", 500_000)
 
 
 def build_session(

@@ -6,11 +6,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.profiles import duckdb_sql, export, models
+from martwright.plans.profiles import duckdb_sql, export, models, reports
 from martwright.plans.profiles.feeds import ATTRIBUTES, INCOME_CATEGORIES, SEGMENTS
 from martwright.sources.datasets import load_table
 from martwright.sources.workspace import materialize
-from tests.support.compare import assert_rows, assert_shares, rows_of, sql_rows
+from tests.support.compare import assert_rows, assert_shares, physical_plan, rows_of, sql_rows
 
 
 def feeds(spark, data_dir):
@@ -82,3 +82,9 @@ def test_income_is_predicted_well_and_without_the_held_out_incomes(people):
     again = rows_of(models.predict_income(people.withColumn("monthly_income", tampered)))
     assert [row[3] for row in again] == [row[3] for row in predicted]
     assert {row[3] for row in predicted} == set(INCOME_CATEGORIES)
+
+
+def test_the_audience_cube_broadcasts_no_feed_however_small_its_files_are(spark, small_dir):
+    cube = reports.audience_cube(feeds(spark, small_dir))
+    assert cube.collect()
+    assert "Broadcast" not in physical_plan(cube)
