@@ -8,6 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import spread_by_count
+from martwright.session import TASK_ROWS
+from martwright.sources.workspace import materialize
+
 VIOLATIONS = "violations"
 VIOLATIONS_TYPE = "array<struct<column_name: string, rule: string>>"
 
@@ -80,12 +84,21 @@ def passing(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     return rows
 
 
+def _unknown_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The non-null values of a column that the parent's first column lacks, each once."""
+    used = rows.select(column, F.lit(False).alias("_known")).where(F.col(column).isNotNull())
+    values = used.union(parent.select(parent.columns[0], F.lit(True))).groupBy(column)
+    return materialize(values.agg(F.bool_or("_known").alias("_known")).where("NOT _known").select(column))
+
+
 def check_fields(rows: DataFrame, fields: Iterable[Field], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Check the rules ``not_null``, ``length``, ``precision`` and ``foreign_key`` on the fields that rows have.
 
-    ``parents`` holds each parent table by name, with its unique key as the first column.
+    ``parents`` holds each parent table by name, with its key as the first column. Only the different values of
+    a reference meet the parent, and the rows meet only the unknown ones. While those are few, no row is shuffled,
+    however many refer to one parent. ``rows`` is read once more for each reference.
     """
-    checks, found_keys = [], []
+    checks, unknown_keys, marked = [], [], rows
     present = set(rows.columns)
     for field in (field for field in fields if field.name in present):
         value = F.col(field.name)
@@ -97,22 +110,33 @@ def check_fields(rows: DataFrame, fields: Iterable[Field], parents: Mapping[str,
             overflows = value.isNotNull() & value.try_cast(field.data_type).isNull()
             checks.append(Check(field.name, "precision", overflows))
         if field.parent:
-            parent, found = parents[field.parent], f"_found_{field.name}"
-            rows = rows.join(parent.select(F.col(parent.columns[0]).alias(found)), value == F.col(found), "left")
-            checks.append(Check(field.name, "foreign_key", value.isNotNull() & F.col(found).isNull()))
-            found_keys.append(found)
-    return with_checks(rows, checks).drop(*found_keys)
+            unknown = f"_unknown_{field.name}"
+            values = _unknown_values(rows, field.name, parents[field.parent]).toDF(unknown)
+            marked = marked.join(values, value == F.col(unknown), "left")
+            checks.append(Check(field.name, "foreign_key", F.col(unknown).isNotNull()))
+            unknown_keys.append(unknown)
+    return with_checks(marked, checks).drop(*unknown_keys)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a key that come more than once."""
-    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    """All values of a key that come more than once. The tasks that count them grow in number with the rows."""
+
+    def repeats(keys: DataFrame) -> DataFrame:
+        return keys.groupBy(key).count().where(F.col("count") > 1).select(key)
+
+    keys, count, task_rows = rows.select(key), rows.count(), TASK_ROWS.value(rows.sparkSession)
+    if count <= task_rows:
+        return repeats(keys)
+    # A value frequent enough to crowd a task repeats in a sample already. Every other value is counted in full.
+    evident = materialize(repeats(keys.sample(fraction=task_rows / count, seed=0)))
+    others = keys.join(evident.toDF("_evident"), F.col(key).eqNullSafe(F.col("_evident")), "left_anti")
+    return evident.union(repeats(spread_by_count(others, count, key)))
 
 
 def check_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Check the fields and the ``primary_key``, which every row with a null or repeated key breaks."""
     key = F.col(spec.key)
-    repeated = repeated_keys(rows, spec.key).select(key.alias("_repeated"))
+    repeated = materialize(repeated_keys(rows, spec.key).select(key.alias("_repeated")))
     marked = rows.join(repeated, key == F.col("_repeated"), "left")
     keyed = with_checks(marked, [Check(spec.key, "primary_key", key.isNull() | F.col("_repeated").isNotNull())])
     return check_fields(keyed.drop("_repeated"), spec.fields, parents)

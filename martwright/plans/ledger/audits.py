@@ -12,18 +12,12 @@ from martwright.operators.constraints import VIOLATIONS, check_table
 from martwright.operators.frames import union_all
 from martwright.plans.ledger.pricing import with_lines_amount
 from martwright.plans.ledger.tables import TABLES
-from martwright.sources.workspace import materialize
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, row, column and constraint broken, for the four tables given by name."""
-    parents = {
-        spec.name: materialize(tables[spec.name].select(spec.key).distinct())
-        for spec in TABLES
-        if any(spec.name in child.parents for child in TABLES)
-    }
     found = (
-        check_table(tables[spec.name], spec, parents).select(
+        check_table(tables[spec.name], spec, tables).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"), F.inline_outer(VIOLATIONS)
         )
         for spec in TABLES

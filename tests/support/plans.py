@@ -35,3 +35,25 @@ def checking_plans() -> Iterator[None]:
         mock.patch.object(DataFrame, "collect", lambda frame: collect(checked(frame))),
     ):
         yield
+
+
+@contextmanager
+def shuffled_columns() -> Iterator[list[dict[str, str]]]:
+    """A list of the columns and types of each shuffle that is planned for the frames written in the block."""
+    write, shuffles = DataFrame.write.fget, []
+
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            shuffles.append({field.name(): field.dataType().simpleString() for field in node.schema().fields()})
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        children = node.children()
+        for index in range(children.size()):
+            visit(children.apply(index))
+
+    def recorded(frame: DataFrame) -> DataFrame:
+        visit(frame._jdf.queryExecution().executedPlan())
+        return frame
+
+    with mock.patch.object(DataFrame, "write", property(lambda frame: write(recorded(frame)))):
+        yield shuffles

@@ -8,11 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.ledger import batch, bootstrap, pricing, queries
+from martwright.plans.ledger import audits, batch, bootstrap, pricing, queries
 from martwright.plans.ledger.load_window import next_window
 from martwright.plans.ledger.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Ledger
+from martwright.session import session_settings
+from martwright.sources.workspace import materialize
 from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.frames import frame, request_queue, stopping_at_commit
+from tests.support.plans import shuffled_columns
 
 NOW = datetime(2025, 4, 18)
 PRICE = Decimal("10.10")
@@ -154,3 +157,21 @@ def test_update_targets_are_stored_rows_spread_over_the_whole_table(spark, mediu
         drawn = {sampled_id for name, _, sampled_id in sample if name == spec.name}
         assert len(drawn) == 400 and drawn <= set(ids)
         assert abs(len(drawn.intersection(ids[: len(ids) // 2])) - 200) <= 50
+
+
+def test_the_audit_shuffles_single_keys_and_never_whole_rows(strained):
+    (line,), (order,) = OPENING[ORDER_ITEMS], OPENING[ORDERS]
+    lines = [line, {**line, "product_id": 4}, {**line, "order_item_id": 51, "order_id": 21, "product_id": None}]
+    rows = {**OPENING, ORDERS: [order, order], ORDER_ITEMS: lines}
+    tables = {spec.name: materialize(frame(strained, spec.schema, rows[spec])) for spec in TABLES}
+    # So many products that only their unknown ids are small enough to broadcast.
+    more_products = strained.range(100, 20_000).selectExpr("id AS product_id", "'Hoe' AS product_name", "1.00 AS price")
+    tables["products"] = materialize(tables["products"].unionByName(more_products, allowMissingColumns=True))
+    with session_settings(strained, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), shuffled_columns() as shuffles:
+        found = materialize(audits.constraint_violations(tables))
+    assert_rows(
+        found,
+        [("orders", 20, "order_id", "primary_key"), ("order_items", 50, "order_item_id", "primary_key")] * 2
+        + [("order_items", 50, "product_id", "foreign_key"), ("order_items", 51, "order_id", "foreign_key")],
+    )
+    assert shuffles and all(sum(name.endswith("_id") for name in columns) == 1 for columns in shuffles)

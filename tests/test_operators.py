@@ -22,7 +22,7 @@ from martwright.operators.keys import number_rows, numbering_by_id
 from martwright.operators.ranking import top_per_group
 from martwright.operators.sampling import Pool, sample_rows
 from martwright.operators.timeline import PART, Timeline
-from martwright.session import session_settings
+from martwright.session import TASK_ROWS, session_settings
 from martwright.sources.datasets import empty_table
 from martwright.sources.workspace import materialize
 from tests.support.compare import assert_rows, physical_plan, rows_of
@@ -274,3 +274,11 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 def test_ids_are_numbered_whether_they_are_spread_or_crowded(strained, ids):
     rows = frame(strained, "id bigint", [(each,) for each in reversed(ids)])
     assert_rows(numbering_by_id(rows, "number", after=10)(rows), zip(ids, range(11, 99)))
+
+
+def test_all_repeated_keys_are_found_by_tasks_that_grow_in_number_with_the_rows(spark):
+    keys = [*range(700), *range(0, 700, 7), *[-1] * 198, None, None]
+    with session_settings(spark, {TASK_ROWS.setting: "20"}):
+        repeated = constraints.repeated_keys(frame(spark, "id bigint", [(key,) for key in keys]), "id")
+    assert_rows(repeated, [(key,) for key in (*range(0, 700, 7), -1, None)])
+    assert f", {max(50, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in physical_plan(repeated)
