@@ -7,11 +7,13 @@ have the same form for the same position, and by one insertion exactly if one is
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all
+from martwright.operators.frames import spread_by_count
+from martwright.operators.keys import number_rows
 from martwright.sources.workspace import materialize
 
 _DIGEST_BYTES = 32
@@ -22,6 +24,41 @@ def _key(text: Column) -> Column:
     return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
 
 
+def _forms(spellings: DataFrame) -> DataFrame:
+    """Each spelling's ``form`` for every position, and at position 0 the spelling itself. Equal forms share a task.
+
+    All positions in a run of one character give the same form; ``opens_run`` marks the first of them.
+    """
+    count = spellings.agg(F.sum(F.length("plain") + 1)).first()[0] or 0
+    plain, at = F.col("plain"), F.col("position")
+    every_position = F.explode(F.sequence(F.lit(0), F.length(plain)))
+    positions = spread_by_count(spellings, count, "spelling").withColumn("position", every_position)
+    shortened = F.concat(F.left(plain, at - 1), F.substr(plain, at + 1))
+    opens_run = F.when(at > 1, plain.substr(at, F.lit(1)) != plain.substr(at - 1, F.lit(1))).otherwise(at == 1)
+    forms = positions.select("spelling", "names", at, opens_run.alias("opens_run"), shortened.alias("form"))
+    return spread_by_count(forms.withColumn("form", _key(F.col("form"))), count, "form")
+
+
+def _near_spellings(forms: DataFrame) -> DataFrame:
+    """For each spelling and form, the names one change away that it leads to, and the best place among them all."""
+    # Such a group has at most one spelling for each position and each character there is.
+    same_form, same_gap = Window.partitionBy("form"), Window.partitionBy("form", "position")
+    is_whole, opens_run = F.col("position") == 0, F.col("opens_run")
+
+    def one_insertion_away(combine: Callable[[Column], Column], name: str) -> Column:
+        longer, shorter = (combine(F.when(side, F.col(name))).over(same_form) for side in (opens_run, is_whole))
+        return F.when(is_whole, longer).when(opens_run, shorter)
+
+    replaced = forms.withColumns(
+        {"matches": F.sum("names").over(same_gap) - F.col("names"), "best": F.min("spelling").over(same_gap)}
+    )
+    return replaced.select(
+        "spelling",
+        (F.col("matches") + F.coalesce(one_insertion_away(F.sum, "names"), F.lit(0))).alias("matches"),
+        F.least("best", one_insertion_away(F.min, "spelling")).alias("best"),
+    )
+
+
 def match_names(orders: DataFrame) -> DataFrame:
     """Each name with its ``order_rows``, the number of other names that match it, and a ``suggested_name``.
 
@@ -31,33 +68,21 @@ def match_names(orders: DataFrame) -> DataFrame:
     """
     plain = F.translate(F.trim("customer_name"), string.ascii_uppercase, string.ascii_lowercase)
     counted = orders.dropna(subset="customer_name").groupBy("customer_name").agg(F.count("*").alias("order_rows"))
-    names = materialize(counted.withColumns({"plain": plain, "spelling": _key(plain)}))
-    best = F.min(F.struct((-F.col("order_rows")).alias("rarity"), "customer_name")).alias("best")
-    by_spelling = names.where("plain <> ''").groupBy("spelling", "plain")
-    spellings = materialize(by_spelling.agg(F.count("*").alias("names"), best))
-
-    at = F.col("position")
-    shortened = F.concat(F.left(F.col("plain"), at - 1), F.substr(F.col("plain"), at + 1))
-    positions = spellings.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("plain"))))
-    forms = positions.select("spelling", "names", "best", at, _key(shortened).alias("form"))
-
-    # Such a group has at most one spelling for each character there is.
-    alike = Window.partitionBy("form", "position")
-    others = F.sum("names").over(alike) - F.col("names")
-    replaced = forms.select("spelling", others.alias("names"), F.min("best").over(alike).alias("best"))
-
-    whole = spellings.select(F.col("spelling").alias("form"), F.struct("names", "best").alias("shorter"))
-    pairs = forms.drop("position").join(whole, "form").distinct()
-    both_ways = F.array(
-        F.struct("spelling", "shorter.names", "shorter.best"),
-        F.struct(F.col("form").alias("spelling"), "names", "best"),
-    )
-    equal = spellings.select("spelling", (F.col("names") - 1).alias("names"), "best")
-    found = union_all([equal, replaced.where("names > 0"), pairs.select(F.inline(both_ways))])
-    totals = found.groupBy("spelling").agg(F.sum("names").alias("matches"), F.min("best").alias("best"))
-    return names.join(materialize(totals), "spelling", "left").select(
+    # A name has a form per character, so its place in the order of preference stands in for its text.
+    names = number_rows(counted, [F.desc("order_rows"), "customer_name"], "place").withColumn("plain", plain)
+    by_spelling = names.where("plain <> ''").groupBy("plain")
+    spellings = materialize(by_spelling.agg(F.min("place").alias("spelling"), F.count("*").alias("names")))
+
+    equal = spellings.select("spelling", (F.col("names") - 1).alias("matches"), F.col("spelling").alias("best"))
+    found = equal.unionByName(_near_spellings(_forms(spellings))).where("matches > 0")
+    totals = materialize(found.groupBy("spelling").agg(F.sum("matches").alias("matches"), F.min("best").alias("best")))
+
+    # Texts can be far larger in memory than in their files, so they are not left to be broadcast.
+    texts = names.select(F.col("place").alias("best"), F.col("customer_name").alias("suggestion"))
+    suggestions = totals.join(spellings.hint("merge"), "spelling").join(texts.hint("merge"), "best")
+    return names.join(suggestions.hint("merge"), "plain", "left").select(
         "customer_name",
         "order_rows",
         F.coalesce("matches", F.lit(0)).alias("match_count"),
-        F.coalesce("best.customer_name", "customer_name").alias("suggested_name"),
+        F.coalesce("suggestion", "customer_name").alias("suggested_name"),
     )

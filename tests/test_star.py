@@ -14,6 +14,7 @@ from martwright.sources.datasets import load_table
 from martwright.sources.deliveries import OutOfOrderError
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame, stopping_at_commit
+from tests.support.plans import shuffled_columns
 
 APRIL, JULY = date(2024, 4, 1), date(2024, 7, 1)
 
@@ -91,6 +92,16 @@ def test_name_matches_agree_with_comparing_all_names(spark):
     assert_rows(match_names(frame(spark, "customer_name string", [(name,) for name in (*names, None)])), expected)
 
 
+def test_the_forms_of_a_long_name_are_shuffled_once_and_without_the_name(spark):
+    name = "ab" * 500
+    orders = frame(spark, "customer_name string", [(name,), (name,), (name + "b",), ("c" + name[1:],)])
+    with shuffled_columns() as shuffles:
+        matched = match_names(orders)
+    assert_rows(matched, [(name, 2, 2, name), (name + "b", 1, 1, name), ("c" + name[1:], 1, 1, name)])
+    (forms,) = (columns for columns in shuffles if "form" in columns)
+    assert not any("string" in data_type for data_type in forms.values())
+
+
 def test_a_csv_extract_becomes_typed_tables_and_a_rerun_gives_the_same(spark, tmp_path, store, namespace):
     header = ",".join(loads.ORDER_COLUMNS)
     (tmp_path / "extract").mkdir()
