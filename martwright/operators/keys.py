@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import shuffle_partitions
+from martwright.operators.frames import shuffle_partitions, spread_by_count, tasks_for
 from martwright.session import GROUP_ROWS
 from martwright.sources.workspace import cached, materialize
 
@@ -47,15 +47,21 @@ def numbering_by_id(ids: DataFrame, name: str, after: int = 0) -> Callable[[Data
     It writes nothing. The span of the ids is cut into equal ranges, whose sizes come from the id column alone. Only
     if the ids crowd into one range are the rows sorted and written after all.
     """
-    (key,), tasks = ids.columns, shuffle_partitions(ids)
+    (key,) = ids.columns
     with cached(ids):
-        lowest, highest = (bound or 0 for bound in ids.agg(F.min(key), F.max(key)).first())
+        lowest, highest, count = (value or 0 for value in ids.agg(F.min(key), F.max(key), F.count("*")).first())
+        tasks = max(shuffle_partitions(ids), tasks_for(ids.sparkSession, count))
         shift = ((highest - lowest) // (tasks * _RANGES_PER_TASK)).bit_length()
         range_index = (F.shiftright(F.col(key).cast("bigint"), shift) - (lowest >> shift)).cast("int")
         sizes = dict(ids.groupBy(range_index).count().collect())
-    if max(sizes.values(), default=0) > max(sum(sizes.values()) // tasks, GROUP_ROWS.value(ids.sparkSession)):
+    if max(sizes.values(), default=0) > max(count // tasks, GROUP_ROWS.value(ids.sparkSession)):
         return lambda rows: number_rows(rows, [key], name, after)
 
     rows_before = np.cumsum([after, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))], dtype=np.int64)
-    number = F.get(F.lit(rows_before), range_index) + F.row_number().over(Window.partitionBy(range_index).orderBy(key))
-    return lambda rows: rows.withColumn(name, number)
+    number = F.get(F.lit(rows_before), "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(key))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        ranged = spread_by_count(rows.withColumn("_range", range_index), count, "_range")
+        return ranged.withColumn(name, number).drop("_range")
+
+    return numbered

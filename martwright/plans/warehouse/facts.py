@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import AMOUNT, sales_amount
 from martwright.operators.history import lookup_versions
+from martwright.operators.id_sets import with_id_in
 from martwright.operators.keys import numbering_by_id
 from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, first_start
 
@@ -34,17 +35,20 @@ def sold_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> Data
     return dated.withColumn("sales_amount", sales_amount())
 
 
-def with_profit(sold: DataFrame, product_versions: DataFrame, *version_columns: str) -> DataFrame:
-    """Add ``cost_amount``, ``profit_amount`` and other columns from the product version at the order's time."""
-    costed = lookup_versions(sold, product_versions, PRODUCT, "order_date", ["cost", *version_columns])
+def _valued_at_cost(costed: DataFrame) -> DataFrame:
     cost_amount = (F.col("quantity") * F.col("cost")).cast(AMOUNT)
     profit_amount = (F.col("sales_amount") - cost_amount).cast(AMOUNT)
     return costed.withColumns({"cost_amount": cost_amount, "profit_amount": profit_amount}).drop("cost")
 
 
+def with_profit(sold: DataFrame, product_versions: DataFrame, *version_columns: str) -> DataFrame:
+    """Add ``cost_amount``, ``profit_amount`` and other columns from the product version at the order's time."""
+    return _valued_at_cost(lookup_versions(sold, product_versions, PRODUCT, "order_date", ["cost", *version_columns]))
+
+
 def sales_keys(orders: DataFrame, lines: DataFrame, after: int = 0) -> Callable[[DataFrame], DataFrame]:
     """A function that gives the lines of stored orders their ``sales_key``. It needs only the id columns."""
-    return numbering_by_id(lines.join(orders, "order_id", "left_semi").select("order_item_id"), "sales_key", after)
+    return numbering_by_id(with_id_in(lines, orders, "order_id").select("order_item_id"), "sales_key", after)
 
 
 def sales_fact(
@@ -55,18 +59,21 @@ def sales_fact(
     dim_customer: DataFrame,
     dim_product: DataFrame,
 ) -> DataFrame:
-    """The fact's columns and the ``order_date``. A line without a version keeps its row, with a null key.
+    """The fact's columns and the ``order_day``. A line without a version keeps its row, with a null key.
 
-    Customers are looked up per order, not per line. Calendar ids count days, so they need no join.
+    Customers are looked up per order, not per line. Calendar ids count days, so they need no join. Whatever
+    can be worked out from a line's other columns is added after the last shuffle.
     """
     first_day = F.lit(dim_date.where("date_id = 1").agg(F.min("date")).first()[0]).cast("date")
-    date_key = (F.datediff(F.col("order_date").cast("date"), first_day) + 1).cast("bigint")
+    date_key = (F.datediff("order_day", first_day) + 1).cast("bigint")
     keyed_orders = lookup_versions(
         orders.select("order_id", "customer_id", "order_date"), dim_customer, CUSTOMER, "order_date", ["customer_key"]
     )
-    numbered = with_sales_key(sold_lines(keyed_orders, lines, "customer_key"))
-    fact = with_profit(numbered, dim_product, "product_key").withColumn("date_key", date_key)
-    return fact.select(*FACT_COLUMNS, "order_date")
+    sold = sold_lines(keyed_orders, lines, "customer_key").drop("sales_amount")
+    costed = lookup_versions(sold, dim_product, PRODUCT, "order_date", ["cost", "product_key"])
+    by_day = costed.withColumn("order_day", F.col("order_date").cast("date")).drop("order_date", "product_id")
+    numbered = with_sales_key(by_day).withColumns({"date_key": date_key, "sales_amount": sales_amount()})
+    return _valued_at_cost(numbered).select(*FACT_COLUMNS, "order_day")
 
 
 def _without_version(rows: DataFrame, stored: DataFrame, dimension: str, row_id: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time, month_start
 from martwright.operators.frames import union_all
+from martwright.operators.id_sets import with_id_not_in
 from martwright.plans.warehouse import dimensions
 from martwright.plans.warehouse.facts import FACT_COLUMNS, sales_fact, sales_keys
 from martwright.session import in_parallel
@@ -34,26 +36,27 @@ class DanglingKeyError(ValueError):
 
 
 def check_fact_keys(fact: DataFrame, state: Snapshot) -> None:
-    """Fail unless every non-null key of these fact rows is in its stored dimension. The fact is read once."""
-    used = fact.unpivot([], list(_FACT_KEYS), "key", "value").dropna().distinct()
-    stored = union_all(
-        state.read(table).select(F.lit(key).alias("key"), F.col(column).alias("value"))
-        for key, (table, column) in _FACT_KEYS.items()
-    )
-    (dangling,) = used.join(stored, ["key", "value"], "left_anti").agg(F.min(F.struct("key", "value"))).first()
+    """Fail unless every non-null key of these fact rows is in its stored dimension. Each key column is read once."""
+
+    def unknown(key: str, table: str, column: str) -> DataFrame:
+        used = fact.select(F.lit(key).alias("key"), F.col(key).alias("value")).dropna()
+        return with_id_not_in(used, state.read(table).select(F.col(column).alias("value")), "value")
+
+    found = in_parallel(state.spark, *(partial(unknown, key, *target) for key, target in _FACT_KEYS.items()))
+    (dangling,) = union_all(found).agg(F.min(F.struct("key", "value"))).first()
     if dangling:
         key, value = dangling
         raise DanglingKeyError(f"{FACT}.{key} holds {value}, which {_FACT_KEYS[key][0]} lacks")
 
 
 def laid_out_by_date(fact: DataFrame, synced_at: datetime | None = None) -> DataFrame:
-    """Fact rows arranged for one partition per month, sorted by day within it. A busy month is split."""
+    """Fact rows arranged for one partition per month, sorted by day within each file.
+
+    Numbering has already dealt the rows evenly, so they stay in their tasks. Each writes a file per month it holds.
+    """
     loaded = local_time(synced_at) if synced_at else F.lit(None).cast("timestamp_ntz")
-    return (
-        fact.select(*FACT_COLUMNS, loaded.alias(SYNCED_AT), month_start(F.col("order_date")).alias(FACT_PARTITION))
-        .hint("rebalance", FACT_PARTITION)
-        .sortWithinPartitions(FACT_PARTITION, "date_key")
-    )
+    dated = fact.select(*FACT_COLUMNS, loaded.alias(SYNCED_AT), month_start(F.col("order_day")).alias(FACT_PARTITION))
+    return dated.sortWithinPartitions(FACT_PARTITION, "date_key", "sales_key")
 
 
 def load_warehouse(

@@ -17,6 +17,7 @@ from martwright.plans.warehouse.recommendations import recommend
 from martwright.sources.store import Transaction
 from tests.support.compare import assert_rows, physical_plan, rows_of, sql_rows
 from tests.support.frames import frame, request_queue, stopping_at_commit
+from tests.support.plans import shuffled_columns
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 1) for month in (1, 2, 3))
 PRICE = Decimal("10.00")
@@ -61,6 +62,15 @@ def test_the_load_values_lines_at_order_time_and_can_be_rerun(spark, ledger, sto
         load.check_fact_keys(fact, transaction)
 
 
+def test_the_load_shuffles_lines_three_times_and_without_their_amounts(strained, ledger, store, namespace):
+    with shuffled_columns() as shuffles:
+        fact = load.load_warehouse(ledger, request_queue(strained), store, namespace)
+    assert_rows(fact.select("sales_key", "order_item_id", "profit_amount"), [(1, 10, 6), (2, 20, 6), (3, 30, 6)])
+    of_lines = [columns for columns in shuffles if "order_item_id" in columns]
+    assert len(of_lines) == 3
+    assert not any(name.endswith("_amount") for columns in of_lines for name in columns)
+
+
 def test_a_sync_adds_versions_days_and_lines_and_leaves_what_is_stored(spark, ledger, store, namespace):
     earlier = {**ledger, "orders": ledger["orders"].where("order_id > 1")}
     load.load_warehouse(earlier, request_queue(spark), store, namespace)
