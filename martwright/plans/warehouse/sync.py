@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.operators.history import Versioning, current_versions, merge_snapshots
+from martwright.operators.id_sets import with_id_in, with_id_not_in
 from martwright.operators.keys import highest_key
 from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, calendar, customer_rows, product_rows
 from martwright.plans.warehouse.facts import sales_fact, sales_keys
@@ -42,6 +43,11 @@ def _merge(transaction: Transaction, name: str, rows: DataFrame, versioning: Ver
     return transaction.replace(name, merge_snapshots(stored, snapshot, versioning, key_first=True))
 
 
+def _new_lines(lines: DataFrame, orders: DataFrame, loaded: DataFrame) -> DataFrame:
+    unloaded = with_id_not_in(lines, loaded, "order_item_id")
+    return materialize(with_id_in(unloaded, orders, "order_id"))
+
+
 def sync_warehouse(ledger: Mapping[str, DataFrame], store: TableStore, namespace: str, as_of: datetime) -> None:
     """Version the ledger's new and changed customers and products, and append its new lines to the fact.
 
@@ -52,16 +58,16 @@ def sync_warehouse(ledger: Mapping[str, DataFrame], store: TableStore, namespace
     orders = ledger["orders"]
     with store.transaction() as transaction:
         loaded = transaction.read(FACT, or_empty="sales_key bigint, order_item_id bigint")
-        unloaded = ledger["order_items"].join(loaded, "order_item_id", "left_anti")
         lines, *dimensions = in_parallel(
             store.spark,
-            partial(materialize, unloaded.join(orders, "order_id", "left_semi")),
+            partial(_new_lines, ledger["order_items"], orders, loaded),
             partial(_extend_calendar, transaction, orders),
             partial(_merge, transaction, "dim_customer", customer_rows(ledger["customers"]), CUSTOMER, as_of),
             partial(_merge, transaction, "dim_product", product_rows(ledger["products"]), PRODUCT, as_of),
         )
         if FACT not in transaction or not lines.isEmpty():
+            affected = with_id_in(orders, lines, "order_id")
             with_sales_key = sales_keys(orders, lines, after=highest_key(loaded, "sales_key"))
-            fact = laid_out_by_date(sales_fact(orders, lines, with_sales_key, *dimensions), synced_at=as_of)
+            fact = laid_out_by_date(sales_fact(affected, lines, with_sales_key, *dimensions), synced_at=as_of)
             check_fact_keys(transaction.append(FACT, fact, partition_by=[FACT_PARTITION]), transaction)
     transaction.register(namespace, *WAREHOUSE_TABLES)

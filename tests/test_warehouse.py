@@ -100,6 +100,14 @@ def test_a_sync_adds_versions_days_and_lines_and_leaves_what_is_stored(spark, le
     assert_rows(dim_product.select("product_key", "expiry_date"), [(1, april), (2, None)])
 
 
+def test_a_sync_finds_its_new_lines_without_shuffling_the_loaded_ones(strained, ledger, store, namespace):
+    sync.sync_warehouse(ledger, store, namespace, MARCH)
+    with shuffled_columns() as shuffles:
+        sync.sync_warehouse(ledger, store, namespace, datetime(2025, 4, 1))
+    assert_rows(store.read(load.FACT).select("order_item_id", load.SYNCED_AT), [(10, MARCH), (20, MARCH), (30, MARCH)])
+    assert shuffles and not any("order_item_id" in columns for columns in shuffles)
+
+
 def test_syncing_an_empty_warehouse_gives_what_a_full_load_gives(spark, awkward_dir, store, namespace):
     def fact_with_versions():
         """The two number versions in different orders, so each key is swapped for the version that it stands for."""
